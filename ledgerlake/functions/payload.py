@@ -28,4 +28,4 @@ def payload_decimal(payload: Column | str, path: str, precision: int = 18, scale
     A JSON number or a numeric string converts with rounding half up; anything else (text
     such as ``"x"``, booleans, objects, JSON null) gives NULL.
     """
-    return F.try_cast(payload_text(payload, path), f"decimal({precision},{scale})")
+    return payload_text(payload, path).try_cast(f"decimal({precision},{scale})")

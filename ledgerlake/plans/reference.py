@@ -2,15 +2,18 @@
 
 Each ``sql/<job>.sql`` file computes the same result as the job of that name, in plain SQL over
 the source tables registered as views under their own names. The test suite runs them in
-DuckDB and compares. ``{daily_totals}`` inside a file stands for the shared daily-totals query.
+DuckDB and compares. ``{name}`` inside a file stands for the body of ``name.sql``, e.g. the shared daily totals.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-_INCLUDES = ("daily_totals",)
+# Files that only serve as shared parts of other statements.
+_INCLUDES = ("daily_totals", "landing", "gateway_fields")
+_INCLUDE = re.compile(r"\{([a-z0-9_]+)\}")
 
 
 def _body(name: str) -> str:
@@ -19,10 +22,10 @@ def _body(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``, with shared parts filled in."""
+    """The reference SQL of job ``name``, with ``{part}`` references filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for inc in _INCLUDES:
-        text = text.replace("{" + inc + "}", _body(inc))
+    while _INCLUDE.search(text):
+        text = _INCLUDE.sub(lambda m: _body(m.group(1)), text)
     return text
 
 

@@ -1,0 +1,2 @@
+-- The landed extract as written.
+{landing}

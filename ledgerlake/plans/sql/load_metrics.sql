@@ -1,0 +1,16 @@
+-- Row counts and authorized totals of the source, the landed extract and the loaded payments.
+WITH landing AS ({landing})
+SELECT 'source' AS stage, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(sum(amount_authorized) AS DECIMAL(28, 2)) AS amount_authorized_total
+FROM payments
+UNION ALL
+SELECT 'landed', CAST(count(*) AS BIGINT), CAST(sum(amount_authorized) AS DECIMAL(28, 2)) FROM landing
+UNION ALL
+SELECT 'loaded', CAST(count(*) AS BIGINT), CAST(sum(amount_authorized) AS DECIMAL(28, 2))
+FROM (
+    SELECT DISTINCT payment_id, customer_id, merchant_id, payment_method_id, authorized_at, captured_at,
+           currency, amount_authorized, amount_captured, fees_amount, status, failure_reason,
+           is_refund, refund_of_payment_id
+    FROM landing
+    WHERE currency IS NULL OR length(currency) <= 3
+)

@@ -1,0 +1,9 @@
+-- One row per landed customer, from its earliest landed row by (authorized_at, payment_id).
+WITH landing AS ({landing}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY authorized_at, payment_id) AS rn
+    FROM landing
+)
+SELECT customer_id, full_name, email, phone,
+       customer_country_code AS country_code, customer_segment AS segment
+FROM ranked WHERE rn = 1

@@ -1,0 +1,6 @@
+-- The payment staging table: payment columns of every landed row.
+WITH landing AS ({landing})
+SELECT payment_id, customer_id, merchant_id, payment_method_id, authorized_at, captured_at, currency,
+       amount_authorized, amount_captured, fees_amount, status, failure_reason, is_refund,
+       refund_of_payment_id
+FROM landing

@@ -1,0 +1,8 @@
+-- One row per landed merchant, from its earliest landed row by (authorized_at, payment_id).
+WITH landing AS ({landing}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY authorized_at, payment_id) AS rn
+    FROM landing
+)
+SELECT merchant_id, merchant_name, merchant_category AS category, merchant_country_code AS country_code
+FROM ranked WHERE rn = 1

@@ -1,0 +1,8 @@
+-- One row per landed payment method, from its earliest landed row by (authorized_at, payment_id).
+WITH landing AS ({landing}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY payment_method_id ORDER BY authorized_at, payment_id) AS rn
+    FROM landing
+)
+SELECT payment_method_id, method_name, scheme, is_tokenized
+FROM ranked WHERE rn = 1

@@ -245,3 +245,31 @@ WAREHOUSE_DDL: dict[str, str] = {
 
 # How the fact is physically partitioned in the warehouse.
 WAREHOUSE_PARTITIONS: dict[str, str] = {"fact_payment": "date_key"}
+
+_SOURCE_TYPES = {
+    "customers": {f.name: f.dataType for f in CUSTOMERS.fields},
+    "merchants": {f.name: f.dataType for f in MERCHANTS.fields},
+    "payment_methods": {f.name: f.dataType for f in PAYMENT_METHODS.fields},
+}
+
+LANDING = StructType(
+    PAYMENTS.fields
+    + [StructField(dst, _SOURCE_TYPES[t][src], True) for t, src, dst in LANDING_ATTRIBUTES]
+)
+
+# Payments conformed to the fact's columns, before surrogate keys are attached.
+CONFORMED_PAYMENT = StructType(
+    [
+        StructField("amount_auth" if f.name == "amount_authorized" else f.name, f.dataType, True)
+        for f in PAYMENTS.fields
+    ]
+    + [StructField("created_at", TimestampNTZType(), True)]
+)
+
+CUSTOMER_HISTORY = _struct(
+    ("customer_id", StringType()),
+    *((name, StringType()) for name in CUSTOMER_ATTRIBUTES),
+    ("valid_from", TimestampNTZType()),
+    ("valid_to", TimestampNTZType()),
+    ("is_current", BooleanType()),
+)

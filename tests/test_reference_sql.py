@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_as_sql
 
-from ledgerlake.plans import metrics, reports
+from ledgerlake.plans import etl, gateway, governance, history, metrics, reports, warehouse
 from ledgerlake.plans.reference import reference_sql
 
 JOBS = {
@@ -28,6 +28,35 @@ JOBS = {
     "denormalize_payments": reports.denormalize_payments_job,
     "orphan_keys": reports.orphan_keys_job,
     "refund_link": reports.refund_link_job,
+    "extract_payments_to_landing": etl.extract_payments_to_landing_job,
+    "stage_customers": etl.stage_customers_job,
+    "stage_merchants": etl.stage_merchants_job,
+    "stage_payment_methods": etl.stage_payment_methods_job,
+    "stage_landing_extract": etl.stage_landing_extract_job,
+    "conform_payments": etl.conform_payments_job,
+    "constraint_check": etl.constraint_check_job,
+    "load_metrics": etl.load_metrics_job,
+    "load_star_schema": warehouse.load_star_schema_job,
+    "date_dimension": warehouse.date_dimension_job,
+    "normalize_merchants": warehouse.normalize_merchants_job,
+    "warehouse_export": warehouse.warehouse_export_job,
+    "clustered_fact_write": warehouse.clustered_fact_write_job,
+    "clone_schema_for_dev": warehouse.clone_schema_for_dev_job,
+    "payments_as_of": history.payments_as_of_job,
+    "restore_payments_as_of": history.restore_payments_as_of_job,
+    "scd2_merge": history.scd2_merge_job,
+    "customer_history_replay": history.customer_history_replay_job,
+    "customer_as_of": history.customer_as_of_job,
+    "segment_revenue_as_of": history.segment_revenue_as_of_job,
+    "fact_merge": history.fact_merge_job,
+    "gateway_bad_payloads": gateway.gateway_bad_payloads_job,
+    "gateway_payload_fields": gateway.gateway_payload_fields_job,
+    "gateway_captured": gateway.gateway_captured_job,
+    "gateway_payment_reconciliation": gateway.gateway_payment_reconciliation_job,
+    "mask_email": governance.mask_email_job,
+    "mask_pii": governance.mask_pii_job,
+    "country_row_filter": governance.country_row_filter_job,
+    "governed_customers": governance.governed_customers_job,
 }
 
 
