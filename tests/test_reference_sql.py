@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_as_sql
+from sqlcheck import assert_same_as_sql
 
 from ledgerlake.plans import etl, gateway, governance, history, metrics, reports, warehouse
 from ledgerlake.plans.reference import reference_sql
