@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from sqlcheck import assert_same_as_sql
 
-from ledgerlake.plans import etl, gateway, governance, history, metrics, reports, warehouse
+from ledgerlake.plans import adhoc, etl, gateway, governance, history, metrics, reports, warehouse
 from ledgerlake.plans.reference import reference_sql
 
 JOBS = {
@@ -68,3 +68,11 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql_at_sf001(spark, sf01, name):
     assert_same_as_sql(JOBS[name](spark, sf01), reference_sql(name), sf01)
+
+
+def test_adhoc_sql_runs_the_merchant_day_report(spark, odd):
+    df = adhoc.adhoc_star_sql_job(spark, odd)
+    assert df.columns == ["payment_date", "merchant_name", "category", "txn_count", "amount_captured"]
+    expected = JOBS["merchant_daily_enriched"](spark, odd).where("payment_date IS NOT NULL")
+    total = df.agg({"txn_count": "sum"}).first()[0]
+    assert 0 < total <= expected.agg({"txn_count": "sum"}).first()[0]
