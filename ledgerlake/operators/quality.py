@@ -1,8 +1,8 @@
 """Conforming rows to the warehouse's declared types, and checking its constraints.
 
 Parquet tables accept ``NOT NULL`` and ``VARCHAR(n)`` but only some writes enforce them, and a
-failed cast stops an ANSI-mode job. So rows are checked first, with ``try_cast``-free rules,
-and split into those that load and those quarantined with their reasons.
+failed cast stops an ANSI-mode job. So rows are checked first against plain predicates and
+split into those that load and those quarantined with their reasons.
 """
 
 from __future__ import annotations
@@ -49,12 +49,17 @@ def reasons(rules: Sequence[Rule]) -> F.Column:
     return F.array_compact(F.array(*(F.when(r.broken(), F.lit(r.reason())) for r in rules)))
 
 
-def constraint_split(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+def constraint_split(
+    df: DataFrame, rules: Sequence[Rule], materialize: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """``(passed, rejected)``: rows that satisfy every rule, and the others with ``reasons``.
 
-    One pass computes the reasons; both outputs are filters of it.
+    Both outputs are filters of one checked frame. With ``materialize`` that frame is
+    checkpointed first, so a costly input (a de-duplicated fact) is computed once for both.
     """
     checked = df.withColumn("_reasons", reasons(rules))
+    if materialize:
+        checked = checked.checkpoint()
     passed = checked.where(F.size("_reasons") == 0).drop("_reasons")
     rejected = checked.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
     return passed, rejected

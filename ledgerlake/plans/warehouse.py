@@ -29,7 +29,7 @@ from ledgerlake.schemas import (
     WAREHOUSE_DDL,
     WAREHOUSE_PARTITIONS,
 )
-from ledgerlake.session import fresh_dir
+from ledgerlake.session import fresh_dir, work_root
 from ledgerlake.sources.sinks import clustered_write, partitioned_write
 
 WAREHOUSE_DATABASE = "payments_dwh"
@@ -66,11 +66,16 @@ def build_star(
 
     Payments count once per id. Source rows that break a NOT NULL or length rule are
     quarantined with their reasons; payments whose customer or merchant row was quarantined
-    get a NULL key for it.
+    get a NULL key for it. The checked payments are checkpointed once, so the payment source
+    is scanned and de-duplicated a single time for the quarantine, the key numbering and the
+    fact.
     """
     loaded = ntz_literal(load_time)
+    work_root(spark)
     pays, bad_pays = quality.constraint_split(
-        table(spark, source_dir, "payments").distinct(), quality.SOURCE_RULES["payments"][1]
+        table(spark, source_dir, "payments").distinct(),
+        quality.SOURCE_RULES["payments"][1],
+        materialize=True,
     )
     customers, bad_customers = quality.constraint_split(
         table(spark, source_dir, "customers"), quality.SOURCE_RULES["customers"][1]
