@@ -28,4 +28,14 @@ def payload_decimal(payload: Column | str, path: str, precision: int = 18, scale
     A JSON number or a numeric string converts with rounding half up; anything else (text
     such as ``"x"``, booleans, objects, JSON null) gives NULL.
     """
-    return payload_text(payload, path).try_cast(f"decimal({precision},{scale})")
+    return payload_field(payload, path, f"decimal({precision},{scale})")
+
+
+def payload_field(payload: Column | str, path: str, data_type: str = "string") -> Column:
+    """The value at ``path`` as ``data_type``; NULL when absent or not convertible.
+
+    Text is read as written; any other type converts from the value's text, so a number and
+    a numeric string convert alike (decimals round half up).
+    """
+    text = payload_text(payload, path)
+    return text if data_type == "string" else text.try_cast(data_type)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.projection import project_rename
 from ledgerlake.schemas import LANDING_ATTRIBUTES, PAYMENTS
 
 # Rows a dimension may hold and still be broadcast. A dimension row here is a few hundred
@@ -46,10 +47,8 @@ def denormalize_payments(
     }
     out = payments
     for table, (key, dim) in sides.items():
-        picked = [
-            F.col(src).alias(dst) for t, src, dst in LANDING_ATTRIBUTES if t == table
-        ]
-        side = dim.select(F.col(key), *picked)
+        picked = {key: key, **{src: dst for t, src, dst in LANDING_ATTRIBUTES if t == table}}
+        side = project_rename(dim, picked)
         if table != "customers":
             side = broadcast_if_small(side, broadcast_rows)
         out = out.join(side, key, "inner")
@@ -143,3 +142,26 @@ def customer_as_of(
         & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
     )
     return payments.join(versions, cond, "left").drop("_cid")
+
+
+def resolve_fact_keys(
+    stage: DataFrame, dims: dict[str, tuple[str, str, DataFrame]], as_of: str | None = None
+) -> DataFrame:
+    """Swaps natural ids for surrogate keys, keeping every staged row.
+
+    ``dims`` maps a natural id column to ``(key_column, dimension_name, dimension)``. Each
+    dimension joins on its id (left join), so an unknown or NULL id gives a NULL key. For a
+    versioned dimension (one with ``valid_from``), the current version is used, or, with
+    ``as_of`` naming a time column, the version in effect at that time.
+    """
+    out = stage
+    for id_column, (key_column, _, dim) in dims.items():
+        if "valid_from" not in dim.columns:
+            out = out.join(dim.select(id_column, key_column), id_column, "left")
+        elif as_of is None:
+            current = dim.where(F.col("is_current")).select(id_column, key_column)
+            out = out.join(current, id_column, "left")
+        else:
+            versions = dim.select(id_column, key_column, "valid_from", "valid_to")
+            out = customer_as_of(out, versions, as_of).drop("valid_from", "valid_to")
+    return out

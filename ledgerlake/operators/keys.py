@@ -33,17 +33,17 @@ def sequential_ids(df: DataFrame, order: Sequence[str], name: str, start: int =
         F.shiftright(mono, _POSITION_BITS).cast("int").alias("_part"),
         (mono.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))).alias("_pos"),
     )
-    counts = sorted(
+    counts = dict(
         (r["_part"], r["count"]) for r in placed.groupBy("_part").count().collect()
     )
-    offsets: dict[int, int] = {}
-    running = start
-    for part, n in counts:
-        offsets[part] = running
-        running += n
-    if not offsets:
-        return placed.drop("_part", "_pos").withColumn(name, F.lit(None).cast("bigint"))
-    offset_of = F.create_map(*(x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))))
+    if not counts:
+        return placed.select(*df.columns, F.lit(None).cast("bigint").alias(name))
+    # Offsets indexed by partition id: an array literal, so each row's lookup is constant-time.
+    offsets, running = [], start
+    for part in range(max(counts) + 1):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    offset_of = F.array(*(F.lit(o).cast("bigint") for o in offsets))
     return placed.select(
         *df.columns,
         (offset_of[F.col("_part")] + F.col("_pos") + F.lit(1)).cast("bigint").alias(name),

@@ -18,6 +18,7 @@ from ledgerlake.functions.dates import date_key, ntz_literal, payment_day
 from ledgerlake.operators import quality
 from ledgerlake.operators.calendar import date_dimension, date_range
 from ledgerlake.operators.history import initial_versions
+from ledgerlake.operators.joins import resolve_fact_keys
 from ledgerlake.operators.keys import assign_surrogate_keys, sequential_ids
 from ledgerlake.plans.etl import conform_payments
 from ledgerlake.plans.inputs import AS_OF, table
@@ -119,17 +120,15 @@ def build_star(
         if first is not None
         else date_dimension(spark, load_time.date(), load_time.date()).limit(0)
     )
-    fact = (
-        numbered.join(dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
-        .join(dim_merchant.select("merchant_id", "merchant_key"), "merchant_id", "left")
-        .join(
-            dim_method.select("payment_method_id", "payment_method_key"),
-            "payment_method_id",
-            "left",
-        )
-        .withColumn("date_key", date_key("authorized_at"))
-        .select(*FACT_PAYMENT.fieldNames())
+    keyed = resolve_fact_keys(
+        numbered,
+        {
+            "customer_id": ("customer_key", "dim_customer", dim_customer),
+            "merchant_id": ("merchant_key", "dim_merchant", dim_merchant),
+            "payment_method_id": ("payment_method_key", "dim_payment_method", dim_method),
+        },
     )
+    fact = keyed.withColumn("date_key", date_key("authorized_at")).select(*FACT_PAYMENT.fieldNames())
     tables = {
         "dim_customer": dim_customer,
         "dim_merchant": dim_merchant,

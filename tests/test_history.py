@@ -14,7 +14,7 @@ from ledgerlake.operators.history import (
     initial_versions,
     scd2_merge,
 )
-from ledgerlake.operators.joins import customer_as_of
+from ledgerlake.operators.joins import customer_as_of, resolve_fact_keys
 from ledgerlake.operators.keys import assign_surrogate_keys, sequential_ids
 from ledgerlake.operators.merges import dimension_upsert, fact_merge
 from ledgerlake.schemas import CUSTOMER_SNAPSHOTS, CUSTOMERS, MERCHANTS, PAYMENT_CHANGES
@@ -147,3 +147,21 @@ def test_new_keys_start_after_existing(spark):
     new = spark.createDataFrame([("b",), ("c",), ("d",), (None,)], "id string")
     got = dict((r.id, r.k) for r in assign_surrogate_keys(new, existing, "id", "k").collect())
     assert got == {"a": 1, "b": 7, "c": 8, "d": 9}
+
+
+def test_resolve_fact_keys_current_or_in_effect(spark):
+    dim = spark.createDataFrame(
+        [("c1", 1, T(1970, 1, 1), T(2025, 3, 15, 2), False), ("c1", 2, T(2025, 3, 15, 2), None, True)],
+        "customer_id string, customer_key bigint, valid_from timestamp_ntz, "
+        "valid_to timestamp_ntz, is_current boolean",
+    )
+    pays = payments(spark, [
+        payment("a", customer_id="c1", authorized_at=T(2025, 3, 1)),
+        payment("b", customer_id="c1", authorized_at=T(2025, 3, 20)),
+        payment("c", customer_id=None),
+    ])
+    dims = {"customer_id": ("customer_key", "dim_customer", dim)}
+    in_effect = {r.payment_id: r.customer_key for r in resolve_fact_keys(pays, dims, "authorized_at").collect()}
+    current = {r.payment_id: r.customer_key for r in resolve_fact_keys(pays, dims).collect()}
+    assert in_effect == {"a": 1, "b": 2, "c": None}
+    assert current == {"a": 2, "b": 2, "c": None}
