@@ -66,8 +66,9 @@ def gateway_captured(events: DataFrame, payload: str = "payload") -> DataFrame:
 def reconcile(captured: DataFrame, payments: DataFrame) -> DataFrame:
     """Each captured callback beside the payment it names, if any.
 
-    ``captured`` holds one row per event and ``payments`` one per payment; the join is a left
-    equi-join on the transaction id.
+    ``captured`` holds one row per event. Rows of ``payments`` sharing a ``payment_id`` are
+    copies; they are removed after the left join on the transaction id, where only the
+    callbacks' rows remain, rather than by de-duplicating every payment first.
     """
     side = payments.select(
         F.col("payment_id").alias("transaction_id"),
@@ -85,4 +86,4 @@ def reconcile(captured: DataFrame, payments: DataFrame) -> DataFrame:
         "payment_status",
         "payment_amount_captured",
         "payment_currency",
-    )
+    ).distinct()

@@ -48,9 +48,7 @@ def denormalize_payments(
     out = payments
     for table, (key, dim) in sides.items():
         picked = {key: key, **{src: dst for t, src, dst in LANDING_ATTRIBUTES if t == table}}
-        side = project_rename(dim, picked)
-        if table != "customers":
-            side = broadcast_if_small(side, broadcast_rows)
+        side = broadcast_if_small(project_rename(dim, picked), broadcast_rows)
         out = out.join(side, key, "inner")
     return out.select(*PAYMENTS.fieldNames(), *(dst for _, _, dst in LANDING_ATTRIBUTES))
 
@@ -66,12 +64,17 @@ def merchant_enrich(
 
 
 def orphan_keys(
-    payments: DataFrame, customers: DataFrame, merchants: DataFrame, methods: DataFrame
+    payments: DataFrame,
+    customers: DataFrame,
+    merchants: DataFrame,
+    methods: DataFrame,
+    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Ids used by payments with no row in their dimension, and how many payments use each.
 
-    Input holds one row per payment. Usage is counted per id first (a partial aggregation), so
-    the anti-joins compare one row per distinct id instead of one per payment.
+    Rows sharing a ``payment_id`` in ``payments`` are copies. Each id column is anti-joined
+    with its dimension first (a broadcast when the dimension is small), so only the rare
+    orphan rows are de-duplicated and counted.
     """
     parts = []
     for key, dim in (
@@ -79,14 +82,15 @@ def orphan_keys(
         ("merchant_id", merchants),
         ("payment_method_id", methods),
     ):
-        used = (
+        known = broadcast_if_small(dim.select(F.col(key).alias("key_value")), broadcast_rows)
+        orphans = (
             payments.where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("payment_count"))
+            .select("payment_id", F.col(key).alias("key_value"))
+            .join(known, "key_value", "left_anti")
+            .distinct()
         )
-        known = dim.select(F.col(key).alias("key_value"))
         parts.append(
-            used.join(known, "key_value", "left_anti").select(
+            orphans.groupBy("key_value").agg(F.count(F.lit(1)).alias("payment_count")).select(
                 F.lit(key).alias("key_column"), "key_value", "payment_count"
             )
         )
@@ -99,8 +103,10 @@ def orphan_keys(
 def refund_link(payments: DataFrame) -> DataFrame:
     """Each refund with the payment it refunds, if that payment exists.
 
-    Input holds one row per payment. Refunds are rows with ``is_refund`` true; the original's
-    status, captured amount and currency are NULL when it is not found.
+    Rows sharing a ``payment_id`` are copies. Refunds are rows with ``is_refund`` true; the
+    original's status, captured amount and currency are NULL when it is not found. Copies are
+    removed after the join, where only refunds remain, instead of de-duplicating every payment
+    first: that saves a full shuffle of the payments.
     """
     refunds = payments.where(F.col("is_refund")).select("payment_id", "refund_of_payment_id")
     originals = payments.select(
@@ -110,14 +116,15 @@ def refund_link(payments: DataFrame) -> DataFrame:
         F.col("amount_captured").alias("original_amount_captured"),
         F.col("currency").alias("original_currency"),
     )
-    return refunds.join(originals, "refund_of_payment_id", "left").select(
+    linked = refunds.distinct().join(originals, "refund_of_payment_id", "left")
+    return linked.select(
         "payment_id",
         "refund_of_payment_id",
         F.coalesce("original_found", F.lit(False)).alias("original_found"),
         "original_status",
         "original_amount_captured",
         "original_currency",
-    )
+    ).distinct()
 
 
 def customer_as_of(

@@ -47,5 +47,5 @@ def gateway_captured_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def gateway_payment_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each captured callback (once per event) beside the payment it names."""
     captured = gateway.gateway_captured(parsed_events(spark, source_dir, once=True))
-    pays = payments(spark, source_dir, ("status", "amount_captured", "currency"))
+    pays = payments(spark, source_dir, ("status", "amount_captured", "currency"), once=False)
     return gateway.reconcile(captured, pays)

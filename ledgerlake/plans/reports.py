@@ -127,7 +127,7 @@ def denormalize_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer, merchant and method ids used by payments but missing from their tables."""
     return joins.orphan_keys(
-        payments(spark, source_dir, ("customer_id", "merchant_id", "payment_method_id")),
+        payments(spark, source_dir, ("customer_id", "merchant_id", "payment_method_id"), once=False),
         table(spark, source_dir, "customers"),
         table(spark, source_dir, "merchants"),
         table(spark, source_dir, "payment_methods"),
@@ -141,5 +141,6 @@ def refund_link_job(spark: SparkSession, source_dir: str) -> DataFrame:
             spark,
             source_dir,
             ("is_refund", "refund_of_payment_id", "status", "amount_captured", "currency"),
+            once=False,
         )
     )

@@ -114,7 +114,7 @@ def test_denormalize_drops_unknown_and_null_ids(spark):
 
 def test_orphan_keys_counts_distinct_payments(spark):
     pays = payments(spark, [payment("a", merchant_id="mch_x"), payment("b", merchant_id="mch_x"),
-                            payment("c", merchant_id=None)])
+                            payment("b", merchant_id="mch_x"), payment("c", merchant_id=None)])
     customers = frame(spark, CUSTOMERS, [{"customer_id": "cus_1"}])
     merchants = frame(spark, MERCHANTS, [{"merchant_id": "mch_1"}])
     methods = frame(spark, PAYMENT_METHODS, [{"payment_method_id": "pm_card", "method_name": "CARD"}])
@@ -125,13 +125,16 @@ def test_orphan_keys_counts_distinct_payments(spark):
 def test_refund_link_found_and_missing(spark):
     pays = payments(spark, [
         payment("orig", status="CAPTURED", amount_captured=D("5.00")),
+        payment("orig", status="CAPTURED", amount_captured=D("5.00")),
+        payment("r1", status="REFUNDED", is_refund=True, refund_of_payment_id="orig"),
         payment("r1", status="REFUNDED", is_refund=True, refund_of_payment_id="orig"),
         payment("r2", status="REFUNDED", is_refund=True, refund_of_payment_id="gone"),
         payment("r3", status="REFUNDED", is_refund=None, refund_of_payment_id="orig"),
     ])
-    got = {r.payment_id: (r.original_found, r.original_amount_captured)
-           for r in joins.refund_link(pays).collect()}
+    rows = joins.refund_link(pays).collect()
+    got = {r.payment_id: (r.original_found, r.original_amount_captured) for r in rows}
     assert got == {"r1": (True, D("5.00")), "r2": (False, None)}
+    assert len(rows) == 2
 
 
 def test_first_row_per_id_takes_the_earliest_row_whole(spark):
