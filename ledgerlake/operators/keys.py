@@ -19,14 +19,28 @@ from ledgerlake.session import work_root
 _POSITION_BITS = 33
 
 
-def sequential_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
-    """``df`` with ``name`` numbering its rows ``start + 1, start + 2, ...`` in ``order``.
+def range_layout(df: DataFrame, order: Sequence[str], distinct: bool = False) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, materialised with ``checkpoint()``.
 
-    Rows should be distinct in ``order``; ties are numbered in an unspecified order.
+    The result can be filtered and then numbered with ``number_rows``; its partitions and
+    row order no longer change between passes. With ``distinct``, identical rows are dropped
+    after the range shuffle: copies share their ``order`` values and so their partition, and
+    one shuffle serves both the de-duplication and the layout.
     """
     work_root(df.sparkSession)
     sort = [F.asc_nulls_first(c) for c in order]
-    laid_out = df.repartitionByRange(*sort).sortWithinPartitions(*sort).checkpoint(eager=True)
+    ranged = df.repartitionByRange(*sort)
+    if distinct:
+        ranged = ranged.distinct()
+    return ranged.sortWithinPartitions(*sort).checkpoint(eager=True)
+
+
+def number_rows(laid_out: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Numbers the rows of a ``range_layout`` result (possibly filtered) in layout order.
+
+    Row ``i`` of partition ``p`` gets ``start + (rows in partitions before p) + i + 1``.
+    """
+    columns = laid_out.columns
     mono = F.monotonically_increasing_id()
     placed = laid_out.select(
         "*",
@@ -37,7 +51,7 @@ def sequential_ids(df: DataFrame, order: Sequence[str], name: str, start: int =
         (r["_part"], r["count"]) for r in placed.groupBy("_part").count().collect()
     )
     if not counts:
-        return placed.select(*df.columns, F.lit(None).cast("bigint").alias(name))
+        return placed.select(*columns, F.lit(None).cast("bigint").alias(name))
     # Offsets indexed by partition id: an array literal, so each row's lookup is constant-time.
     offsets, running = [], start
     for part in range(max(counts) + 1):
@@ -45,11 +59,19 @@ def sequential_ids(df: DataFrame, order: Sequence[str], name: str, start: int =
         running += counts.get(part, 0)
     offset_of = F.array(*(F.lit(o).cast("bigint") for o in offsets))
     return placed.select(
-        *df.columns,
+        *columns,
         (offset_of[F.col("_part")] + F.col("_pos") + F.lit(1)).cast("bigint").alias(name),
     )
 
 
+def sequential_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+    """``df`` with ``name`` numbering its rows ``start + 1, start + 2, ...`` in ``order``.
+
+    Rows should be distinct in ``order``; ties are numbered in an unspecified order.
+    """
+    return number_rows(range_layout(df, order), name, start)
+
+
 def max_key(existing: DataFrame | None, key: str) -> int:
     """The largest key already assigned (0 for none)."""
     if existing is None:

@@ -49,22 +49,26 @@ def reasons(rules: Sequence[Rule]) -> F.Column:
     return F.array_compact(F.array(*(F.when(r.broken(), F.lit(r.reason())) for r in rules)))
 
 
-def constraint_split(
-    df: DataFrame, rules: Sequence[Rule], materialize: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """``(passed, rejected)``: rows that satisfy every rule, and the others with ``reasons``.
+def check(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``df`` with ``_reasons``, the rules each row breaks."""
+    return df.withColumn("_reasons", reasons(rules))
 
-    Both outputs are filters of one checked frame. With ``materialize`` that frame is
-    checkpointed first, so a costly input (a de-duplicated fact) is computed once for both.
-    """
-    checked = df.withColumn("_reasons", reasons(rules))
-    if materialize:
-        checked = checked.checkpoint()
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(passed, rejected)`` from a ``check`` result."""
     passed = checked.where(F.size("_reasons") == 0).drop("_reasons")
     rejected = checked.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
     return passed, rejected
 
 
+def constraint_split(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+    """``(passed, rejected)``: rows that satisfy every rule, and the others with ``reasons``.
+
+    Both outputs are filters of one checked frame.
+    """
+    return split_checked(check(df, rules))
+
+
 def constraint_violations(table_name: str, df: DataFrame) -> DataFrame:
     """``(source_table, row_id, reason)`` for every rule a row of ``table_name`` breaks."""
     id_column, rules = SOURCE_RULES[table_name]

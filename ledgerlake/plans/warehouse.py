@@ -19,7 +19,7 @@ from ledgerlake.operators import quality
 from ledgerlake.operators.calendar import date_dimension, date_range
 from ledgerlake.operators.history import initial_versions
 from ledgerlake.operators.joins import resolve_fact_keys
-from ledgerlake.operators.keys import assign_surrogate_keys, sequential_ids
+from ledgerlake.operators.keys import assign_surrogate_keys, number_rows, range_layout
 from ledgerlake.plans.etl import conform_payments
 from ledgerlake.plans.inputs import AS_OF, table
 from ledgerlake.schemas import (
@@ -30,7 +30,7 @@ from ledgerlake.schemas import (
     WAREHOUSE_DDL,
     WAREHOUSE_PARTITIONS,
 )
-from ledgerlake.session import fresh_dir, work_root
+from ledgerlake.session import fresh_dir
 from ledgerlake.sources.sinks import clustered_write, partitioned_write
 
 WAREHOUSE_DATABASE = "payments_dwh"
@@ -67,17 +67,18 @@ def build_star(
 
     Payments count once per id. Source rows that break a NOT NULL or length rule are
     quarantined with their reasons; payments whose customer or merchant row was quarantined
-    get a NULL key for it. The checked payments are checkpointed once, so the payment source
-    is scanned and de-duplicated a single time for the quarantine, the key numbering and the
-    fact.
+    get a NULL key for it. The checked payments are laid out and checkpointed once, so the
+    payment source is scanned, de-duplicated and shuffled a single time for the quarantine,
+    the key numbering and the fact.
     """
     loaded = ntz_literal(load_time)
-    work_root(spark)
-    pays, bad_pays = quality.constraint_split(
-        table(spark, source_dir, "payments").distinct(),
+    # Payments once each, checked, range-partitioned by id and materialised a single time:
+    # the quarantine and the numbered fact are both filters of this one layout.
+    checked = quality.check(
+        conform_payments(table(spark, source_dir, "payments"), load_time),
         quality.SOURCE_RULES["payments"][1],
-        materialize=True,
     )
+    pays, bad_pays = quality.split_checked(range_layout(checked, ["payment_id"], distinct=True))
     customers, bad_customers = quality.constraint_split(
         table(spark, source_dir, "customers"), quality.SOURCE_RULES["customers"][1]
     )
@@ -113,7 +114,7 @@ def build_star(
         "is_tokenized",
         loaded.alias("created_at"),
     )
-    numbered = sequential_ids(conform_payments(pays, load_time), ["payment_id"], "payment_key")
+    numbered = number_rows(pays, "payment_key")
     first, last = date_range(numbered, "authorized_at")
     dim_date = (
         date_dimension(spark, first, last)
