@@ -254,7 +254,8 @@ def clustered_fact_write_job(
 ) -> DataFrame:
     """Writes the fact sorted by day, merchant and status, each file its own key range."""
     path = output_dir or fresh_dir(spark, "fact_clustered")
-    clustered_write(fact_with_day(spark, source_dir), path, CLUSTER_KEYS, tiebreak="payment_id")
+    fact = table(spark, source_dir, "payments").withColumn("payment_date", payment_day("authorized_at"))
+    clustered_write(fact, path, CLUSTER_KEYS, tiebreak="payment_id", distinct=True)
     return spark.read.parquet(path)
 
 

@@ -42,19 +42,27 @@ def partitioned_write(
 
 
 def clustered_write(
-    df: DataFrame, path: str, keys: Sequence[str], tiebreak: str | None = None
+    df: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    tiebreak: str | None = None,
+    distinct: bool = False,
 ) -> str:
     """Writes rows range-partitioned and sorted by ``keys`` (NULL first).
 
     Each file then covers its own slice of the key range and its Parquet statistics let a scan
     filtering on the keys skip it. ``tiebreak``, a near-unique column, extends the sort so that
     a single hot key value may be spread over several files instead of one oversized task;
-    neighbouring files may then share that one boundary value.
+    neighbouring files may then share that one boundary value. With ``distinct``, identical
+    rows are dropped after the range shuffle, which already brings copies together.
     """
     order = [F.asc_nulls_first(k) for k in keys]
     if tiebreak:
         order.append(F.asc_nulls_first(tiebreak))
-    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    ranged = df.repartitionByRange(*order)
+    if distinct:
+        ranged = ranged.distinct()
+    ranged.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
     return path
 
 
