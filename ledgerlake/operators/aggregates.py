@@ -137,3 +137,34 @@ def amount_quantiles_by_merchant(
         .agg(q.alias("_q"))
         .select("merchant_id", *(F.col("_q")[i].alias(n) for i, n in enumerate(names)))
     )
+
+
+def capture_latency_by_merchant_day(payments: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Seconds from authorization to capture per authorization day and merchant.
+
+    Over captured payments with both times: how many, the mean, and approximate median and
+    95th percentile (mergeable summaries, rank error at most ``n / accuracy``). A capture
+    stamped before its authorization gives a negative latency and is kept, since it points at
+    clock skew between systems.
+    """
+    seconds = F.timestamp_diff("MICROSECOND", F.col("authorized_at"), F.col("captured_at")) / F.lit(1e6)
+    captured = status_filter(payments).where(
+        F.col("authorized_at").isNotNull() & F.col("captured_at").isNotNull()
+    )
+    q = F.percentile_approx(seconds, [0.5, 0.95], accuracy)
+    return (
+        captured.groupBy(payment_day("authorized_at").alias("payment_date"), "merchant_id")
+        .agg(
+            F.count(F.lit(1)).alias("captured_count"),
+            F.avg(seconds).alias("mean_seconds"),
+            q.alias("_q"),
+        )
+        .select(
+            "payment_date",
+            "merchant_id",
+            "captured_count",
+            "mean_seconds",
+            F.col("_q")[0].alias("p50_seconds"),
+            F.col("_q")[1].alias("p95_seconds"),
+        )
+    )

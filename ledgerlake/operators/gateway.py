@@ -87,3 +87,26 @@ def reconcile(captured: DataFrame, payments: DataFrame) -> DataFrame:
         "payment_amount_captured",
         "payment_currency",
     ).distinct()
+
+
+def payment_mismatches(reconciled: DataFrame) -> DataFrame:
+    """Reconciled captured callbacks that disagree with the payment they name, with why.
+
+    ``reason`` is ``payment not found``, ``amount differs`` or ``currency differs`` (NULLs
+    compared as values); a callback can appear once per reason.
+    """
+    checks = [
+        (~F.col("payment_found"), "payment not found"),
+        (
+            F.col("payment_found")
+            & ~F.col("gateway_amount").eqNullSafe(F.col("payment_amount_captured")),
+            "amount differs",
+        ),
+        (
+            F.col("payment_found")
+            & ~F.col("gateway_currency").eqNullSafe(F.col("payment_currency")),
+            "currency differs",
+        ),
+    ]
+    reasons = F.array_compact(F.array(*(F.when(c, F.lit(r)) for c, r in checks)))
+    return reconciled.select("*", F.explode(reasons).alias("reason"))

@@ -172,3 +172,58 @@ def resolve_fact_keys(
             versions = dim.select(id_column, key_column, "valid_from", "valid_to")
             out = customer_as_of(out, versions, as_of).drop("valid_from", "valid_to")
     return out
+
+
+def refunds_by_original_day(payments: DataFrame) -> DataFrame:
+    """Refunds per merchant and day of the payment they refund, beside that day's captures.
+
+    Rows sharing a ``payment_id`` are copies. Each refund (``is_refund`` true) whose original
+    payment exists is attributed to the original's authorization day and merchant. One row per
+    (payment_date, merchant_id) with captured payments or attributed refunds, NULLs forming
+    their own groups: captured count and amount, refund count and refunded amount (the
+    refunds' captured amounts), and ``refund_rate``, refunded over captured amount, NULL when
+    nothing was captured.
+    """
+    day = F.to_date("authorized_at")
+    captured = (
+        payments.where(F.col("status") == F.lit("CAPTURED"))
+        .select("payment_id", day.alias("payment_date"), "merchant_id", "amount_captured")
+        .distinct()
+        .groupBy("payment_date", "merchant_id")
+        .agg(
+            F.count(F.lit(1)).alias("captured_count"),
+            F.sum("amount_captured").alias("captured_amount"),
+        )
+    )
+    refunds = (
+        payments.where(F.col("is_refund"))
+        .select("payment_id", "refund_of_payment_id", F.col("amount_captured").alias("refund_amount"))
+        .distinct()
+    )
+    originals = payments.select(
+        F.col("payment_id").alias("refund_of_payment_id"),
+        day.alias("payment_date"),
+        "merchant_id",
+    ).distinct()
+    refunded = (
+        refunds.join(originals, "refund_of_payment_id", "inner")
+        .groupBy("payment_date", "merchant_id")
+        .agg(
+            F.count(F.lit(1)).alias("refund_count"),
+            F.sum("refund_amount").alias("refunded_amount"),
+        )
+    )
+    keys = ["payment_date", "merchant_id"]
+    on = [captured[k].eqNullSafe(refunded[k]) for k in keys]
+    both = captured.join(refunded, on, "full_outer")
+    return both.select(
+        *(F.coalesce(captured[k], refunded[k]).alias(k) for k in keys),
+        F.coalesce("captured_count", F.lit(0)).cast("bigint").alias("captured_count"),
+        "captured_amount",
+        F.coalesce("refund_count", F.lit(0)).cast("bigint").alias("refund_count"),
+        "refunded_amount",
+        F.when(
+            F.col("captured_amount") != F.lit(0),
+            F.round(F.coalesce("refunded_amount", F.lit(0)) / F.col("captured_amount"), 4),
+        ).cast("decimal(38,4)").alias("refund_rate"),
+    )

@@ -49,3 +49,8 @@ def gateway_payment_reconciliation_job(spark: SparkSession, source_dir: str) ->
     captured = gateway.gateway_captured(parsed_events(spark, source_dir, once=True))
     pays = payments(spark, source_dir, ("status", "amount_captured", "currency"), once=False)
     return gateway.reconcile(captured, pays)
+
+
+def gateway_payment_mismatches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Captured callbacks whose payment is missing or disagrees on amount or currency."""
+    return gateway.payment_mismatches(gateway_payment_reconciliation_job(spark, source_dir))

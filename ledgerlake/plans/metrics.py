@@ -115,3 +115,10 @@ def lookback_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments authorized in the seven days before the run's clock, with no upper bound."""
     return lookback_filter(payments(spark, source_dir, once=False), AS_OF, LOOKBACK_DAYS)
 
+
+
+def capture_latency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Authorization-to-capture latency per merchant and day: count, mean, p50 and p95."""
+    df = payments(spark, source_dir, ("authorized_at", "captured_at", "merchant_id", "status"),
+                  captured_only=True)
+    return aggregates.capture_latency_by_merchant_day(df)

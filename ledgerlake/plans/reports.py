@@ -144,3 +144,15 @@ def refund_link_job(spark: SparkSession, source_dir: str) -> DataFrame:
             once=False,
         )
     )
+
+
+def refund_rate_by_merchant_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunds per merchant and day of the refunded payment, against that day's captures."""
+    return joins.refunds_by_original_day(
+        payments(
+            spark,
+            source_dir,
+            ("authorized_at", "merchant_id", "status", "amount_captured", "is_refund", "refund_of_payment_id"),
+            once=False,
+        )
+    )

@@ -21,15 +21,23 @@ def window_metrics(
     duration: str = "5 minutes",
     watermark: str | None = None,
     event_time: str = "authorized_at",
+    once_per_payment: bool = False,
 ) -> DataFrame:
     """Captured event count and amount per window, merchant and currency.
 
-    Works on a stream or a batch of events alike. Every delivered event counts, re-deliveries
-    included. Events without an event time belong to no window and are dropped.
+    Works on a stream or a batch of events alike. By default every delivered event counts,
+    re-deliveries included. With ``once_per_payment`` (which needs a ``watermark``) a captured
+    event repeating a payment id already seen within the watermark is dropped, and the state
+    kept for that is evicted as the watermark passes. Events without an event time belong to
+    no window and are dropped.
     """
     captured = status_filter(events).where(F.col(event_time).isNotNull())
     if watermark is not None:
         captured = captured.withWatermark(event_time, watermark)
+    if once_per_payment:
+        if watermark is None:
+            raise ValueError("counting once per payment needs a watermark to bound its state")
+        captured = captured.dropDuplicatesWithinWatermark(["payment_id"])
     return captured.groupBy(
         F.window(event_time, duration).alias("window"), "merchant_id", "currency"
     ).agg(

@@ -60,3 +60,26 @@ def test_quantiles_rank_error_within_one_percent(spark, sf01):
             assert answer in values
             ranks = [i + 1 for i, v in enumerate(values) if v == answer]
             assert min(abs(k - exact_rank) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_capture_latency_against_exact(spark, sf01):
+    pays = read_source(spark, sf01, "payments").distinct()
+    got = {(r.payment_date, r.merchant_id): r for r in aggregates.capture_latency_by_merchant_day(pays).collect()}
+    secs = (F.unix_micros(F.col("captured_at").cast("timestamp")) - F.unix_micros(F.col("authorized_at").cast("timestamp"))) / 1e6
+    exact = (
+        status_filter(pays).where(F.col("captured_at").isNotNull() & F.col("authorized_at").isNotNull())
+        .groupBy(F.to_date("authorized_at").alias("d"), "merchant_id")
+        .agg(F.sort_array(F.collect_list(secs)).alias("s"))
+        .collect()
+    )
+    assert len(got) == len(exact)
+    assert any(v < 0 for r in exact for v in r.s)
+    for r in exact:
+        g = got[(r.d, r.merchant_id)]
+        n = len(r.s)
+        assert g.captured_count == n
+        assert math.isclose(g.mean_seconds, sum(r.s) / n, rel_tol=1e-9, abs_tol=1e-6)
+        for p, v in ((0.5, g.p50_seconds), (0.95, g.p95_seconds)):
+            exact_rank = max(1, math.ceil(p * n))
+            ranks = [i + 1 for i, x in enumerate(r.s) if x == v]
+            assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n + 1e-9

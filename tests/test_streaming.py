@@ -81,3 +81,14 @@ def test_decode_records(spark):
     assert got["p1"].amount_captured == 1.5
     assert got["p1"].authorized_at.microsecond == 1
     assert None in got and got[None].amount_captured is None
+
+
+def test_once_per_payment_drops_redeliveries(spark, tmp_path):
+    landing, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = [ev("a", 1), ev("a", 1), ev("b", 2, status="AUTHORIZED"), ev("b", 2)]
+    land(events(spark, first), landing)
+    run_window_stream(spark, landing, sink, ckpt, watermark="1 hour", once_per_payment=True)
+    land(events(spark, [ev("a", 1), ev("c", 3)]), landing)
+    run_window_stream(spark, landing, sink, ckpt, watermark="1 hour", once_per_payment=True)
+    got = {r.window.start: r.txn_count for r in window_totals(spark, sink).collect()}
+    assert got == {dt.datetime(2025, 3, 1, 0, 0): 3}
