@@ -21,7 +21,16 @@ def status_filter(df: DataFrame, status: str = CAPTURED) -> DataFrame:
 
 
 def lookback_filter(
-    df: DataFrame, as_of: datetime, days: int = 7, column: str = "authorized_at"
+    df: DataFrame,
+    as_of: datetime,
+    days: int = 7,
+    column: str = "authorized_at",
+    bounded: bool = False,
 ) -> DataFrame:
-    """Rows with ``column`` at or after ``as_of`` minus ``days``; no upper bound, NULL dropped."""
-    return df.where(F.col(column) >= ntz_literal(days_before(as_of, days)))
+    """Rows with ``column`` at or after ``as_of`` minus ``days``; NULL dropped.
+
+    There is no upper bound unless ``bounded``, which also drops rows at or after ``as_of``:
+    what an extract taken at ``as_of`` would have seen, for replaying past loads.
+    """
+    out = df.where(F.col(column) >= ntz_literal(days_before(as_of, days)))
+    return out.where(F.col(column) < ntz_literal(as_of)) if bounded else out

@@ -78,6 +78,7 @@ def scd2_merge(
     effective_at: dt.datetime,
     key: str = "customer_id",
     attributes: Sequence[str] = CUSTOMER_ATTRIBUTES,
+    first_version_start: dt.datetime | None = None,
 ) -> DataFrame:
     """Merges one batch of states into ``history`` and returns every version after it.
 
@@ -87,8 +88,12 @@ def scd2_merge(
     untouched. A change not later than the current version's start is ignored, so versions
     never overlap. Current versions and the batch meet in one full outer join on a key unique
     on both sides; each joined row then yields its old and, if changed, its new version.
+    ``first_version_start``, when given, is where an unknown key's first version starts
+    instead of ``effective_at`` (a warehouse load uses the start of time, so that payments
+    made before the key was first loaded still find a version).
     """
     eff = ntz_literal(effective_at)
+    first_start = eff if first_version_start is None else ntz_literal(first_version_start)
     b = (
         batch.select(key, *attributes)
         .distinct()
@@ -118,7 +123,7 @@ def scd2_merge(
         F.when(changed, eff).otherwise(no_end),
         ~changed,
     )
-    opened = version(new, eff, no_end, F.lit(True))
+    opened = version(new, F.when(has_current, eff).otherwise(first_start), no_end, F.lit(True))
     rows = F.array_compact(
         F.array(F.when(has_current, kept_or_closed), F.when(opens, opened))
     )

@@ -80,17 +80,26 @@ def max_key(existing: DataFrame | None, key: str) -> int:
 
 
 def assign_surrogate_keys(
-    new: DataFrame, existing: DataFrame | None, id_column: str, key_column: str
+    new: DataFrame,
+    existing: DataFrame | None,
+    id_columns: str | Sequence[str],
+    key_column: str,
 ) -> DataFrame:
     """Keys for every id: existing ids keep theirs, new ids get the next free ones in id order.
 
-    Returns ``(id_column, key_column)`` for existing and new ids together.
+    ``id_columns`` is one column or several (e.g. a customer id and a version start). Rows
+    with a NULL id get no key. Returns the id columns and ``key_column`` for existing and new
+    ids together.
     """
+    ids = [id_columns] if isinstance(id_columns, str) else list(id_columns)
     start = max_key(existing, key_column)
-    fresh = new.select(id_column).where(F.col(id_column).isNotNull()).distinct()
+    present = F.lit(True)
+    for c in ids:
+        present = present & F.col(c).isNotNull()
+    fresh = new.select(*ids).where(present).distinct()
     if existing is not None:
-        fresh = fresh.join(existing.select(id_column), id_column, "left_anti")
-    numbered = sequential_ids(fresh, [id_column], key_column, start)
+        fresh = fresh.join(existing.select(*ids), ids, "left_anti")
+    numbered = sequential_ids(fresh, ids, key_column, start)
     if existing is None:
         return numbered
-    return existing.select(id_column, key_column).unionByName(numbered)
+    return existing.select(*ids, key_column).unionByName(numbered)

@@ -29,11 +29,16 @@ def extract(
     as_of: datetime = AS_OF,
     days: int = LOOKBACK_DAYS,
     source_payments: DataFrame | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
-    """Recent payments with customer, merchant and method attributes (not written)."""
+    """Recent payments with customer, merchant and method attributes (not written).
+
+    ``bounded`` leaves out payments authorized at or after ``as_of``, to replay an earlier
+    extract.
+    """
     pays = source_payments if source_payments is not None else table(spark, source_dir, "payments")
     return denormalize_payments(
-        lookback_filter(pays, as_of, days),
+        lookback_filter(pays, as_of, days, bounded=bounded),
         table(spark, source_dir, "customers"),
         table(spark, source_dir, "merchants"),
         table(spark, source_dir, "payment_methods"),
