@@ -34,12 +34,12 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
+def sf_0_001() -> str:
     return str(data_root() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sf01() -> str:
+def sf_0_01() -> str:
     return str(data_root() / "sf0.01")
 
 

@@ -133,8 +133,8 @@ def test_fact_merge_ignores_deletes_and_keeps_other_columns(spark):
     assert rows_of(fact_merge(once, changes)) == rows_of(once)
 
 
-def test_sequential_ids_do_not_depend_on_partitioning(spark, sf01):
-    ids = read_source(spark, sf01, "payments").select("payment_id").distinct()
+def test_sequential_ids_do_not_depend_on_partitioning(spark, sf_0_01):
+    ids = read_source(spark, sf_0_01, "payments").select("payment_id").distinct()
     a = sequential_ids(ids.repartition(3), ["payment_id"], "k")
     b = sequential_ids(ids.repartition(11), ["payment_id"], "k", start=0)
     assert rows_of(a) == rows_of(b)

@@ -11,19 +11,19 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_captured_filter_reaches_the_parquet_scan(spark, sf001):
-    text = plan_text(metrics.daily_merchant_metrics_frame(spark, sf001))
+def test_captured_filter_reaches_the_parquet_scan(spark, sf_0_001):
+    text = plan_text(metrics.daily_merchant_metrics_frame(spark, sf_0_001))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,CAPTURED)]" in text
     assert "failure_reason" not in text
 
 
-def test_lookback_filter_reaches_the_scan(spark, sf001):
-    text = plan_text(etl.extract(spark, sf001))
+def test_lookback_filter_reaches_the_scan(spark, sf_0_001):
+    text = plan_text(etl.extract(spark, sf_0_001))
     assert "GreaterThanOrEqual(authorized_at,2025-03-24T00:00)" in text
 
 
-def test_metrics_aggregate_partially_before_the_shuffle(spark, sf001):
-    text = plan_text(metrics.daily_merchant_metrics_frame(spark, sf001))
+def test_metrics_aggregate_partially_before_the_shuffle(spark, sf_0_001):
+    text = plan_text(metrics.daily_merchant_metrics_frame(spark, sf_0_001))
     assert "partial_count" in text and "partial_sum" in text
     assert "SortAggregate" not in text
 
@@ -34,11 +34,11 @@ def test_metrics_aggregate_partially_before_the_shuffle(spark, sf001):
     history.customer_history_replay_job, gateway.gateway_payment_reconciliation_job,
     governance.mask_pii_job,
 ])
-def test_no_python_evaluation(spark, sf001, job):
-    text = plan_text(job(spark, sf001))
+def test_no_python_evaluation(spark, sf_0_001, job):
+    text = plan_text(job(spark, sf_0_001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_windows_are_partitioned(spark, sf001):
-    text = plan_text(reports.merchant_leaderboard_job(spark, sf001))
+def test_windows_are_partitioned(spark, sf_0_001):
+    text = plan_text(reports.merchant_leaderboard_job(spark, sf_0_001))
     assert "SinglePartition" not in text.split("TakeOrderedAndProject")[-1]

@@ -68,8 +68,8 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql_at_sf001(spark, sf01, name):
-    assert_same_as_sql(JOBS[name](spark, sf01), reference_sql(name), sf01)
+def test_matches_reference_sql_at_sf_0_01(spark, sf_0_01, name):
+    assert_same_as_sql(JOBS[name](spark, sf_0_01), reference_sql(name), sf_0_01)
 
 
 def test_adhoc_sql_runs_the_merchant_day_report(spark, odd):

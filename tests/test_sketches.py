@@ -11,8 +11,8 @@ from ledgerlake.operators.filters import status_filter
 from ledgerlake.sources.tables import read_source
 
 
-def test_distinct_customers_within_bounds(spark, sf01, odd):
-    for folder in (sf01, odd):
+def test_distinct_customers_within_bounds(spark, sf_0_01, odd):
+    for folder in (sf_0_01, odd):
         pays = read_source(spark, folder, "payments")
         keys = ["payment_date", "merchant_id"]
         exact = (
@@ -43,8 +43,8 @@ def test_distinct_customers_on_a_large_group(spark):
     assert abs(r.distinct_customers - 50_000) <= 0.15 * 50_000
 
 
-def test_quantiles_rank_error_within_one_percent(spark, sf01):
-    pays = read_source(spark, sf01, "payments").distinct()
+def test_quantiles_rank_error_within_one_percent(spark, sf_0_01):
+    pays = read_source(spark, sf_0_01, "payments").distinct()
     got = {r.merchant_id: r for r in aggregates.amount_quantiles_by_merchant(pays).collect()}
     amounts = (
         status_filter(pays).where(F.col("amount_captured").isNotNull())
@@ -62,8 +62,8 @@ def test_quantiles_rank_error_within_one_percent(spark, sf01):
             assert min(abs(k - exact_rank) for k in ranks) <= 0.01 * n + 1e-9
 
 
-def test_capture_latency_against_exact(spark, sf01):
-    pays = read_source(spark, sf01, "payments").distinct()
+def test_capture_latency_against_exact(spark, sf_0_01):
+    pays = read_source(spark, sf_0_01, "payments").distinct()
     got = {(r.payment_date, r.merchant_id): r for r in aggregates.capture_latency_by_merchant_day(pays).collect()}
     secs = (F.unix_micros(F.col("captured_at").cast("timestamp")) - F.unix_micros(F.col("authorized_at").cast("timestamp"))) / 1e6
     exact = (

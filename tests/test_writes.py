@@ -31,10 +31,10 @@ def test_star_load_rerun_changes_no_table(spark, odd, tmp_path):
     assert quarantined.where(F.size("reasons") == 0).count() == 0
 
 
-def test_clustered_files_are_sorted_and_disjoint(spark, sf01, tmp_path):
+def test_clustered_files_are_sorted_and_disjoint(spark, sf_0_01, tmp_path):
     out = str(tmp_path / "clustered")
-    df = warehouse.clustered_fact_write_job(spark, sf01, out)
-    assert df.count() == read_source(spark, sf01, "payments").distinct().count()
+    df = warehouse.clustered_fact_write_job(spark, sf_0_01, out)
+    assert df.count() == read_source(spark, sf_0_01, "payments").distinct().count()
 
     def key(row):
         d, m, s = row
