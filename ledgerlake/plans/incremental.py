@@ -31,9 +31,12 @@ from ledgerlake.schemas import (
     DIM_MERCHANT,
     DIM_PAYMENT_METHOD,
     FACT_PAYMENT,
+    LANDING,
     WAREHOUSE_PARTITIONS,
 )
 from ledgerlake.session import fresh_dir
+from ledgerlake.sources.sinks import landing_write
+from ledgerlake.sources.tables import parquet_scan
 
 WAREHOUSE_SCHEMAS = {
     "dim_customer": DIM_CUSTOMER,
@@ -178,6 +181,11 @@ def incremental_load(
     }
 
 
+def _landed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    landing_write(df, path)
+    return parquet_scan(spark, path, LANDING)
+
+
 # Two overlapping extracts: one taken a week before the run's clock, seeing only payments
 # authorized before it, then the run's own with a ten-day look-back.
 FIRST_EXTRACT_AT = AS_OF - timedelta(days=7)
@@ -189,15 +197,16 @@ def incremental_star_load_job(
 ) -> DataFrame:
     """Loads two overlapping extracts one after the other; returns the fact after both.
 
-    Each load reads the previous load's tables and writes a new warehouse folder.
+    Each extract is landed as Parquet first, since every table of a load reads it. Each load
+    reads the previous load's tables and writes a new warehouse folder.
     """
     root = work_dir or fresh_dir(spark, "incremental_load")
-    first = extract(spark, source_dir, FIRST_EXTRACT_AT, bounded=True)
+    first = _landed(spark, extract(spark, source_dir, FIRST_EXTRACT_AT, bounded=True), f"{root}/landing_1")
     one = write_warehouse(
         incremental_load(empty_warehouse(spark), first, FIRST_EXTRACT_AT, FIRST_EXTRACT_AT),
         f"{root}/load_1",
     )
-    second = extract(spark, source_dir, AS_OF, days=SECOND_EXTRACT_DAYS)
+    second = _landed(spark, extract(spark, source_dir, AS_OF, days=SECOND_EXTRACT_DAYS), f"{root}/landing_2")
     two = write_warehouse(
         incremental_load(read_warehouse(spark, one), second, AS_OF, AS_OF), f"{root}/load_2"
     )
