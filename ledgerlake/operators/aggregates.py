@@ -7,7 +7,7 @@ costs no more than any other group. Inputs hold one row per payment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import payment_day
@@ -65,7 +65,7 @@ def status_mix_by_merchant_day(payments: DataFrame) -> DataFrame:
     )
 
 
-def _revenue(amount: str) -> F.Column:
+def _revenue(amount: str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0).cast(MONEY_SUM)).alias("revenue")
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ class Rule:
     column: str
     max_length: int | None = None
 
-    def broken(self) -> F.Column:
+    def broken(self) -> Column:
         c = F.col(self.column)
         if self.max_length is None:
             return c.isNull()
@@ -44,7 +44,7 @@ SOURCE_RULES: dict[str, tuple[str, tuple[Rule, ...]]] = {
 }
 
 
-def reasons(rules: Sequence[Rule]) -> F.Column:
+def reasons(rules: Sequence[Rule]) -> Column:
     """The reasons a row breaks ``rules``, as an array (empty when it passes)."""
     return F.array_compact(F.array(*(F.when(r.broken(), F.lit(r.reason())) for r in rules)))
 
@@ -92,7 +92,7 @@ def conform_schema(
     df: DataFrame,
     schema: StructType,
     renames: dict[str, str] | None = None,
-    defaults: dict[str, F.Column] | None = None,
+    defaults: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Rows in ``schema``'s column order and types.
 
@@ -114,6 +114,6 @@ def conform_schema(
     return df.select(*cols)
 
 
-def load_time_default(load_time: datetime) -> dict[str, F.Column]:
+def load_time_default(load_time: datetime) -> dict[str, Column]:
     """``created_at`` defaults to the load time of the run."""
     return {"created_at": ntz_literal(load_time)}
