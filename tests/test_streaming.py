@@ -92,3 +92,15 @@ def test_once_per_payment_drops_redeliveries(spark, tmp_path):
     run_window_stream(spark, landing, sink, ckpt, watermark="1 hour", once_per_payment=True)
     got = {r.window.start: r.txn_count for r in window_totals(spark, sink).collect()}
     assert got == {dt.datetime(2025, 3, 1, 0, 0): 3}
+
+
+def test_rocksdb_state_gives_the_same_totals(spark, tmp_path):
+    rows = [ev("a", 1), ev("b", 2, amount=2.0), ev("c", 9)]
+    landing, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(events(spark, rows[:2]), landing)
+    run_window_stream(spark, landing, sink, ckpt, state_partitions=2, rocksdb_state=True)
+    land(events(spark, rows[2:]), landing)
+    run_window_stream(spark, landing, sink, ckpt, state_partitions=2, rocksdb_state=True)
+    streamed = {r.window.start: (r.txn_count, r.amount_captured) for r in window_totals(spark, sink).collect()}
+    batch = {r.window.start: (r.txn_count, r.amount_captured) for r in window_metrics(events(spark, rows)).collect()}
+    assert streamed == batch
