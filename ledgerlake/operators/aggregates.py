@@ -15,11 +15,6 @@ from ledgerlake.operators.filters import status_filter
 from ledgerlake.schemas import MONEY_SUM
 
 
-def with_payment_date(df: DataFrame, column: str = "authorized_at") -> DataFrame:
-    """Adds ``payment_date``, the calendar day of authorization."""
-    return df.withColumn("payment_date", payment_day(column))
-
-
 def daily_merchant_metrics(payments: DataFrame) -> DataFrame:
     """Captured payments per authorization day, merchant and currency.
 

@@ -20,8 +20,3 @@ def once(df: DataFrame) -> DataFrame:
 def once_per_payment(payments: DataFrame) -> DataFrame:
     """Payments counted once per ``payment_id`` (repeated rows are identical copies)."""
     return once(payments)
-
-
-def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key value, keeping an arbitrary one; for keys whose rows may differ."""
-    return df.dropDuplicates(list(keys))

@@ -6,7 +6,7 @@ import pytest
 from sqlcheck import assert_same_as_sql
 
 from ledgerlake.plans import adhoc, etl, gateway, governance, history, metrics, reports, warehouse
-from ledgerlake.plans.reference import reference_sql
+from ledgerlake.plans.reference import reference_names, reference_sql
 
 JOBS = {
     "daily_merchant_metrics": metrics.daily_merchant_metrics_job,
@@ -78,3 +78,7 @@ def test_adhoc_sql_runs_the_merchant_day_report(spark, odd):
     expected = JOBS["merchant_daily_enriched"](spark, odd).where("payment_date IS NOT NULL")
     total = df.agg({"txn_count": "sum"}).first()[0]
     assert 0 < total <= expected.agg({"txn_count": "sum"}).first()[0]
+
+
+def test_every_reference_sql_has_a_tested_job():
+    assert set(reference_names()) == set(JOBS)
