@@ -7,7 +7,7 @@ records read any other way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import PAYMENT_EVENT
@@ -22,7 +22,9 @@ def decode_payment_records(records: DataFrame) -> DataFrame:
     return records.select(decoded.alias("e")).select("e.*")
 
 
-def kafka_stream(spark, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int):
+def kafka_stream(
+    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int
+) -> DataFrame:
     """A stream of records from a Kafka topic, a bounded number per trigger.
 
     Needs the Kafka connector on the classpath; decode it with ``decode_payment_records``.
