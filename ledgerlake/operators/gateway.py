@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.payload import parse_payload, payload_decimal, payload_text
+from ledgerlake.operators.joins import referenced
 
 
 def gateway_ingest(raw: DataFrame) -> DataFrame:
@@ -67,10 +68,10 @@ def reconcile(captured: DataFrame, payments: DataFrame) -> DataFrame:
     """Each captured callback beside the payment it names, if any.
 
     ``captured`` holds one row per event. Rows of ``payments`` sharing a ``payment_id`` are
-    copies; they are removed after the left join on the transaction id, where only the
-    callbacks' rows remain, rather than by de-duplicating every payment first.
+    copies; only the payments some callback names are de-duplicated and joined.
     """
-    side = payments.select(
+    named = captured.select(F.col("transaction_id").alias("payment_id"))
+    side = referenced(payments, named, ["status", "amount_captured", "currency"]).select(
         F.col("payment_id").alias("transaction_id"),
         F.lit(True).alias("payment_found"),
         F.col("status").alias("payment_status"),
@@ -86,7 +87,7 @@ def reconcile(captured: DataFrame, payments: DataFrame) -> DataFrame:
         "payment_status",
         "payment_amount_captured",
         "payment_currency",
-    ).distinct()
+    )
 
 
 def payment_mismatches(reconciled: DataFrame) -> DataFrame:

@@ -100,31 +100,49 @@ def orphan_keys(
     return out
 
 
-def refund_link(payments: DataFrame) -> DataFrame:
+def referenced(
+    payments: DataFrame,
+    ids: DataFrame,
+    columns: list[str],
+    broadcast_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Payments (once each) whose ``payment_id`` is in ``ids``, with ``columns``.
+
+    A semi-join keeps only the referenced payments before copies are dropped: the id set is
+    broadcast when small, and otherwise the payments are the semi-join's left side, which
+    adaptive execution splits when a hot id, or a payment delivered many times, swells one
+    partition. So no group of copies ever reaches a single task whole.
+    """
+    wanted = broadcast_if_small(ids.where(F.col("payment_id").isNotNull()).distinct(), broadcast_rows)
+    return payments.select("payment_id", *columns).join(wanted, "payment_id", "left_semi").distinct()
+
+
+def refund_link(payments: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Each refund with the payment it refunds, if that payment exists.
 
     Rows sharing a ``payment_id`` are copies. Refunds are rows with ``is_refund`` true; the
-    original's status, captured amount and currency are NULL when it is not found. Copies are
-    removed after the join, where only refunds remain, instead of de-duplicating every payment
-    first: that saves a full shuffle of the payments.
+    original's status, captured amount and currency are NULL when it is not found. Only the
+    payments some refund names are de-duplicated and joined, not every payment.
     """
-    refunds = payments.where(F.col("is_refund")).select("payment_id", "refund_of_payment_id")
-    originals = payments.select(
+    refunds = payments.where(F.col("is_refund")).select("payment_id", "refund_of_payment_id").distinct()
+    named = refunds.select(F.col("refund_of_payment_id").alias("payment_id"))
+    originals = referenced(
+        payments, named, ["status", "amount_captured", "currency"], broadcast_rows
+    ).select(
         F.col("payment_id").alias("refund_of_payment_id"),
         F.lit(True).alias("original_found"),
         F.col("status").alias("original_status"),
         F.col("amount_captured").alias("original_amount_captured"),
         F.col("currency").alias("original_currency"),
     )
-    linked = refunds.distinct().join(originals, "refund_of_payment_id", "left")
-    return linked.select(
+    return refunds.join(originals, "refund_of_payment_id", "left").select(
         "payment_id",
         "refund_of_payment_id",
         F.coalesce("original_found", F.lit(False)).alias("original_found"),
         "original_status",
         "original_amount_captured",
         "original_currency",
-    ).distinct()
+    )
 
 
 def customer_as_of(
@@ -200,11 +218,12 @@ def refunds_by_original_day(payments: DataFrame) -> DataFrame:
         .select("payment_id", "refund_of_payment_id", F.col("amount_captured").alias("refund_amount"))
         .distinct()
     )
-    originals = payments.select(
+    named = refunds.select(F.col("refund_of_payment_id").alias("payment_id"))
+    originals = referenced(payments, named, ["authorized_at", "merchant_id"]).select(
         F.col("payment_id").alias("refund_of_payment_id"),
         day.alias("payment_date"),
         "merchant_id",
-    ).distinct()
+    )
     refunded = (
         refunds.join(originals, "refund_of_payment_id", "inner")
         .groupBy("payment_date", "merchant_id")

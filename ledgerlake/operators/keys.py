@@ -24,15 +24,13 @@ def range_layout(df: DataFrame, order: Sequence[str], distinct: bool = False) ->
 
     The result can be filtered and then numbered with ``number_rows``; its partitions and
     row order no longer change between passes. With ``distinct``, identical rows are dropped
-    after the range shuffle: copies share their ``order`` values and so their partition, and
-    one shuffle serves both the de-duplication and the layout.
+    first, in a hash aggregation whose map side removes copies inside each task, so even a
+    row delivered millions of times reaches the range shuffle once per task.
     """
     work_root(df.sparkSession)
     sort = [F.asc_nulls_first(c) for c in order]
-    ranged = df.repartitionByRange(*sort)
-    if distinct:
-        ranged = ranged.distinct()
-    return ranged.sortWithinPartitions(*sort).checkpoint(eager=True)
+    source = df.distinct() if distinct else df
+    return source.repartitionByRange(*sort).sortWithinPartitions(*sort).checkpoint(eager=True)
 
 
 def number_rows(laid_out: DataFrame, name: str, start: int = 0) -> DataFrame:

@@ -67,9 +67,9 @@ def build_star(
 
     Payments count once per id. Source rows that break a NOT NULL or length rule are
     quarantined with their reasons; payments whose customer or merchant row was quarantined
-    get a NULL key for it. The checked payments are laid out and checkpointed once, so the
-    payment source is scanned, de-duplicated and shuffled a single time for the quarantine,
-    the key numbering and the fact.
+    get a NULL key for it. The checked payments are de-duplicated, laid out and checkpointed
+    once, so the payment source is scanned a single time for the quarantine, the key
+    numbering and the fact.
     """
     loaded = ntz_literal(load_time)
     # Payments once each, checked, range-partitioned by id and materialised a single time:

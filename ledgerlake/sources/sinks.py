@@ -54,15 +54,13 @@ def clustered_write(
     filtering on the keys skip it. ``tiebreak``, a near-unique column, extends the sort so that
     a single hot key value may be spread over several files instead of one oversized task;
     neighbouring files may then share that one boundary value. With ``distinct``, identical
-    rows are dropped after the range shuffle, which already brings copies together.
+    rows are dropped first, with copies removed inside each task before any shuffle.
     """
     order = [F.asc_nulls_first(k) for k in keys]
     if tiebreak:
         order.append(F.asc_nulls_first(tiebreak))
-    ranged = df.repartitionByRange(*order)
-    if distinct:
-        ranged = ranged.distinct()
-    ranged.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    source = df.distinct() if distinct else df
+    source.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
     return path
 
 
