@@ -18,7 +18,7 @@ from ledgerlake.functions.dates import date_key, ntz_literal, payment_day
 from ledgerlake.operators import quality
 from ledgerlake.operators.calendar import date_dimension, date_range
 from ledgerlake.operators.history import initial_versions
-from ledgerlake.operators.joins import resolve_fact_keys
+from ledgerlake.operators.joins import broadcast_if_small, resolve_fact_keys
 from ledgerlake.operators.keys import assign_surrogate_keys, number_rows, range_layout
 from ledgerlake.plans.etl import conform_payments
 from ledgerlake.plans.inputs import AS_OF, table
@@ -211,8 +211,8 @@ def normalize_merchants(merchants: DataFrame) -> tuple[DataFrame, DataFrame, Dat
         merchants.select("category"), None, "category", "category_key"
     )
     out = (
-        merchants.join(F.broadcast(countries), "country_code", "left")
-        .join(F.broadcast(categories), "category", "left")
+        merchants.join(broadcast_if_small(countries), "country_code", "left")
+        .join(broadcast_if_small(categories), "category", "left")
         .select("merchant_id", "merchant_name", "country_key", "category_key", "onboarded_at", "is_active")
     )
     return out, countries, categories
