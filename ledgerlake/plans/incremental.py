@@ -147,15 +147,16 @@ def incremental_load(
             "payment_method_id": ("payment_method_key", "dim_payment_method", dim_method),
         },
         as_of="authorized_at",
-    )
+    ).checkpoint()
+    # The keyed batch feeds the calendar range, the new keys and the merge: materialised once.
     payment_keys = assign_surrogate_keys(batch, fact, "payment_id", "payment_key")
-    batch = (
+    keyed = (
         batch.join(payment_keys, "payment_id", "left")
         .withColumn("date_key", date_key("authorized_at"))
         .select(*FACT_PAYMENT.fieldNames())
     )
     changing = [c for c in FACT_PAYMENT.fieldNames() if c not in ("payment_id", "created_at")]
-    merged_fact = upsert(fact, batch, "payment_id", changing).withColumn(
+    merged_fact = upsert(fact, keyed, "payment_id", changing).withColumn(
         "created_at", F.coalesce("created_at", loaded)
     )
 
