@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlake.plans import etl, gateway, governance, history, metrics, reports
+from ledgerlake.plans import etl, gateway, governance, history, metrics, reports, warehouse
 
 
 def plan_text(df) -> str:
@@ -42,3 +43,12 @@ def test_no_python_evaluation(spark, sf_0_001, job):
 def test_windows_are_partitioned(spark, sf_0_001):
     text = plan_text(reports.merchant_leaderboard_job(spark, sf_0_001))
     assert "SinglePartition" not in text.split("TakeOrderedAndProject")[-1]
+
+
+def test_day_filter_prunes_exported_partitions(spark, sf_0_001, tmp_path):
+    path = str(tmp_path / "export")
+    warehouse.warehouse_export_job(spark, sf_0_001, path)
+    one_day = spark.read.parquet(path).where(F.col("payment_date") == F.lit("2025-03-10").cast("date"))
+    text = plan_text(one_day)
+    assert "PartitionFilters: [isnotnull(payment_date" in text
+    assert one_day.count() == spark.read.parquet(path).where("payment_date = DATE'2025-03-10'").count()

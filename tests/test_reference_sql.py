@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from sqlcheck import assert_same_as_sql
 
+from ledgerlake.operators.filters import status_filter
 from ledgerlake.plans import adhoc, etl, gateway, governance, history, metrics, reports, warehouse
 from ledgerlake.plans.reference import reference_names, reference_sql
+from ledgerlake.sources.tables import read_source
 
 JOBS = {
     "daily_merchant_metrics": metrics.daily_merchant_metrics_job,
@@ -82,3 +85,17 @@ def test_adhoc_sql_runs_the_merchant_day_report(spark, odd):
 
 def test_every_reference_sql_has_a_tested_job():
     assert set(reference_names()) == set(JOBS)
+
+
+def test_daily_totals_add_up(spark, odd):
+
+    metrics_df = metrics.daily_merchant_metrics_job(spark, odd)
+    captured = status_filter(read_source(spark, odd, "payments")).select("payment_id").distinct().count()
+    assert metrics_df.agg(F.sum("txn_count")).first()[0] == captured
+    by_currency = metrics_df.groupBy("payment_date", "merchant_id").agg(
+        F.sum("amount_captured").alias("a"), F.sum("txn_count").alias("n")
+    )
+    volume = metrics.daily_merchant_volume_job(spark, odd)
+    keys = ["payment_date", "merchant_id"]
+    joined = volume.join(by_currency, [volume[k].eqNullSafe(by_currency[k]) for k in keys], "full_outer")
+    assert joined.where(~F.col("a").eqNullSafe(F.col("amount_captured")) | ~F.col("n").eqNullSafe(F.col("txn_count"))).count() == 0
