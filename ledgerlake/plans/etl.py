@@ -9,6 +9,7 @@ never pass through the driver, and every write replaces its previous output.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from ledgerlake.operators.joins import denormalize_payments
 from ledgerlake.plans.inputs import AS_OF, LOOKBACK_DAYS, table
 from ledgerlake.schemas import CONFORMED_PAYMENT, LANDING, PAYMENTS
 from ledgerlake.session import fresh_dir
-from ledgerlake.sources.sinks import landing_write, staging_replace
+from ledgerlake.sources.sinks import landing_write, staging_replace, write_concurrently
 from ledgerlake.sources.tables import parquet_scan
 
 
@@ -87,11 +88,14 @@ def stage_payment_methods_job(
 def stage_landing(spark: SparkSession, landing_path: str, staging_root: str) -> dict[str, str]:
     """Splits a landed extract into four staging tables under ``staging_root``, replacing them."""
     landing = parquet_scan(spark, landing_path, LANDING)
-    written = {}
-    for name, stage in STAGING_TABLES.items():
-        written[name] = staging_replace(stage(landing), f"{staging_root}/{name}")
-    written["payments"] = staging_replace(staging.fact_stage(landing), f"{staging_root}/payments")
-    return written
+    frames = {name: stage(landing) for name, stage in STAGING_TABLES.items()}
+    frames["payments"] = staging.fact_stage(landing)
+    return write_concurrently(
+        {
+            name: partial(staging_replace, df, f"{staging_root}/{name}")
+            for name, df in frames.items()
+        }
+    )
 
 
 def stage_landing_extract_job(

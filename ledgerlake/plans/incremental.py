@@ -11,6 +11,7 @@ new keys. Loading the same extract again changes no table.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from ledgerlake.schemas import (
     WAREHOUSE_PARTITIONS,
 )
 from ledgerlake.session import fresh_dir
-from ledgerlake.sources.sinks import landing_write
+from ledgerlake.sources.sinks import landing_write, write_concurrently
 from ledgerlake.sources.tables import parquet_scan
 
 WAREHOUSE_SCHEMAS = {
@@ -61,15 +62,19 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def write_warehouse(tables: dict[str, DataFrame], root: str) -> str:
-    """Writes every table under ``root``; the fact is partitioned by its date key."""
+    """Writes every table under ``root`` side by side; the fact is partitioned by date key.
+
+    Quarantined rows go to ``root/quarantine/payments``.
+    """
+    writes = {}
     for name, df in tables.items():
-        if name == "rejected":
-            continue
+        path = f"{root}/quarantine/payments" if name == "rejected" else f"{root}/{name}"
         part = WAREHOUSE_PARTITIONS.get(name)
         writer = (df.hint("rebalance", part) if part else df).write.mode("overwrite")
         if part:
             writer = writer.partitionBy(part)
-        writer.parquet(f"{root}/{name}")
+        writes[name] = partial(writer.parquet, path)
+    write_concurrently(writes)
     return root
 
 

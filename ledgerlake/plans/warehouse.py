@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from ledgerlake.schemas import (
     WAREHOUSE_PARTITIONS,
 )
 from ledgerlake.session import fresh_dir
-from ledgerlake.sources.sinks import clustered_write, partitioned_write
+from ledgerlake.sources.sinks import clustered_write, partitioned_write, write_concurrently
 
 WAREHOUSE_DATABASE = "payments_dwh"
 
@@ -156,15 +157,21 @@ def load_star_schema(
     """
     star_schema_create(spark, database, warehouse_dir)
     tables, rejected = build_star(spark, source_dir, load_time)
-    for name, df in rejected.items():
-        df.write.mode("overwrite").parquet(f"{warehouse_dir}/quarantine/{name}")
+    writes = {
+        f"quarantine/{name}": partial(
+            df.write.mode("overwrite").parquet, f"{warehouse_dir}/quarantine/{name}"
+        )
+        for name, df in rejected.items()
+    }
     for name, df in tables.items():
         target = f"{database}.{name}"
         part = WAREHOUSE_PARTITIONS.get(name)
         if part:
             df = df.hint("rebalance", part)
         # Inserts match columns by position, and a partition column sits last in the table.
-        df.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
+        ordered = df.select(*spark.table(target).columns)
+        writes[name] = partial(ordered.write.insertInto, target, overwrite=True)
+    write_concurrently(writes)
     return {name: f"{warehouse_dir}/{name}" for name in tables}
 
 
@@ -264,11 +271,13 @@ DEV_TABLES = tuple(SOURCE_SCHEMAS)
 
 def clone_tables(spark: SparkSession, source_dir: str, target_dir: str) -> dict[str, str]:
     """Physically copies every table to ``target_dir``; the copies share no files."""
-    copies = {}
-    for name in DEV_TABLES:
-        path = f"{target_dir}/{name}.parquet"
-        table(spark, source_dir, name).write.mode("overwrite").parquet(path)
-        copies[name] = path
+    copies = {name: f"{target_dir}/{name}.parquet" for name in DEV_TABLES}
+    write_concurrently(
+        {
+            name: partial(table(spark, source_dir, name).write.mode("overwrite").parquet, path)
+            for name, path in copies.items()
+        }
+    )
     return copies
 
 
