@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The currency symbol the dashboard shows before money amounts.
 RUPEE = "₹"
 
 

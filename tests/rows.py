@@ -18,7 +18,7 @@ def frame(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFram
 
 
 def payment(pid: str, **kw) -> dict:
-    """A captured payment on 2025-03-10 unless overridden."""
+    """A made-up captured payment on 2025-03-10 unless overridden."""
     base = {
         "payment_id": pid,
         "customer_id": "cus_1",

@@ -159,6 +159,7 @@ def test_constraint_split_reasons(spark):
 
 
 def test_payload_parsing_and_amounts(spark):
+    # Made-up gateway payloads, some deliberately broken.
     texts = [
         '{"status":', '{"a":1,"a":2}', '{"amount":1.005}', '{"amount":"2.50"}',
         '{"amount":"x"}', '{"amount":null}', '{"amount":true}', '{"card":{"bin":"4111"}}',
