@@ -82,15 +82,19 @@ def assign_surrogate_keys(
     existing: DataFrame | None,
     id_columns: str | Sequence[str],
     key_column: str,
+    start: int | None = None,
 ) -> DataFrame:
     """Keys for every id: existing ids keep theirs, new ids get the next free ones in id order.
 
     ``id_columns`` is one column or several (e.g. a customer id and a version start). Rows
-    with a NULL id get no key. Returns the id columns and ``key_column`` for existing and new
-    ids together.
+    with a NULL id get no key. New keys start after ``start`` when given (a recorded
+    high-water mark, so ``existing`` may be just the slice of a large table that could hold
+    these ids), else after the largest key in ``existing``. Returns the id columns and
+    ``key_column`` for existing and new ids together.
     """
     ids = [id_columns] if isinstance(id_columns, str) else list(id_columns)
-    start = max_key(existing, key_column)
+    if start is None:
+        start = max_key(existing, key_column)
     present = F.lit(True)
     for c in ids:
         present = present & F.col(c).isNotNull()

@@ -1,20 +1,34 @@
 """Incremental loads of the star schema from successive landing extracts.
 
-Each load is a pure function from the current warehouse tables and one landing extract to the
-next warehouse tables, written to a new folder (a table is never overwritten while it is being
-read). Extracts may overlap: a payment seen twice is upserted by ``payment_id``, never counted
-twice, and keeps its surrogate key and creation time. Merchants and methods are upserted,
-customers get a new version when their attributes change, and only ids never seen before get
-new keys. Loading the same extract again changes no table.
+The warehouse lives in one folder: the dimensions, the calendar, a small ``key_state`` table of
+key high-water marks, and the payment fact partitioned by date key. A load merges one landing
+extract into it:
+
+- the dimensions, which are small, are rebuilt from the current ones and the extract: merchants
+  and methods upserted, customers versioned where their attributes changed;
+- only the fact's date partitions that the extract touches are read, merged and swapped in
+  with a dynamic partition overwrite, so a daily load costs the size of its days, not of the
+  whole fact (a payment's authorization time, and so its partition, never changes);
+- ids never seen before get keys after the recorded high-water marks, so no load scans the
+  whole fact for its largest key.
+
+Overlapping extracts never double count: payments are upserted by id and keep their key and
+creation time, and loading the same extract again changes nothing. Every new table is staged
+first, because a table cannot be overwritten while it is being read. Staged tables are then
+published in the order dimensions, key state, fact, so a load that fails part way can simply
+be run again: keys stay unique, at worst leaving a gap.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlake.functions.dates import date_key, ntz_literal
 from ledgerlake.operators import quality, staging
@@ -33,68 +47,60 @@ from ledgerlake.schemas import (
     DIM_PAYMENT_METHOD,
     FACT_PAYMENT,
     LANDING,
-    WAREHOUSE_PARTITIONS,
 )
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources.sinks import landing_write, write_concurrently
 from ledgerlake.sources.tables import parquet_scan
 
-WAREHOUSE_SCHEMAS = {
+DIMENSIONS = {
     "dim_customer": DIM_CUSTOMER,
     "dim_merchant": DIM_MERCHANT,
     "dim_payment_method": DIM_PAYMENT_METHOD,
     "dim_date": DIM_DATE,
-    "fact_payment": FACT_PAYMENT,
+}
+WAREHOUSE_SCHEMAS = {**DIMENSIONS, "fact_payment": FACT_PAYMENT}
+KEY_STATE = StructType([StructField("key_column", StringType()), StructField("max_key", LongType())])
+KEYED = {
+    "dim_customer": "customer_key",
+    "dim_merchant": "merchant_key",
+    "dim_payment_method": "payment_method_key",
 }
 
 
-def empty_warehouse(spark: SparkSession) -> dict[str, DataFrame]:
-    """Warehouse tables with no rows, the state before the first load."""
-    return {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, or an empty one of ``schema`` before its first load."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The warehouse tables written under ``root`` by ``write_warehouse``."""
-    return {
-        name: spark.read.schema(schema).parquet(f"{root}/{name}").select(*schema.fieldNames())
-        for name, schema in WAREHOUSE_SCHEMAS.items()
-    }
-
-
-def write_warehouse(tables: dict[str, DataFrame], root: str) -> str:
-    """Writes every table under ``root`` side by side; the fact is partitioned by date key.
-
-    Quarantined rows go to ``root/quarantine/payments``.
-    """
-    writes = {}
-    for name, df in tables.items():
-        path = f"{root}/quarantine/payments" if name == "rejected" else f"{root}/{name}"
-        part = WAREHOUSE_PARTITIONS.get(name)
-        writer = (df.hint("rebalance", part) if part else df).write.mode("overwrite")
-        if part:
-            writer = writer.partitionBy(part)
-        writes[name] = partial(writer.parquet, path)
-    write_concurrently(writes)
-    return root
+    """The warehouse tables under ``root``."""
+    return {name: read_or_empty(spark, f"{root}/{name}", schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
 
 
 def _merge_dimension(
-    current: DataFrame, batch: DataFrame, id_column: str, key_column: str, defaults: dict
+    current: DataFrame, batch: DataFrame, id_column: str, key_column: str, start: int, defaults: dict
 ) -> DataFrame:
-    """Upsert of attributes, existing keys kept, new ids keyed after the largest key."""
+    """Upsert of attributes; existing keys kept, new ids keyed after ``start``."""
     attrs = upsert(current.drop(key_column), batch, id_column)
     for column, value in defaults.items():
         attrs = attrs.withColumn(column, F.coalesce(F.col(column), value))
-    keys = assign_surrogate_keys(attrs, current, id_column, key_column)
+    keys = assign_surrogate_keys(attrs, current, id_column, key_column, start=start)
     return attrs.join(keys, id_column, "left").select(*current.columns)
 
 
-def _merge_customers(current: DataFrame, batch: DataFrame, as_of: datetime, loaded) -> DataFrame:
-    """SCD2 merge of the batch's customer states; each version has its own key."""
+def _merge_customers(current: DataFrame, batch: DataFrame, as_of: datetime, loaded, start: int) -> DataFrame:
+    """SCD2 merge of the batch's customer states; each version has its own key.
+
+    A customer seen for the first time opens a version valid from the start of time, so its
+    earlier payments find it too.
+    """
     history = current.select("customer_id", *CUSTOMER_ATTRIBUTES, "valid_from", "valid_to", "is_current")
     merged = scd2_merge(history, batch, as_of, first_version_start=FIRST_VERSION_START)
     version = ["customer_id", "valid_from"]
-    keys = assign_surrogate_keys(merged, current, version, "customer_key")
+    keys = assign_surrogate_keys(merged, current, version, "customer_key", start=start)
     before = current.select(
         *version,
         F.col("created_at").alias("_created"),
@@ -116,15 +122,32 @@ def _merge_customers(current: DataFrame, batch: DataFrame, as_of: datetime, load
     )
 
 
+def _write(df: DataFrame, path: str, partition: str | None = None, dynamic: bool = False) -> None:
+    writer = (df.hint("rebalance", partition) if partition else df).write.mode("overwrite")
+    if partition:
+        writer = writer.partitionBy(partition).option(
+            "partitionOverwriteMode", "dynamic" if dynamic else "static"
+        )
+    writer.parquet(path)
+
+
 def incremental_load(
-    current: dict[str, DataFrame], landing: DataFrame, as_of: datetime, load_time: datetime
-) -> dict[str, DataFrame]:
-    """The warehouse after loading one landing extract (not written).
+    spark: SparkSession, root: str, landing: DataFrame, as_of: datetime, load_time: datetime
+) -> dict[str, str]:
+    """Merges one landing extract into the warehouse under ``root``; returns table paths.
 
-    Quarantined rows of the extract are returned under ``rejected``. Customer versions change
-    at ``as_of``; a payment takes the customer version in effect at its authorization.
+    Customer versions change at ``as_of``; a payment takes the customer version in effect at
+    its authorization. Quarantined payment rows go to ``root/quarantine/<load>/payments``.
     """
+    load_id = uuid.uuid4().hex
+    stage_dir = f"{root}/_staging/{load_id}"
     loaded = ntz_literal(load_time)
+    current = {name: read_or_empty(spark, f"{root}/{name}", schema) for name, schema in DIMENSIONS.items()}
+    state = {
+        r["key_column"]: r["max_key"]
+        for r in read_or_empty(spark, f"{root}/key_state", KEY_STATE).collect()
+    }
+
     pays, bad_pays = quality.constraint_split(
         staging.fact_stage(landing).distinct(), quality.SOURCE_RULES["payments"][1]
     )
@@ -136,55 +159,97 @@ def incremental_load(
     )
     methods = staging.stage_payment_methods(landing)
 
-    dim_merchant = _merge_dimension(current["dim_merchant"], merchants, "merchant_id", "merchant_key", {})
-    dim_method = _merge_dimension(
-        current["dim_payment_method"], methods, "payment_method_id", "payment_method_key",
-        {"created_at": loaded},
-    )
-    dim_customer = _merge_customers(current["dim_customer"], customers, as_of, loaded)
+    dims = {
+        "dim_merchant": _merge_dimension(
+            current["dim_merchant"], merchants, "merchant_id", "merchant_key",
+            state.get("merchant_key", 0), {},
+        ),
+        "dim_payment_method": _merge_dimension(
+            current["dim_payment_method"], methods, "payment_method_id", "payment_method_key",
+            state.get("payment_method_key", 0), {"created_at": loaded},
+        ),
+        "dim_customer": _merge_customers(
+            current["dim_customer"], customers, as_of, loaded, state.get("customer_key", 0)
+        ),
+    }
+    write_concurrently({name: partial(_write, df, f"{stage_dir}/{name}") for name, df in dims.items()})
+    staged = {name: read_or_empty(spark, f"{stage_dir}/{name}", DIMENSIONS[name]) for name in dims}
 
-    fact = current["fact_payment"]
-    batch = resolve_fact_keys(
-        conform_payments(pays, load_time),
-        {
-            "customer_id": ("customer_key", "dim_customer", dim_customer),
-            "merchant_id": ("merchant_key", "dim_merchant", dim_merchant),
-            "payment_method_id": ("payment_method_key", "dim_payment_method", dim_method),
-        },
-        as_of="authorized_at",
-    ).checkpoint()
-    # The keyed batch feeds the calendar range, the new keys and the merge: materialised once.
-    payment_keys = assign_surrogate_keys(batch, fact, "payment_id", "payment_key")
-    keyed = (
-        batch.join(payment_keys, "payment_id", "left")
+    # The keyed batch feeds the affected days, the calendar, the new keys and the merge.
+    batch = (
+        resolve_fact_keys(
+            conform_payments(pays, load_time),
+            {
+                "customer_id": ("customer_key", "dim_customer", staged["dim_customer"]),
+                "merchant_id": ("merchant_key", "dim_merchant", staged["dim_merchant"]),
+                "payment_method_id": (
+                    "payment_method_key", "dim_payment_method", staged["dim_payment_method"],
+                ),
+            },
+            as_of="authorized_at",
+        )
         .withColumn("date_key", date_key("authorized_at"))
-        .select(*FACT_PAYMENT.fieldNames())
+        .checkpoint()
     )
+    # One entry per day the extract covers: bounded by its look-back, not by the data.
+    days = [r[0] for r in batch.select("date_key").distinct().collect()]
+    fact_path = f"{root}/fact_payment"
+    touched = read_or_empty(spark, fact_path, FACT_PAYMENT).where(F.col("date_key").isin(days))
+    payment_keys = assign_surrogate_keys(
+        batch, touched, "payment_id", "payment_key", start=state.get("payment_key", 0)
+    )
+    keyed = batch.join(payment_keys, "payment_id", "left").select(*FACT_PAYMENT.fieldNames())
     changing = [c for c in FACT_PAYMENT.fieldNames() if c not in ("payment_id", "created_at")]
-    merged_fact = upsert(fact, keyed, "payment_id", changing).withColumn(
+    merged = upsert(touched, keyed, "payment_id", changing).withColumn(
         "created_at", F.coalesce("created_at", loaded)
     )
 
-    # The calendar covers the days already loaded and the batch's days; it is small, so it
-    # is regenerated whole rather than merged.
     spans = [date_range(batch, "authorized_at")]
     have = current["dim_date"].agg(F.min("date_actual"), F.max("date_actual")).first()
     spans.append((have[0], have[1]))
     firsts = [a for a, _ in spans if a is not None]
     lasts = [b for _, b in spans if b is not None]
-    dim_date = (
-        date_dimension(merged_fact.sparkSession, min(firsts), max(lasts))
-        if firsts
-        else current["dim_date"]
+    calendar = date_dimension(spark, min(firsts), max(lasts)) if firsts else current["dim_date"]
+
+    maxima = [
+        staged[name].agg(F.lit(key).alias("key_column"), F.max(key).alias("max_key"))
+        for name, key in KEYED.items()
+    ]
+    maxima.append(payment_keys.agg(F.lit("payment_key").alias("key_column"), F.max("payment_key").alias("max_key")))
+    new_state = maxima[0]
+    for m in maxima[1:]:
+        new_state = new_state.unionByName(m)
+    previous = spark.createDataFrame(list(state.items()), KEY_STATE)
+    new_state = (
+        new_state.unionByName(previous)
+        .groupBy("key_column")
+        .agg(F.coalesce(F.max("max_key"), F.lit(0)).cast("bigint").alias("max_key"))
+    )
+
+    write_concurrently(
+        {
+            "dim_date": partial(_write, calendar, f"{stage_dir}/dim_date"),
+            "key_state": partial(_write, new_state, f"{stage_dir}/key_state"),
+            "fact_payment": partial(_write, merged, f"{stage_dir}/fact_payment", "date_key"),
+            "quarantine": partial(_write, bad_pays, f"{root}/quarantine/{load_id}/payments"),
+        }
     )
-    return {
-        "dim_customer": dim_customer,
-        "dim_merchant": dim_merchant,
-        "dim_payment_method": dim_method,
-        "dim_date": dim_date,
-        "fact_payment": merged_fact,
-        "rejected": bad_pays,
-    }
+
+    # Publish: dimensions, then key state, then the touched fact days.
+    write_concurrently(
+        {
+            name: partial(_write, read_or_empty(spark, f"{stage_dir}/{name}", schema), f"{root}/{name}")
+            for name, schema in DIMENSIONS.items()
+        }
+    )
+    _write(read_or_empty(spark, f"{stage_dir}/key_state", KEY_STATE), f"{root}/key_state")
+    _write(
+        read_or_empty(spark, f"{stage_dir}/fact_payment", FACT_PAYMENT),
+        fact_path,
+        "date_key",
+        dynamic=True,
+    )
+    return {name: f"{root}/{name}" for name in WAREHOUSE_SCHEMAS}
 
 
 def _landed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -201,19 +266,13 @@ SECOND_EXTRACT_DAYS = 10
 def incremental_star_load_job(
     spark: SparkSession, source_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Loads two overlapping extracts one after the other; returns the fact after both.
+    """Loads two overlapping extracts into one warehouse; returns the fact after both.
 
-    Each extract is landed as Parquet first, since every table of a load reads it. Each load
-    reads the previous load's tables and writes a new warehouse folder.
+    Each extract is landed as Parquet first, since every table of a load reads it.
     """
     root = work_dir or fresh_dir(spark, "incremental_load")
     first = _landed(spark, extract(spark, source_dir, FIRST_EXTRACT_AT, bounded=True), f"{root}/landing_1")
-    one = write_warehouse(
-        incremental_load(empty_warehouse(spark), first, FIRST_EXTRACT_AT, FIRST_EXTRACT_AT),
-        f"{root}/load_1",
-    )
+    incremental_load(spark, f"{root}/warehouse", first, FIRST_EXTRACT_AT, FIRST_EXTRACT_AT)
     second = _landed(spark, extract(spark, source_dir, AS_OF, days=SECOND_EXTRACT_DAYS), f"{root}/landing_2")
-    two = write_warehouse(
-        incremental_load(read_warehouse(spark, one), second, AS_OF, AS_OF), f"{root}/load_2"
-    )
-    return read_warehouse(spark, two)["fact_payment"]
+    incremental_load(spark, f"{root}/warehouse", second, AS_OF, AS_OF)
+    return read_warehouse(spark, f"{root}/warehouse")["fact_payment"]

@@ -14,27 +14,39 @@ def rows_of(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def snapshot(spark, root):
+    tables = incremental.read_warehouse(spark, root)
+    tables["key_state"] = incremental.read_or_empty(spark, f"{root}/key_state", incremental.KEY_STATE)
+    return {name: rows_of(df) for name, df in tables.items()}
+
+
 def test_two_overlapping_loads_and_a_rerun(spark, odd, tmp_path):
-    fact = incremental.incremental_star_load_job(spark, odd, str(tmp_path / "run"))
-    first = incremental.read_warehouse(spark, str(tmp_path / "run" / "load_1"))
-    second = incremental.read_warehouse(spark, str(tmp_path / "run" / "load_2"))
+    root = str(tmp_path / "dwh")
+    first = extract(spark, odd, incremental.FIRST_EXTRACT_AT, bounded=True)
+    second = extract(spark, odd, AS_OF, days=incremental.SECOND_EXTRACT_DAYS)
+
+    incremental.incremental_load(spark, root, first, incremental.FIRST_EXTRACT_AT, incremental.FIRST_EXTRACT_AT)
+    after_first = incremental.read_warehouse(spark, root)["fact_payment"].select(
+        "payment_id", "payment_key", "created_at"
+    ).collect()
+    incremental.incremental_load(spark, root, second, AS_OF, AS_OF)
+    fact = incremental.read_warehouse(spark, root)["fact_payment"]
 
     # One row per payment, keys unique, first-load keys and creation times kept.
     assert fact.count() == fact.select("payment_id").distinct().count()
     assert fact.select("payment_key").distinct().count() == fact.count()
-    kept = first["fact_payment"].select("payment_id", "payment_key", "created_at")
-    assert rows_of(kept) == rows_of(
-        second["fact_payment"].join(kept.select("payment_id"), "payment_id").select(*kept.columns)
-    )
+    kept = {r.payment_id: (r.payment_key, r.created_at) for r in after_first}
+    now = {r.payment_id: (r.payment_key, r.created_at) for r in fact.collect()}
+    assert all(now[p] == v for p, v in kept.items())
 
     # Every landed payment of both extracts is in the fact exactly once.
     landed = (
-        extract(spark, odd, incremental.FIRST_EXTRACT_AT, bounded=True)
-        .unionByName(extract(spark, odd, AS_OF, days=incremental.SECOND_EXTRACT_DAYS))
+        first.unionByName(second)
         .where(F.col("currency").isNull() | (F.length("currency") <= 3))
         .select("payment_id").distinct()
     )
     assert rows_of(landed) == rows_of(fact.select("payment_id"))
+
     # Only payments of customers or merchants quarantined for a too long country code lack keys.
     customers = read_source(spark, odd, "customers")
     merchants = read_source(spark, odd, "merchants")
@@ -47,8 +59,20 @@ def test_two_overlapping_loads_and_a_rerun(spark, odd, tmp_path):
     assert no_merchant.join(bad_merchants, "merchant_id", "left_anti").count() == 0
 
     # Loading the second extract again changes no table.
-    again = incremental.incremental_load(
-        second, extract(spark, odd, AS_OF, days=incremental.SECOND_EXTRACT_DAYS), AS_OF, AS_OF
-    )
-    for name in incremental.WAREHOUSE_SCHEMAS:
-        assert rows_of(again[name]) == rows_of(second[name]), name
+    before = snapshot(spark, root)
+    incremental.incremental_load(spark, root, second, AS_OF, AS_OF)
+    assert snapshot(spark, root) == before
+
+
+def test_a_load_touches_only_its_days(spark, odd, tmp_path):
+    root = str(tmp_path / "dwh")
+    first = extract(spark, odd, incremental.FIRST_EXTRACT_AT, bounded=True)
+    incremental.incremental_load(spark, root, first, incremental.FIRST_EXTRACT_AT, incremental.FIRST_EXTRACT_AT)
+    fact = incremental.read_warehouse(spark, root)["fact_payment"]
+    one_day = fact.select("date_key").distinct().orderBy("date_key").first()[0]
+    untouched = rows_of(fact.where(F.col("date_key") != one_day))
+    # A later extract holding that one day only.
+    day_rows = first.where(F.date_format("authorized_at", "yyyyMMdd").cast("int") == one_day)
+    incremental.incremental_load(spark, root, day_rows, AS_OF, AS_OF)
+    again = incremental.read_warehouse(spark, root)["fact_payment"]
+    assert rows_of(again.where(F.col("date_key") != one_day)) == untouched
