@@ -89,7 +89,7 @@ def payment_day_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_customers_by_merchant_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct paying customers per merchant and day, from HyperLogLog sketches.
 
     Payments are not de-duplicated first: a repeated row adds the same customer again, which
@@ -100,7 +100,7 @@ def approx_distinct_customers_job(spark: SparkSession, source_dir: str) -> DataF
     return aggregates.approx_distinct_customers_by_merchant_day(df)
 
 
-def amount_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def amount_quantiles_by_merchant_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of captured amounts per merchant."""
     df = payments(spark, source_dir, ("merchant_id", "amount_captured", "status"), captured_only=True)
     return aggregates.amount_quantiles_by_merchant(df)
@@ -117,7 +117,7 @@ def lookback_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-def capture_latency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def capture_latency_by_merchant_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Authorization-to-capture latency per merchant and day: count, mean, p50 and p95."""
     df = payments(spark, source_dir, ("authorized_at", "captured_at", "merchant_id", "status"),
                   captured_only=True)

@@ -30,7 +30,7 @@ def test_metrics_aggregate_partially_before_the_shuffle(spark, sf_0_001):
 
 
 @pytest.mark.parametrize("job", [
-    metrics.daily_merchant_metrics_frame, metrics.kpi_summary_job, metrics.approx_distinct_customers_job,
+    metrics.daily_merchant_metrics_frame, metrics.kpi_summary_job, metrics.approx_distinct_customers_by_merchant_day_job,
     reports.merchant_leaderboard_job, reports.denormalize_payments_job, history.customer_as_of_job,
     history.customer_history_replay_job, gateway.gateway_payment_reconciliation_job,
     governance.mask_pii_job,
