@@ -100,24 +100,20 @@ def orphan_keys(
     return out
 
 
-def referenced(
-    payments: DataFrame,
-    ids: DataFrame,
-    columns: list[str],
-    broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def referenced(payments: DataFrame, ids: DataFrame, columns: list[str]) -> DataFrame:
     """Payments (once each) whose ``payment_id`` is in ``ids``, with ``columns``.
 
-    A semi-join keeps only the referenced payments before copies are dropped: the id set is
-    broadcast when small, and otherwise the payments are the semi-join's left side, which
-    adaptive execution splits when a hot id, or a payment delivered many times, swells one
-    partition. So no group of copies ever reaches a single task whole.
+    A semi-join keeps only the referenced payments before copies are dropped. The id set is
+    derived, so its size is known only once computed: adaptive execution then broadcasts it
+    when it turns out small, and otherwise keeps a shuffle join whose left side (the payments)
+    it splits when a hot id, or a payment delivered many times, swells one partition. So no
+    group of copies ever reaches a single task whole, and no extra pass sizes the id set.
     """
-    wanted = broadcast_if_small(ids.where(F.col("payment_id").isNotNull()).distinct(), broadcast_rows)
+    wanted = ids.where(F.col("payment_id").isNotNull()).distinct()
     return payments.select("payment_id", *columns).join(wanted, "payment_id", "left_semi").distinct()
 
 
-def refund_link(payments: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def refund_link(payments: DataFrame) -> DataFrame:
     """Each refund with the payment it refunds, if that payment exists.
 
     Rows sharing a ``payment_id`` are copies. Refunds are rows with ``is_refund`` true; the
@@ -126,9 +122,7 @@ def refund_link(payments: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT)
     """
     refunds = payments.where(F.col("is_refund")).select("payment_id", "refund_of_payment_id").distinct()
     named = refunds.select(F.col("refund_of_payment_id").alias("payment_id"))
-    originals = referenced(
-        payments, named, ["status", "amount_captured", "currency"], broadcast_rows
-    ).select(
+    originals = referenced(payments, named, ["status", "amount_captured", "currency"]).select(
         F.col("payment_id").alias("refund_of_payment_id"),
         F.lit(True).alias("original_found"),
         F.col("status").alias("original_status"),
