@@ -24,9 +24,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def masked_email(c: Column | str) -> Column:
-    """The masked form of an email; values the pattern does not match stay as they are."""
-    return F.regexp_replace(_col(c), EMAIL_MASK_PATTERN, EMAIL_MASK_REPLACEMENT)
+def masked_email(c: Column | str, strict: bool = False) -> Column:
+    """The masked form of an email.
+
+    Values the pattern does not match (``a@x.com``, text without an ``@``) stay as they are,
+    or with ``strict`` become ``***`` so that nothing unmasked leaks. NULL stays NULL.
+    """
+    value = _col(c)
+    masked = F.regexp_replace(value, EMAIL_MASK_PATTERN, EMAIL_MASK_REPLACEMENT)
+    if not strict:
+        return masked
+    return F.when(value.rlike(EMAIL_MASK_PATTERN), masked).when(value.isNotNull(), F.lit("***"))
 
 
 def masked_phone(c: Column | str) -> Column:
@@ -39,9 +47,9 @@ def sees_pii(role: str) -> bool:
     return role in PII_VISIBLE_ROLES
 
 
-def mask_email(c: Column | str, role: str) -> Column:
+def mask_email(c: Column | str, role: str, strict: bool = False) -> Column:
     """The email as ``role`` may see it."""
-    return _col(c) if sees_pii(role) else masked_email(c)
+    return _col(c) if sees_pii(role) else masked_email(c, strict)
 
 
 def mask_phone(c: Column | str, role: str) -> Column:

@@ -64,35 +64,51 @@ def _revenue(amount: str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0).cast(MONEY_SUM)).alias("revenue")
 
 
-def kpi_summary(payments: DataFrame, amount: str = "amount_captured") -> DataFrame:
+def kpi_summary(
+    payments: DataFrame, amount: str = "amount_captured", by_currency: bool = False
+) -> DataFrame:
     """One row: number of payments, total revenue (0 when none) and mean payment value.
 
     The mean is over non-NULL amounts, ``DECIMAL(22,6)`` rounded half up, NULL when none.
+    Currencies are added together unless ``by_currency`` gives one row per currency.
     """
-    return payments.agg(
+    grouped = payments.groupBy("currency") if by_currency else payments.groupBy()
+    return grouped.agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.coalesce(F.sum(amount), F.lit(0).cast(MONEY_SUM)).alias("total_revenue"),
         F.avg(amount).alias("avg_transaction"),
     )
 
 
-def daily_revenue(payments: DataFrame, amount: str = "amount_captured") -> DataFrame:
-    """Revenue per authorization day in date order; payments without a day are left out."""
+def daily_revenue(
+    payments: DataFrame, amount: str = "amount_captured", by_currency: bool = False
+) -> DataFrame:
+    """Revenue per authorization day in date order; payments without a day are left out.
+
+    ``by_currency`` keeps currencies apart instead of adding them together.
+    """
+    keys = [payment_day("authorized_at").alias("payment_date")] + (["currency"] if by_currency else [])
     return (
         payments.where(F.col("authorized_at").isNotNull())
-        .groupBy(payment_day("authorized_at").alias("payment_date"))
+        .groupBy(*keys)
         .agg(_revenue(amount))
-        .orderBy("payment_date")
+        .orderBy(*(["payment_date", "currency"] if by_currency else ["payment_date"]))
     )
 
 
-def merchant_revenue(payments: DataFrame, amount: str = "amount_captured") -> DataFrame:
-    """Revenue per merchant id in id order; payments without a merchant are left out."""
+def merchant_revenue(
+    payments: DataFrame, amount: str = "amount_captured", by_currency: bool = False
+) -> DataFrame:
+    """Revenue per merchant id in id order; payments without a merchant are left out.
+
+    ``by_currency`` keeps currencies apart instead of adding them together.
+    """
+    keys = ["merchant_id"] + (["currency"] if by_currency else [])
     return (
         payments.where(F.col("merchant_id").isNotNull())
-        .groupBy("merchant_id")
+        .groupBy(*keys)
         .agg(_revenue(amount))
-        .orderBy("merchant_id")
+        .orderBy(*keys)
     )
 
 

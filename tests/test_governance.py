@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from rows import frame
 
+from ledgerlake.functions.masking import masked_email
 from ledgerlake.operators.governance import country_row_filter, governed_customers, mask_pii
 from ledgerlake.schemas import CUSTOMERS
 
@@ -53,3 +54,9 @@ def test_governed_view_combines_both(spark):
     analyst = governed_customers(customers(spark), "PAYMENTS_ANALYST")
     assert analyst.count() == 7
     assert {r.email for r in analyst.collect()} == set(EMAILS)
+
+
+def test_strict_email_mask_hides_unmatched_values(spark):
+    df = customers(spark).select("customer_id", masked_email("email", strict=True).alias("m"))
+    got = [r.m for r in df.orderBy("customer_id").collect()]
+    assert got == ["a***@x.com", "***", "***", "a***@d.com", None, " ***@X.COM", "***"]

@@ -231,3 +231,17 @@ def test_time_offset_moves_back_and_forth(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 3, 31),)], "t timestamp_ntz")
     r = df.select(time_offset("t", "DAY", -7).alias("a"), time_offset("t", "MINUTE", 5).alias("b")).first()
     assert (r.a, r.b) == (dt.datetime(2025, 3, 24), dt.datetime(2025, 3, 31, 0, 5))
+
+
+def test_dashboard_aggregates_by_currency(spark):
+    df = payments(spark, [
+        payment("a", currency="INR", amount_captured=D("1.00")),
+        payment("b", currency="USD", amount_captured=D("2.00")),
+        payment("c", currency="USD", amount_captured=None),
+    ])
+    kpi = {r.currency: (r.total_transactions, r.total_revenue) for r in aggregates.kpi_summary(df, by_currency=True).collect()}
+    assert kpi == {"INR": (1, D("1.00")), "USD": (2, D("2.00"))}
+    assert [tuple(r) for r in aggregates.merchant_revenue(df, by_currency=True).collect()] == [
+        ("mch_1", "INR", D("1.00")), ("mch_1", "USD", D("2.00")),
+    ]
+    assert [r.currency for r in aggregates.daily_revenue(df, by_currency=True).collect()] == ["INR", "USD"]
