@@ -15,6 +15,9 @@ from ledgerlake.operators.filters import status_filter
 
 GROUP_KEYS = ("window", "merchant_id", "currency")
 
+# The type stream amounts are summed in: wide enough for any total, ten decimal places.
+EXACT_SUM = "decimal(38,10)"
+
 
 def window_metrics(
     events: DataFrame,
@@ -38,9 +41,12 @@ def window_metrics(
         if watermark is None:
             raise ValueError("counting once per payment needs a watermark to bound its state")
         captured = captured.dropDuplicatesWithinWatermark(["payment_id"])
+    # Amounts arrive as doubles; they are summed exactly as decimals and the total turned back
+    # into a double once, so a total does not depend on the order events arrived in.
+    exact = F.col("amount_captured").cast(EXACT_SUM)
     return captured.groupBy(
         F.window(event_time, duration).alias("window"), "merchant_id", "currency"
     ).agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.sum("amount_captured").alias("amount_captured"),
+        F.sum(exact).cast("double").alias("amount_captured"),
     )
