@@ -131,6 +131,10 @@ def _write(df: DataFrame, path: str, partition: str | None = None, dynamic: bool
     writer.parquet(path)
 
 
+def _build_and_write(build, path: str) -> None:
+    _write(build(), path)
+
+
 def incremental_load(
     spark: SparkSession, root: str, landing: DataFrame, as_of: datetime, load_time: datetime
 ) -> dict[str, str]:
@@ -159,21 +163,26 @@ def incremental_load(
     )
     methods = staging.stage_payment_methods(landing)
 
-    dims = {
-        "dim_merchant": _merge_dimension(
-            current["dim_merchant"], merchants, "merchant_id", "merchant_key",
+    # Each dimension numbers its new keys with a few small jobs of its own: the three are
+    # built and staged side by side.
+    builders = {
+        "dim_merchant": partial(
+            _merge_dimension, current["dim_merchant"], merchants, "merchant_id", "merchant_key",
             state.get("merchant_key", 0), {},
         ),
-        "dim_payment_method": _merge_dimension(
-            current["dim_payment_method"], methods, "payment_method_id", "payment_method_key",
-            state.get("payment_method_key", 0), {"created_at": loaded},
+        "dim_payment_method": partial(
+            _merge_dimension, current["dim_payment_method"], methods, "payment_method_id",
+            "payment_method_key", state.get("payment_method_key", 0), {"created_at": loaded},
         ),
-        "dim_customer": _merge_customers(
-            current["dim_customer"], customers, as_of, loaded, state.get("customer_key", 0)
+        "dim_customer": partial(
+            _merge_customers, current["dim_customer"], customers, as_of, loaded,
+            state.get("customer_key", 0),
         ),
     }
-    write_concurrently({name: partial(_write, df, f"{stage_dir}/{name}") for name, df in dims.items()})
-    staged = {name: read_or_empty(spark, f"{stage_dir}/{name}", DIMENSIONS[name]) for name in dims}
+    write_concurrently(
+        {name: partial(_build_and_write, build, f"{stage_dir}/{name}") for name, build in builders.items()}
+    )
+    staged = {name: read_or_empty(spark, f"{stage_dir}/{name}", DIMENSIONS[name]) for name in builders}
 
     # The keyed batch feeds the affected days, the calendar, the new keys and the merge.
     batch = (
