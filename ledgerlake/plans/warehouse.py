@@ -31,7 +31,7 @@ from ledgerlake.schemas import (
     WAREHOUSE_DDL,
     WAREHOUSE_PARTITIONS,
 )
-from ledgerlake.session import fresh_dir
+from ledgerlake.session import fresh_dir, side_by_side
 from ledgerlake.sources.sinks import clustered_write, partitioned_write, write_concurrently
 
 WAREHOUSE_DATABASE = "payments_dwh"
@@ -90,32 +90,44 @@ def build_star(
         F.col("payment_method_id").isNotNull()
     )
 
-    dim_customer = _dimension(initial_versions(customers), "customer_id", "customer_key").select(
-        "customer_key",
-        "customer_id",
-        "full_name",
-        "email",
-        "phone",
-        "country_code",
-        "segment",
-        loaded.alias("created_at"),
-        loaded.alias("updated_at"),
-        "is_current",
-        "valid_from",
-        "valid_to",
-    )
-    dim_merchant = _dimension(merchants, "merchant_id", "merchant_key").select(
-        "merchant_key", *MERCHANTS.fieldNames()
-    )
-    dim_method = _dimension(methods, "payment_method_id", "payment_method_key").select(
-        "payment_method_key",
-        "payment_method_id",
-        "method_name",
-        "scheme",
-        "is_tokenized",
-        loaded.alias("created_at"),
+    # The three dimensions and the payment layout each number keys with small jobs of their
+    # own: they are built side by side.
+    built = side_by_side(
+        {
+            "dim_customer": lambda: _dimension(
+                initial_versions(customers), "customer_id", "customer_key"
+            ).select(
+                "customer_key",
+                "customer_id",
+                "full_name",
+                "email",
+                "phone",
+                "country_code",
+                "segment",
+                loaded.alias("created_at"),
+                loaded.alias("updated_at"),
+                "is_current",
+                "valid_from",
+                "valid_to",
+            ),
+            "dim_merchant": lambda: _dimension(merchants, "merchant_id", "merchant_key").select(
+                "merchant_key", *MERCHANTS.fieldNames()
+            ),
+            "dim_payment_method": lambda: _dimension(
+                methods, "payment_method_id", "payment_method_key"
+            ).select(
+                "payment_method_key",
+                "payment_method_id",
+                "method_name",
+                "scheme",
+                "is_tokenized",
+                loaded.alias("created_at"),
+            ),
+            "numbered": lambda: number_rows(pays, "payment_key"),
+        }
     )
-    numbered = number_rows(pays, "payment_key")
+    dim_customer, dim_merchant = built["dim_customer"], built["dim_merchant"]
+    dim_method, numbered = built["dim_payment_method"], built["numbered"]
     first, last = date_range(numbered, "authorized_at")
     dim_date = (
         date_dimension(spark, first, last)

@@ -8,6 +8,8 @@ machine-local temporary folder would vanish with the executor that wrote it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,18 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
     }
+
+
+def side_by_side(tasks: dict[str, Callable[[], object]], max_parallel: int = 8) -> dict[str, object]:
+    """Runs independent pieces of Spark work (each one or more jobs) from a few threads.
+
+    Spark schedules their jobs together on the same executors, so small jobs stop waiting on
+    each other's planning and commits. Results come back by name; a failure is raised once
+    all pieces have ended.
+    """
+    results: dict[str, object] = {}
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for name, future in futures.items():
+            results[name] = future.result()
+    return results

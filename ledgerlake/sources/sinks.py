@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.session import side_by_side
+
 
 def landing_write(df: DataFrame, path: str) -> str:
     """Replaces the extract at ``path`` with ``df`` as a folder of Parquet files."""
@@ -71,14 +72,5 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_concurrently(writes: dict[str, Callable[[], object]], max_parallel: int = 8) -> dict[str, object]:
-    """Runs independent writes (one Spark job each) from a few threads at once.
-
-    Spark schedules the jobs side by side on the same executors, so small tables stop waiting
-    on each other's planning and commit. Any failure is raised after all writes have ended.
-    """
-    results: dict[str, object] = {}
-    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(writes)))) as pool:
-        futures = {name: pool.submit(write) for name, write in writes.items()}
-        for name, future in futures.items():
-            results[name] = future.result()
-    return results
+    """Runs independent writes (one Spark job each) side by side; see ``side_by_side``."""
+    return side_by_side(writes, max_parallel)
