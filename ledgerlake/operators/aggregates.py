@@ -179,3 +179,19 @@ def capture_latency_by_merchant_day(payments: DataFrame, accuracy: int = 10000)
             F.col("_q")[1].alias("p95_seconds"),
         )
     )
+
+
+def failure_reasons_by_merchant_day(payments: DataFrame) -> DataFrame:
+    """Failed payments per authorization day, merchant and failure reason as written.
+
+    Failed means status exactly ``FAILED``; a NULL in any group column forms its own group.
+    Gives the count and the authorized amount at stake (NULL when no amount is known).
+    """
+    return (
+        status_filter(payments, "FAILED")
+        .groupBy(payment_day("authorized_at").alias("payment_date"), "merchant_id", "failure_reason")
+        .agg(
+            F.count(F.lit(1)).alias("failed_count"),
+            F.sum("amount_authorized").alias("amount_authorized"),
+        )
+    )

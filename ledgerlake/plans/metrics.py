@@ -122,3 +122,11 @@ def capture_latency_by_merchant_day_job(spark: SparkSession, source_dir: str) ->
     df = payments(spark, source_dir, ("authorized_at", "captured_at", "merchant_id", "status"),
                   captured_only=True)
     return aggregates.capture_latency_by_merchant_day(df)
+
+
+def failure_reasons_by_merchant_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed payments per day, merchant and failure reason, each payment once."""
+    df = payments(
+        spark, source_dir, ("authorized_at", "merchant_id", "failure_reason", "amount_authorized", "status")
+    )
+    return aggregates.failure_reasons_by_merchant_day(df)

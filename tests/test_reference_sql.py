@@ -61,6 +61,7 @@ JOBS = {
     "country_row_filter": governance.country_row_filter_job,
     "governed_customers": governance.governed_customers_job,
     "refund_rate_by_merchant_day": reports.refund_rate_by_merchant_day_job,
+    "failure_reasons_by_merchant_day": metrics.failure_reasons_by_merchant_day_job,
     "gateway_payment_mismatches": gateway.gateway_payment_mismatches_job,
 }
 
