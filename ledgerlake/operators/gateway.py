@@ -111,3 +111,22 @@ def payment_mismatches(reconciled: DataFrame) -> DataFrame:
     ]
     reasons = F.array_compact(F.array(*(F.when(c, F.lit(r)) for c, r in checks)))
     return reconciled.select("*", F.explode(reasons).alias("reason"))
+
+
+def gateway_health_by_day(raw: DataFrame) -> DataFrame:
+    """Callbacks per day of receipt and gateway: how many, how many unparsable, how many captures.
+
+    Gateway names arrive with case and blank variants, so they are compared trimmed and in
+    lower case. Input holds one row per event (repeated deliveries removed); a NULL day or
+    gateway forms its own group.
+    """
+    parsed = parse_payload("payload")
+    status = payload_text(parsed, "$.status")
+    return raw.groupBy(
+        F.to_date("received_at").alias("received_date"),
+        F.lower(F.trim("gateway_name")).alias("gateway"),
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(parsed.isNull()).alias("unparsable"),
+        F.count_if(status == F.lit("CAPTURED")).alias("captured"),
+    )

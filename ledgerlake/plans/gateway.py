@@ -54,3 +54,8 @@ def gateway_payment_reconciliation_job(spark: SparkSession, source_dir: str) ->
 def gateway_payment_mismatches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Captured callbacks whose payment is missing or disagrees on amount or currency."""
     return gateway.payment_mismatches(gateway_payment_reconciliation_job(spark, source_dir))
+
+
+def gateway_health_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily callback counts per normalised gateway, with unparsable and captured counts."""
+    return gateway.gateway_health_by_day(table(spark, source_dir, "gateway_events").distinct())

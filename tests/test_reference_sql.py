@@ -63,6 +63,7 @@ JOBS = {
     "refund_rate_by_merchant_day": reports.refund_rate_by_merchant_day_job,
     "failure_reasons_by_merchant_day": metrics.failure_reasons_by_merchant_day_job,
     "gateway_payment_mismatches": gateway.gateway_payment_mismatches_job,
+    "gateway_health_by_day": gateway.gateway_health_by_day_job,
 }
 
 
