@@ -135,18 +135,20 @@ def constraint_check_job(
     ``quarantine_dir/<table>``. The result lists ``(source_table, row_id, reason)`` once each.
     """
     root = quarantine_dir or fresh_dir(spark, "quarantine")
-    parts = []
+    writes = {}
     for name in QUALITY_TABLES:
-        id_column, rules = quality.SOURCE_RULES[name]
+        _, rules = quality.SOURCE_RULES[name]
         _, rejected = quality.constraint_split(table(spark, source_dir, name), rules)
-        rejected.write.mode("overwrite").parquet(f"{root}/{name}")
-        parts.append(
-            spark.read.parquet(f"{root}/{name}").select(
-                F.lit(name).alias("source_table"),
-                F.col(id_column).alias("row_id"),
-                F.explode("reasons").alias("reason"),
-            )
+        writes[name] = partial(rejected.write.mode("overwrite").parquet, f"{root}/{name}")
+    write_concurrently(writes)
+    parts = [
+        spark.read.parquet(f"{root}/{name}").select(
+            F.lit(name).alias("source_table"),
+            F.col(quality.SOURCE_RULES[name][0]).alias("row_id"),
+            F.explode("reasons").alias("reason"),
         )
+        for name in QUALITY_TABLES
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

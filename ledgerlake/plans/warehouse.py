@@ -223,12 +223,17 @@ def normalize_merchants(merchants: DataFrame) -> tuple[DataFrame, DataFrame, Dat
     Each dimension holds one row per distinct non-NULL value, compared exactly, with a key;
     merchants carry ``country_key`` and ``category_key`` instead (NULL for a NULL value).
     """
-    countries = assign_surrogate_keys(
-        merchants.select("country_code"), None, "country_code", "country_key"
-    )
-    categories = assign_surrogate_keys(
-        merchants.select("category"), None, "category", "category_key"
+    keyed = side_by_side(
+        {
+            "countries": lambda: assign_surrogate_keys(
+                merchants.select("country_code"), None, "country_code", "country_key"
+            ),
+            "categories": lambda: assign_surrogate_keys(
+                merchants.select("category"), None, "category", "category_key"
+            ),
+        }
     )
+    countries, categories = keyed["countries"], keyed["categories"]
     out = (
         merchants.join(broadcast_if_small(countries), "country_code", "left")
         .join(broadcast_if_small(categories), "category", "left")
@@ -243,8 +248,12 @@ def normalize_merchants_job(
     """Writes the country and category dimensions and returns merchants with their keys."""
     root = output_dir or fresh_dir(spark, "normalized_merchants")
     out, countries, categories = normalize_merchants(table(spark, source_dir, "merchants"))
-    countries.write.mode("overwrite").parquet(f"{root}/dim_country")
-    categories.write.mode("overwrite").parquet(f"{root}/dim_category")
+    write_concurrently(
+        {
+            "dim_country": partial(countries.write.mode("overwrite").parquet, f"{root}/dim_country"),
+            "dim_category": partial(categories.write.mode("overwrite").parquet, f"{root}/dim_category"),
+        }
+    )
     return out
 
 
