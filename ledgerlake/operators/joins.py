@@ -8,11 +8,14 @@ larger takes the shuffle path.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.projection import project_rename
 from ledgerlake.schemas import LANDING_ATTRIBUTES, PAYMENTS
+from ledgerlake.session import side_by_side
 
 # Rows a dimension may hold and still be broadcast. A dimension row here is a few hundred
 # bytes, so the bound keeps a broadcast side well under the size each executor can hold.
@@ -45,11 +48,19 @@ def denormalize_payments(
         "merchants": ("merchant_id", merchants),
         "payment_methods": ("payment_method_id", methods),
     }
+    projected = {
+        table: project_rename(
+            dim, {key: key, **{src: dst for t, src, dst in LANDING_ATTRIBUTES if t == table}}
+        )
+        for table, (key, dim) in sides.items()
+    }
+    # The three size checks are independent small jobs: run them side by side.
+    checked = side_by_side(
+        {table: partial(broadcast_if_small, side, broadcast_rows) for table, side in projected.items()}
+    )
     out = payments
-    for table, (key, dim) in sides.items():
-        picked = {key: key, **{src: dst for t, src, dst in LANDING_ATTRIBUTES if t == table}}
-        side = broadcast_if_small(project_rename(dim, picked), broadcast_rows)
-        out = out.join(side, key, "inner")
+    for table, (key, _) in sides.items():
+        out = out.join(checked[table], key, "inner")
     return out.select(*PAYMENTS.fieldNames(), *(dst for _, _, dst in LANDING_ATTRIBUTES))
 
 
