@@ -87,17 +87,19 @@ def orphan_keys(
     with its dimension first (a broadcast when the dimension is small), so only the rare
     orphan rows are de-duplicated and counted.
     """
+    dims = {"customer_id": customers, "merchant_id": merchants, "payment_method_id": methods}
+    known = side_by_side(
+        {
+            key: partial(broadcast_if_small, dim.select(F.col(key).alias("key_value")), broadcast_rows)
+            for key, dim in dims.items()
+        }
+    )
     parts = []
-    for key, dim in (
-        ("customer_id", customers),
-        ("merchant_id", merchants),
-        ("payment_method_id", methods),
-    ):
-        known = broadcast_if_small(dim.select(F.col(key).alias("key_value")), broadcast_rows)
+    for key in dims:
         orphans = (
             payments.where(F.col(key).isNotNull())
             .select("payment_id", F.col(key).alias("key_value"))
-            .join(known, "key_value", "left_anti")
+            .join(known[key], "key_value", "left_anti")
             .distinct()
         )
         parts.append(
