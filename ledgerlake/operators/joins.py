@@ -1,9 +1,10 @@
 """Joins between payments and their dimensions.
 
 Large sides are joined by shuffling both on the key (sort-merge join); adaptive execution then
-splits any partition that a hot key has made much larger than the rest. A side is broadcast
-only after counting it: a dimension that fits under the row bound goes to every task, anything
-larger takes the shuffle path.
+splits any partition that a hot key has made much larger than the rest. A source dimension is
+broadcast only after counting it: one that fits under the row bound goes to every task,
+anything larger takes the shuffle path. Derived sides (ids named by refunds or callbacks) are
+sized by adaptive execution once computed, which broadcasts them when they turn out small.
 """
 
 from __future__ import annotations
