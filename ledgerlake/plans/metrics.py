@@ -14,7 +14,7 @@ from ledgerlake.operators import aggregates
 from ledgerlake.operators.filters import lookback_filter, status_filter
 from ledgerlake.plans.inputs import AS_OF, LOOKBACK_DAYS, payments
 from ledgerlake.session import fresh_dir
-from ledgerlake.sources.sinks import partitioned_write, read_back
+from ledgerlake.sources.sinks import partitioned_write
 
 METRIC_COLUMNS = ("authorized_at", "merchant_id", "currency", "amount_captured", "fees_amount", "status")
 
@@ -34,10 +34,10 @@ def daily_merchant_metrics_job(
     Replaces the previous output as a whole and returns what was written, read back.
     """
     out = output_dir or fresh_dir(spark, "daily_merchant_metrics")
-    partitioned_write(daily_merchant_metrics_frame(spark, source_dir), out, ["payment_date"])
-    return read_back(spark, out).select(
-        "payment_date", "merchant_id", "currency", "txn_count", "amount_captured", "fees_amount"
-    )
+    frame = daily_merchant_metrics_frame(spark, source_dir)
+    partitioned_write(frame, out, ["payment_date"])
+    # Read back with the written types: the day comes from folder names, not from inference.
+    return spark.read.schema(frame.schema).parquet(out).select(*frame.columns)
 
 
 def daily_merchant_volume_job(spark: SparkSession, source_dir: str) -> DataFrame:
