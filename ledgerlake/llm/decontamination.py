@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -23,7 +24,7 @@ WINDOW_WORDS = 13
 # A document counts as contaminated when at least one word in 20 lies in benchmark passages.
 CONTAMINATED_ONE_IN = 20
 # Benchmark words that one automaton holds (about 1 GB at most); larger sets take more automata,
-# each built once per task.
+# built one after the other.
 AUTOMATON_WORDS = 500_000
 # Benchmark text that may travel to every task.
 BENCHMARK_BYTES = 512 * 1024 * 1024
@@ -73,6 +74,24 @@ class PassageFinder:
             yield last + 1 - width, last + 1, items
 
 
+@dataclass
+class Benchmark:
+    """All items; a worker keeps the automaton from task to task when one holds them."""
+
+    items: list[tuple[int, list[bytes]]]
+
+    @cached_property
+    def groups(self) -> list[list[tuple[int, list[bytes]]]]:
+        return list(_groups(self.items))
+
+    @cached_property
+    def only(self) -> PassageFinder:
+        return PassageFinder.of(self.groups[0])
+
+    def finders(self) -> Iterator[PassageFinder]:
+        return iter([self.only]) if len(self.groups) == 1 else map(PassageFinder.of, self.groups)
+
+
 def _groups(items: list[tuple[int, list[bytes]]]) -> Iterator[list[tuple[int, list[bytes]]]]:
     group, size = [], 0
     for item in items:
@@ -114,24 +133,23 @@ def benchmark_passages(
         if size > BENCHMARK_BYTES:
             raise ValueError(f"the benchmark holds more than {BENCHMARK_BYTES} characters; pass its parts one by one")
         items.append((item, text_words(text)))
-    shared = spark.sparkContext.broadcast(items)
+    shared = spark.sparkContext.broadcast(Benchmark(items))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = list(_groups(shared.value))
-        finders = [PassageFinder.of(g) for g in groups] if len(groups) == 1 else None
+        known = shared.value
         for batch in batches:
             texts = batch.column(1).to_pylist()
             counts = [0] * len(texts)
             hits: dict[int, np.ndarray] = {}
             found: dict[int, set[int]] = {}
-            for finder in finders or map(PassageFinder.of, groups):
+            for finder in known.finders():
                 for k, text in enumerate(texts):
                     words = text_words(text)
                     for first, end, held_by in finder.find(words):
                         hits.setdefault(k, np.zeros(len(words), dtype=bool))[first:end] = True
                         found.setdefault(k, set()).update(held_by)
                     counts[k] = len(words)
-            if not groups:
+            if not known.groups:
                 counts = [len(text_words(t)) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [
