@@ -27,7 +27,7 @@ CONTAMINATED_ONE_IN = 20
 # built one after the other.
 AUTOMATON_WORDS = 500_000
 # Benchmark text that may travel to every task.
-BENCHMARK_BYTES = 512 * 1024 * 1024
+BENCHMARK_CHARS = 100_000_000
 
 _FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isdigit() or 97 <= b <= 122 else 32 for b in range(256)
@@ -112,12 +112,54 @@ def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
     return [{"start": at[first][0], "end": at[end - 1][1]} for first, end in runs]
 
 
+@dataclass
+class Found:
+    """What of one text lies in benchmark passages."""
+
+    words: int
+    hit: np.ndarray | None
+    items: set[int | None]
+
+    @property
+    def n_hit(self) -> int:
+        return 0 if self.hit is None else int(self.hit.sum())
+
+    @property
+    def contaminated(self) -> bool:
+        return self.n_hit > 0 and CONTAMINATED_ONE_IN * self.n_hit >= self.words
+
+
+def find_passages(texts: list[str | None], benchmark: Benchmark) -> list[Found]:
+    """Reads each text once per automaton."""
+    found = [Found(0, None, set()) for _ in texts]
+    for finder in benchmark.finders():
+        for text, known in zip(texts, found, strict=True):
+            words = text_words(text)
+            for first, end, items in finder.find(words):
+                if known.hit is None:
+                    known.hit = np.zeros(len(words), dtype=bool)
+                known.hit[first:end] = True
+                known.items.update(items)
+            known.words = len(words)
+    if not benchmark.groups:
+        for text, known in zip(texts, found, strict=True):
+            known.words = len(text_words(text))
+    return found
+
+
+def load_benchmark(benchmark: DataFrame, item_column: str = "item_id", text_column: str = "text") -> Benchmark:
+    """The benchmark's items, which travel to every task; raises if they are too large for that."""
+    items, size = [], 0
+    for item, text in benchmark.select(item_column, text_column).toLocalIterator():
+        size += len(text or "")
+        if size > BENCHMARK_CHARS:
+            raise ValueError(f"the benchmark holds more than {BENCHMARK_CHARS} characters; pass its parts one by one")
+        items.append((item, text_words(text)))
+    return Benchmark(items)
+
+
 def benchmark_passages(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    item_column: str = "item_id",
+    documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Per document: words, words inside benchmark passages, the items found and their offsets.
 
@@ -125,49 +167,38 @@ def benchmark_passages(
     with a null id counts for hits but is not listed. A null or blank document has no words.
     Repeated rows and rows with a null id stay; other columns are ignored.
     """
-    spark = documents.sparkSession
-    rows = benchmark.select(item_column, "text").toLocalIterator()
-    items, size = [], 0
-    for item, text in rows:
-        size += len(text or "")
-        if size > BENCHMARK_BYTES:
-            raise ValueError(f"the benchmark holds more than {BENCHMARK_BYTES} characters; pass its parts one by one")
-        items.append((item, text_words(text)))
-    shared = spark.sparkContext.broadcast(Benchmark(items))
+    shared = documents.sparkSession.sparkContext.broadcast(load_benchmark(benchmark))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            counts = [0] * len(texts)
-            hits: dict[int, np.ndarray] = {}
-            found: dict[int, set[int]] = {}
-            for finder in known.finders():
-                for k, text in enumerate(texts):
-                    words = text_words(text)
-                    for first, end, held_by in finder.find(words):
-                        hits.setdefault(k, np.zeros(len(words), dtype=bool))[first:end] = True
-                        found.setdefault(k, set()).update(held_by)
-                    counts[k] = len(words)
-            if not known.groups:
-                counts = [len(text_words(t)) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).cast(pa.int64()),
-                    pa.array(counts, pa.int64()),
-                    pa.array([int(hits[k].sum()) if k in hits else 0 for k in range(len(texts))], pa.int64()),
-                    pa.array([sorted(found.get(k, set()) - {None}) for k in range(len(texts))], pa.list_(pa.int64())),
-                    pa.array(
-                        [_spans(texts[k], hits[k]) if k in hits else [] for k in range(len(texts))],
-                        pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])),
-                    ),
-                ],
-                names=["doc_id", "n_words", "n_hit", "items", "spans"],
-            )
+            found = find_passages(texts, shared.value)
+            spans = [_spans(t, f.hit) if f.hit is not None else [] for t, f in zip(texts, found, strict=True)]
+            columns = [
+                batch.column(0).cast(pa.int64()),
+                pa.array([f.words for f in found], pa.int64()),
+                pa.array([f.n_hit for f in found], pa.int64()),
+                pa.array([sorted(f.items - {None}) for f in found], pa.list_(pa.int64())),
+                pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_hit", "items", "spans"])
 
     return documents.select(id_column, text_column).mapInArrow(scan, RESULT)
 
 
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+    """The same columns, without the documents that count as contaminated."""
+    shared = documents.sparkSession.sparkContext.broadcast(load_benchmark(benchmark))
+    place = documents.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = find_passages(batch.column(place).to_pylist(), shared.value)
+            yield batch.filter(pa.array([not f.contaminated for f in found], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def is_contaminated(n_words: str = "n_words", n_hit: str = "n_hit") -> str:
     """The SQL condition under which a document counts as contaminated."""
     return f"{n_hit} > 0 and {CONTAMINATED_ONE_IN} * {n_hit} >= {n_words}"

@@ -212,6 +212,25 @@ def train_language_model(documents: DataFrame, vocabulary_path: str, label: str
     return fit(Vocabulary.load(vocabulary_path), words)
 
 
+def predict_languages(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
+    """Language of each text and its probability; ``und`` and 0 where there are no letters."""
+    total = np.zeros((len(texts), len(model.languages)))
+    words = np.zeros(len(texts), dtype=np.int64)
+    for points, begins, owners in layouts([(t or "").lower() for t in texts]) if model.languages else ():
+        starts, ends = _letter_runs(points)
+        if len(starts):
+            scores = model.memo(points, starts, ends)
+            owner = owners[np.searchsorted(begins, starts, side="right") - 1]
+            words += np.bincount(owner, minlength=len(words))
+            for k in range(total.shape[1]):
+                total[:, k] += np.bincount(owner, scores[:, k], minlength=len(words))
+    if not model.languages or not len(texts):
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    likely = np.exp(total - total.max(axis=1, keepdims=True))
+    names = [model.languages[b] if n else UNDETERMINED for b, n in zip(total.argmax(axis=1), words, strict=True)]
+    return names, np.where(words > 0, 1 / likely.sum(axis=1), 0.0)
+
+
 def identify_language(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the probability of that language given the text.
 
@@ -221,32 +240,27 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_column: str
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            total = np.zeros((batch.num_rows, len(model.languages)))
-            words = np.zeros(batch.num_rows, dtype=np.int64)
-            texts = [(t or "").lower() for t in batch.column(1).to_pylist()]
-            for points, begins, owners in layouts(texts) if model.languages else ():
-                starts, ends = _letter_runs(points)
-                if len(starts):
-                    scores = model.memo(points, starts, ends)
-                    owner = owners[np.searchsorted(begins, starts, side="right") - 1]
-                    words += np.bincount(owner, minlength=len(words))
-                    for k in range(total.shape[1]):
-                        total[:, k] += np.bincount(owner, scores[:, k], minlength=len(words))
-            names, sure = [UNDETERMINED] * len(words), np.zeros(len(words))
-            if model.languages:
-                likely = np.exp(total - total.max(axis=1, keepdims=True))
-                sure = np.where(words > 0, 1 / likely.sum(axis=1), 0.0)
-                names = [model.languages[b] if n else UNDETERMINED for b, n in zip(total.argmax(axis=1), words, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(names, pa.string()), pa.array(sure)],
-                names=["doc_id", "lang_pred", "score"],
-            )
+            names, sure = predict_languages(batch.column(1).to_pylist(), shared.value)
+            columns = [batch.column(0).cast(pa.int64()), pa.array(names, pa.string()), pa.array(sure)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score"])
 
     return documents.select(id_column, text_column).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """The same columns, without the documents whose language cannot be determined."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    place = documents.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, _ = predict_languages(batch.column(place).to_pylist(), shared.value)
+            yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def is_held_out(key: Column) -> Column:
     """One document in five, by a checksum of its id, never trains the model."""
     return F.crc32(key.cast("string")) % 5 == 0

@@ -284,6 +284,16 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     )
 
 
+def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The same columns, with only the document of the smallest id from each near-duplicate group.
+
+    Documents without an id or without words stay; rows that share an id come or go together.
+    """
+    found = near_duplicates(documents, id_column, text_column)
+    extra = written(found.filter("doc_id <> component_id").select(F.col("doc_id").alias(id_column)).distinct(), "extra-copies")
+    return documents.join(extra, id_column, "left_anti").select(*documents.columns)
+
+
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(parquet_scan(spark, table_path(source_dir, "documents")))
