@@ -1,41 +1,43 @@
 """Incremental loads of the star schema from successive landing extracts.
 
-The warehouse lives in one folder: the dimensions, the calendar, a small ``key_state`` table of
-key high-water marks, and the payment fact partitioned by date key. A load merges one landing
+The warehouse lives in one folder: the dimensions, the calendar, the payment fact partitioned by
+date key, and a small table of the loads so far. A load merges one landing
 extract into it:
 
 - the dimensions, which are small, are rebuilt from the current ones and the extract: merchants
   and methods upserted, customers versioned where their attributes changed;
-- only the fact's date partitions that the extract touches are read, merged and swapped in
-  with a dynamic partition overwrite, so a daily load costs the size of its days, not of the
-  whole fact (a payment's authorization time, and so its partition, never changes);
+- only the fact's date partitions that the extract touches are read, merged and written
+  anew, so a daily load costs the size of its days, not of the whole fact (a payment's authorization time, and so its partition, never changes);
 - ids never seen before get keys after the recorded high-water marks, so no load scans the
   whole fact for its largest key.
 
+Nothing is overwritten. A load writes its dimensions and fact days into folders of its own and
+then appends one row to the ``loads`` table: the load's name, the days it replaces and the largest
+keys it used. Readers follow that table, so a load that stops at any point before the append has
+changed nothing, and a missing table of a recorded load is an error, never an empty table. Folders
+that no recorded load needs any more can be removed by whoever owns the warehouse.
+
 Overlapping extracts never double count: payments are upserted by id and keep their key and
-creation time, and loading the same extract again changes nothing. Every new table is staged
-first, because a table cannot be overwritten while it is being read. Staged tables are then
-published in the order dimensions, key state, fact, so a load that fails part way can simply
-be run again: keys stay unique, at worst leaving a gap.
+creation time, and loading the same extract again changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlake.functions.dates import date_key, ntz_literal
 from ledgerlake.operators import quality, staging
 from ledgerlake.operators.calendar import date_dimension, date_range
 from ledgerlake.operators.history import FIRST_VERSION_START, scd2_merge
 from ledgerlake.operators.joins import resolve_fact_keys
-from ledgerlake.operators.keys import assign_surrogate_keys
+from ledgerlake.operators.keys import assign_surrogate_keys, max_key
 from ledgerlake.operators.merges import upsert
 from ledgerlake.plans.etl import conform_payments, extract
 from ledgerlake.plans.inputs import AS_OF
@@ -58,8 +60,7 @@ DIMENSIONS = {
     "dim_payment_method": DIM_PAYMENT_METHOD,
     "dim_date": DIM_DATE,
 }
-WAREHOUSE_SCHEMAS = {**DIMENSIONS, "fact_payment": FACT_PAYMENT}
-KEY_STATE = StructType([StructField("key_column", StringType()), StructField("max_key", LongType())])
+LOADS = "load_number int, load_id string, days array<int>, largest_keys map<string,bigint>"
 KEYED = {
     "dim_customer": "customer_key",
     "dim_merchant": "merchant_key",
@@ -67,17 +68,42 @@ KEYED = {
 }
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path``, or an empty one of ``schema`` before its first load."""
+def recorded_loads(spark: SparkSession, root: str) -> list[Row]:
+    """The loads published so far, oldest first; one small row per load."""
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(LOADS).parquet(f"{root}/loads").orderBy("load_number").collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def read_dimension(spark: SparkSession, root: str, loads: list[Row], name: str) -> DataFrame:
+    """A dimension as the latest load left it; empty before the first load."""
+    if not loads:
+        return spark.createDataFrame([], DIMENSIONS[name])
+    return spark.read.schema(DIMENSIONS[name]).parquet(f"{root}/{name}/{loads[-1].load_id}")
+
+
+def read_fact(spark: SparkSession, root: str, loads: list[Row], days: list[int] | None = None) -> DataFrame:
+    """The payment fact, or only some of its days, each from the load that last wrote it."""
+    newest = {day: load.load_id for load in loads for day in load.days}
+    base = f"{root}/fact_payment"
+    folder = lambda day: "__HIVE_DEFAULT_PARTITION__" if day is None else day
+    paths = [
+        f"{base}/load_id={load}/date_key={folder(day)}" for day, load in newest.items() if days is None or day in days
+    ]
+    if not paths:
+        return spark.createDataFrame([], FACT_PAYMENT)
+    found = spark.read.schema(FACT_PAYMENT).option("basePath", base).parquet(*paths)
+    return found.select(*FACT_PAYMENT.fieldNames())
 
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The warehouse tables under ``root``."""
-    return {name: read_or_empty(spark, f"{root}/{name}", schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+    loads = recorded_loads(spark, root)
+    dims = {name: read_dimension(spark, root, loads, name) for name in DIMENSIONS}
+    return {**dims, "fact_payment": read_fact(spark, root, loads)}
 
 
 def _merge_dimension(
@@ -122,43 +148,32 @@ def _merge_customers(current: DataFrame, batch: DataFrame, as_of: datetime, load
     )
 
 
-def _write(df: DataFrame, path: str, partition: str | None = None, dynamic: bool = False) -> None:
-    writer = (df.hint("rebalance", partition) if partition else df).write.mode("overwrite")
-    if partition:
-        writer = writer.partitionBy(partition).option(
-            "partitionOverwriteMode", "dynamic" if dynamic else "static"
-        )
-    writer.parquet(path)
-
-
-def _build_and_write(build, path: str) -> None:
-    _write(build(), path)
+def _build_and_write(build: Callable[[], DataFrame], path: str) -> None:
+    build().write.parquet(path)
 
 
 def incremental_load(
     spark: SparkSession, root: str, landing: DataFrame, as_of: datetime, load_time: datetime
-) -> dict[str, str]:
-    """Merges one landing extract into the warehouse under ``root``; returns table paths.
+) -> None:
+    """Merges one landing extract into the warehouse under ``root``.
 
     Customer versions change at ``as_of``; a payment takes the customer version in effect at
-    its authorization. Quarantined payment rows go to ``root/quarantine/<load>/payments``.
+    its authorization. Rejected payments, customers and merchants go to
+    ``root/quarantine/<load>``. Loads of one warehouse run one after the other.
     """
     load_id = uuid.uuid4().hex
-    stage_dir = f"{root}/_staging/{load_id}"
     loaded = ntz_literal(load_time)
-    current = {name: read_or_empty(spark, f"{root}/{name}", schema) for name, schema in DIMENSIONS.items()}
-    state = {
-        r["key_column"]: r["max_key"]
-        for r in read_or_empty(spark, f"{root}/key_state", KEY_STATE).collect()
-    }
+    loads = recorded_loads(spark, root)
+    current = {name: read_dimension(spark, root, loads, name) for name in DIMENSIONS}
+    state = loads[-1].largest_keys if loads else {}
 
     pays, bad_pays = quality.constraint_split(
         staging.fact_stage(landing).distinct(), quality.SOURCE_RULES["payments"][1]
     )
-    customers, _ = quality.constraint_split(
+    customers, bad_customers = quality.constraint_split(
         staging.stage_customers(landing), quality.SOURCE_RULES["customers"][1]
     )
-    merchants, _ = quality.constraint_split(
+    merchants, bad_merchants = quality.constraint_split(
         staging.stage_merchants(landing), quality.SOURCE_RULES["merchants"][1]
     )
     methods = staging.stage_payment_methods(landing)
@@ -180,9 +195,9 @@ def incremental_load(
         ),
     }
     write_concurrently(
-        {name: partial(_build_and_write, build, f"{stage_dir}/{name}") for name, build in builders.items()}
+        {name: partial(_build_and_write, build, f"{root}/{name}/{load_id}") for name, build in builders.items()}
     )
-    staged = {name: read_or_empty(spark, f"{stage_dir}/{name}", DIMENSIONS[name]) for name in builders}
+    staged = {name: spark.read.schema(DIMENSIONS[name]).parquet(f"{root}/{name}/{load_id}") for name in builders}
 
     # The keyed batch feeds the affected days, the calendar, the new keys and the merge.
     batch = (
@@ -202,8 +217,7 @@ def incremental_load(
     )
     # One entry per day the extract covers: bounded by its look-back, not by the data.
     days = [r[0] for r in batch.select("date_key").distinct().collect()]
-    fact_path = f"{root}/fact_payment"
-    touched = read_or_empty(spark, fact_path, FACT_PAYMENT).where(F.col("date_key").isin(days))
+    touched = read_fact(spark, root, loads, days)
     payment_keys = assign_surrogate_keys(
         batch, touched, "payment_id", "payment_key", start=state.get("payment_key", 0)
     )
@@ -220,45 +234,28 @@ def incremental_load(
     lasts = [b for _, b in spans if b is not None]
     calendar = date_dimension(spark, min(firsts), max(lasts)) if firsts else current["dim_date"]
 
-    maxima = [
-        staged[name].agg(F.lit(key).alias("key_column"), F.max(key).alias("max_key"))
-        for name, key in KEYED.items()
-    ]
-    maxima.append(payment_keys.agg(F.lit("payment_key").alias("key_column"), F.max("payment_key").alias("max_key")))
-    new_state = maxima[0]
-    for m in maxima[1:]:
-        new_state = new_state.unionByName(m)
-    previous = spark.createDataFrame(list(state.items()), KEY_STATE)
-    new_state = (
-        new_state.unionByName(previous)
-        .groupBy("key_column")
-        .agg(F.coalesce(F.max("max_key"), F.lit(0)).cast("bigint").alias("max_key"))
-    )
-
     write_concurrently(
         {
-            "dim_date": partial(_write, calendar, f"{stage_dir}/dim_date"),
-            "key_state": partial(_write, new_state, f"{stage_dir}/key_state"),
-            "fact_payment": partial(_write, merged, f"{stage_dir}/fact_payment", "date_key"),
-            "quarantine": partial(_write, bad_pays, f"{root}/quarantine/{load_id}/payments"),
+            "dim_date": partial(calendar.write.parquet, f"{root}/dim_date/{load_id}"),
+            "fact_payment": partial(
+                merged.hint("rebalance", "date_key").write.partitionBy("date_key").parquet,
+                f"{root}/fact_payment/load_id={load_id}",
+            ),
+            **{
+                f"quarantine/{name}": partial(rows.write.parquet, f"{root}/quarantine/{load_id}/{name}")
+                for name, rows in (("payments", bad_pays), ("customers", bad_customers), ("merchants", bad_merchants))
+            },
         }
     )
+    largest = {key: max_key(staged[name], key) for name, key in KEYED.items()}
+    largest["payment_key"] = max_key(payment_keys, "payment_key")
+    largest = {key: max(value, state.get(key, 0)) for key, value in largest.items()}
+    publish(spark, root, Row(len(loads) + 1, load_id, days, largest))
 
-    # Publish: dimensions, then key state, then the touched fact days.
-    write_concurrently(
-        {
-            name: partial(_write, read_or_empty(spark, f"{stage_dir}/{name}", schema), f"{root}/{name}")
-            for name, schema in DIMENSIONS.items()
-        }
-    )
-    _write(read_or_empty(spark, f"{stage_dir}/key_state", KEY_STATE), f"{root}/key_state")
-    _write(
-        read_or_empty(spark, f"{stage_dir}/fact_payment", FACT_PAYMENT),
-        fact_path,
-        "date_key",
-        dynamic=True,
-    )
-    return {name: f"{root}/{name}" for name in WAREHOUSE_SCHEMAS}
+
+def publish(spark: SparkSession, root: str, load: Row) -> None:
+    """Records a finished load; from then on readers see it."""
+    spark.createDataFrame([load], LOADS).coalesce(1).write.mode("append").parquet(f"{root}/loads")
 
 
 def _landed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import incremental
@@ -15,9 +17,8 @@ def rows_of(df):
 
 
 def snapshot(spark, root):
-    tables = incremental.read_warehouse(spark, root)
-    tables["key_state"] = incremental.read_or_empty(spark, f"{root}/key_state", incremental.KEY_STATE)
-    return {name: rows_of(df) for name, df in tables.items()}
+    tables = {name: rows_of(df) for name, df in incremental.read_warehouse(spark, root).items()}
+    return tables, incremental.recorded_loads(spark, root)[-1].largest_keys
 
 
 def test_two_overlapping_loads_and_a_rerun(spark, odd, tmp_path):
@@ -76,3 +77,38 @@ def test_a_load_touches_only_its_days(spark, odd, tmp_path):
     incremental.incremental_load(spark, root, day_rows, AS_OF, AS_OF)
     again = incremental.read_warehouse(spark, root)["fact_payment"]
     assert rows_of(again.where(F.col("date_key") != one_day)) == untouched
+
+
+def test_a_load_that_stops_part_way_changes_nothing(spark, odd, tmp_path, monkeypatch):
+    root = str(tmp_path / "dwh")
+    first = extract(spark, odd, incremental.FIRST_EXTRACT_AT, bounded=True)
+    second = extract(spark, odd, AS_OF, days=incremental.SECOND_EXTRACT_DAYS)
+    incremental.incremental_load(spark, root, first, incremental.FIRST_EXTRACT_AT, incremental.FIRST_EXTRACT_AT)
+    before = snapshot(spark, root)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    for step in ("write_concurrently", "publish", "resolve_fact_keys"):
+        with monkeypatch.context() as patched:
+            patched.setattr(incremental, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                incremental.incremental_load(spark, root, second, AS_OF, AS_OF)
+        assert snapshot(spark, root) == before
+
+    incremental.incremental_load(spark, root, second, AS_OF, AS_OF)
+    tables = incremental.read_warehouse(spark, root)
+    for name, key in {**incremental.KEYED, "fact_payment": "payment_key"}.items():
+        keys = [r[0] for r in tables[name].select(key).collect()]
+        assert len(set(keys)) == len(keys)
+    kept = {r[0] for r in tables["dim_customer"].select("customer_key").collect()}
+    assert {r[0] for r in before[0]["dim_customer"]} <= kept
+
+
+def test_a_lost_table_is_an_error(spark, odd, tmp_path):
+    root = tmp_path / "dwh"
+    first = extract(spark, odd, incremental.FIRST_EXTRACT_AT, bounded=True)
+    incremental.incremental_load(spark, str(root), first, incremental.FIRST_EXTRACT_AT, incremental.FIRST_EXTRACT_AT)
+    (root / "dim_customer").rename(root / "elsewhere")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        incremental.incremental_load(spark, str(root), first, AS_OF, AS_OF)
