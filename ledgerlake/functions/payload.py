@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 
 def parse_payload(text: Column | str) -> Column:
-    """JSON text to a ``VARIANT``; NULL when the text does not parse."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """JSON text to a ``VARIANT``; NULL when the text is not exactly one JSON value.
+
+    The parser stops after the first value, whatever follows. Text that also parses as the only
+    element of an array and as the only field of an object has nothing after its value.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(element.isNotNull() & field.isNotNull(), F.try_parse_json(text))
 
 
 def payload_text(payload: Column | str, path: str) -> Column:
