@@ -1,34 +1,21 @@
 """Joins between payments and their dimensions.
 
-Large sides are joined by shuffling both on the key (sort-merge join); adaptive execution then
-splits any partition that a hot key has made much larger than the rest. A source dimension is
-broadcast only after counting it: one that fits under the row bound goes to every task,
-anything larger takes the shuffle path. Derived sides (ids named by refunds or callbacks) are
-sized by adaptive execution once computed, which broadcasts them when they turn out small.
+Spark picks each join's strategy from the sides' sizes in bytes: small sides are broadcast,
+others are shuffled on the key, and adaptive execution splits any partition that a hot key has
+made much larger than the rest. It can do so where both sides come from plain scans or filters,
+so callers store a dimension that a window or another join has made before joining payments to it.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.projection import project_rename
 from ledgerlake.schemas import LANDING_ATTRIBUTES, PAYMENTS
-from ledgerlake.session import side_by_side
-
-# Rows a dimension may hold and still be broadcast. A dimension row here is a few hundred
-# bytes, so the bound keeps a broadcast side well under the size each executor can hold.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count reads only Parquet footers for a plain scan, so checking is cheap.
-    """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+from ledgerlake.session import allow_skew_split
 
 
 def denormalize_payments(
@@ -36,7 +23,6 @@ def denormalize_payments(
     customers: DataFrame,
     merchants: DataFrame,
     methods: DataFrame,
-    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Each payment with its customer, merchant and method attributes (inner joins).
 
@@ -49,19 +35,10 @@ def denormalize_payments(
         "merchants": ("merchant_id", merchants),
         "payment_methods": ("payment_method_id", methods),
     }
-    projected = {
-        table: project_rename(
-            dim, {key: key, **{src: dst for t, src, dst in LANDING_ATTRIBUTES if t == table}}
-        )
-        for table, (key, dim) in sides.items()
-    }
-    # The three size checks are independent small jobs: run them side by side.
-    checked = side_by_side(
-        {table: partial(broadcast_if_small, side, broadcast_rows) for table, side in projected.items()}
-    )
     out = payments
-    for table, (key, _) in sides.items():
-        out = out.join(checked[table], key, "inner")
+    for table, (key, dim) in sides.items():
+        renamed = {src: dst for t, src, dst in LANDING_ATTRIBUTES if t == table}
+        out = out.join(project_rename(dim, {key: key, **renamed}), key, "inner")
     return out.select(*PAYMENTS.fieldNames(), *(dst for _, _, dst in LANDING_ATTRIBUTES))
 
 
@@ -80,50 +57,34 @@ def orphan_keys(
     customers: DataFrame,
     merchants: DataFrame,
     methods: DataFrame,
-    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Ids used by payments with no row in their dimension, and how many payments use each.
 
-    Rows sharing a ``payment_id`` in ``payments`` are copies. Each id column is anti-joined
-    with its dimension first (a broadcast when the dimension is small), so only the rare
-    orphan rows are de-duplicated and counted.
+    Rows sharing a ``payment_id`` in ``payments`` are copies. One scan turns each payment's ids
+    into rows, which are anti-joined with the ids that exist, so only the rare orphans are
+    de-duplicated and counted.
     """
     dims = {"customer_id": customers, "merchant_id": merchants, "payment_method_id": methods}
-    known = side_by_side(
-        {
-            key: partial(broadcast_if_small, dim.select(F.col(key).alias("key_value")), broadcast_rows)
-            for key, dim in dims.items()
-        }
+    used = payments.select(
+        "payment_id",
+        F.explode(F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).alias("key_value")) for k in dims])).alias("used"),
+    ).select("payment_id", "used.*")
+    known = reduce(
+        DataFrame.unionByName,
+        (dim.select(F.lit(k).alias("key_column"), F.col(k).alias("key_value")) for k, dim in dims.items()),
     )
-    parts = []
-    for key in dims:
-        orphans = (
-            payments.where(F.col(key).isNotNull())
-            .select("payment_id", F.col(key).alias("key_value"))
-            .join(known[key], "key_value", "left_anti")
-            .distinct()
-        )
-        parts.append(
-            orphans.groupBy("key_value").agg(F.count(F.lit(1)).alias("payment_count")).select(
-                F.lit(key).alias("key_column"), "key_value", "payment_count"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    orphans = used.where(F.col("key_value").isNotNull()).join(known, ["key_column", "key_value"], "left_anti")
+    return orphans.distinct().groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("payment_count"))
 
 
 def referenced(payments: DataFrame, ids: DataFrame, columns: list[str]) -> DataFrame:
     """Payments (once each) whose ``payment_id`` is in ``ids``, with ``columns``.
 
-    A semi-join keeps only the referenced payments before copies are dropped. The id set is
-    derived, so its size is known only once computed: adaptive execution then broadcasts it
-    when it turns out small, and otherwise keeps a shuffle join whose left side (the payments)
-    it splits when a hot id, or a payment delivered many times, swells one partition. So no
-    group of copies ever reaches a single task whole, and no extra pass sizes the id set.
+    A semi-join keeps only the referenced payments before copies are dropped. A payment
+    delivered many times swells one partition of that join, which adaptive execution splits.
     """
-    wanted = ids.where(F.col("payment_id").isNotNull()).distinct()
+    allow_skew_split(payments.sparkSession)
+    wanted = ids.where(F.col("payment_id").isNotNull())
     return payments.select("payment_id", *columns).join(wanted, "payment_id", "left_semi").distinct()
 
 

@@ -69,25 +69,6 @@ def constraint_split(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, D
     return split_checked(check(df, rules))
 
 
-def constraint_violations(table_name: str, df: DataFrame) -> DataFrame:
-    """``(source_table, row_id, reason)`` for every rule a row of ``table_name`` breaks."""
-    id_column, rules = SOURCE_RULES[table_name]
-    return df.select(
-        F.lit(table_name).alias("source_table"),
-        F.col(id_column).alias("row_id"),
-        F.explode(reasons(rules)).alias("reason"),
-    )
-
-
-def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every broken rule across the source tables, once per (table, row id, reason)."""
-    parts = [constraint_violations(name, df) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
 def conform_schema(
     df: DataFrame,
     schema: StructType,

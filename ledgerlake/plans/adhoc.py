@@ -10,22 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.warehouse import star_frames
+from ledgerlake.sources.tables import parquet_scan
 
-# Captured merchant-days with merchant name and category, aggregated before the join.
-MERCHANT_DAY_REPORT = """
-WITH daily AS (
-    SELECT d.date_actual AS payment_date,
-           f.merchant_key,
-           COUNT(*) AS txn_count,
-           SUM(f.amount_captured) AS amount_captured
-    FROM fact_payment AS f
-    JOIN dim_date AS d ON f.date_key = d.date_key
-    WHERE f.status = 'CAPTURED'
-    GROUP BY 1, 2
+STAR_TABLES = ("fact_payment", "dim_customer", "dim_merchant", "dim_payment_method", "dim_date")
+
+# How each customer segment's payments end on working days and at weekends, by payment method.
+SEGMENT_OUTCOMES = """
+WITH outcome AS (
+    SELECT customer_key, payment_method_key, date_key,
+           CASE WHEN status IN ('CAPTURED', 'REFUNDED') THEN 'paid'
+                WHEN status = 'FAILED' THEN 'failed' ELSE 'open' END AS ending
+    FROM fact_payment
 )
-SELECT dy.payment_date, m.merchant_name, m.category, dy.txn_count, dy.amount_captured
-FROM daily AS dy
-JOIN dim_merchant AS m ON dy.merchant_key = m.merchant_key
+SELECT c.segment, p.method_name, d.day_of_week >= 6 AS weekend, o.ending, COUNT(*) AS payments
+FROM outcome o
+LEFT JOIN dim_customer c USING (customer_key)
+LEFT JOIN dim_payment_method p USING (payment_method_key)
+LEFT JOIN dim_date d USING (date_key)
+GROUP BY 1, 2, 3, 4
 """
 
 
@@ -36,6 +38,14 @@ def adhoc_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> D
     return spark.sql(text)
 
 
-def adhoc_star_sql_job(spark: SparkSession, source_dir: str, text: str = MERCHANT_DAY_REPORT) -> DataFrame:
-    """Runs analyst SQL (by default the merchant-day report) over the star schema."""
-    return adhoc_sql(spark, text, star_frames(spark, source_dir))
+def adhoc_star_sql_job(
+    spark: SparkSession, source_dir: str, text: str = SEGMENT_OUTCOMES, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Runs analyst SQL over the star schema.
+
+    With ``warehouse_dir`` the tables loaded there are read as they are; without it the star is
+    built from the source tables first.
+    """
+    if warehouse_dir is None:
+        return adhoc_sql(spark, text, star_frames(spark, source_dir))
+    return adhoc_sql(spark, text, {name: parquet_scan(spark, f"{warehouse_dir}/{name}") for name in STAR_TABLES})

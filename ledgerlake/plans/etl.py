@@ -127,22 +127,24 @@ QUALITY_TABLES = ("payments", "customers", "merchants")
 
 
 def constraint_check_job(
-    spark: SparkSession, source_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantines source rows breaking NOT NULL or length rules; returns each broken rule.
+    """Sorts source rows by the NOT NULL and length rules; returns each broken rule.
 
-    Rows that pass are what the load reads; rejected rows are written with their reasons to
-    ``quarantine_dir/<table>``. The result lists ``(source_table, row_id, reason)`` once each.
+    Rows that pass are kept for loading in ``output_dir/passed/<table>``, rejected ones with
+    their reasons in ``output_dir/quarantine/<table>``. The result lists
+    ``(source_table, row_id, reason)`` once each.
     """
-    root = quarantine_dir or fresh_dir(spark, "quarantine")
+    root = output_dir or fresh_dir(spark, "constraint_check")
     writes = {}
     for name in QUALITY_TABLES:
         _, rules = quality.SOURCE_RULES[name]
-        _, rejected = quality.constraint_split(table(spark, source_dir, name), rules)
-        writes[name] = partial(rejected.write.mode("overwrite").parquet, f"{root}/{name}")
+        passed, rejected = quality.constraint_split(table(spark, source_dir, name), rules)
+        for kind, rows in (("passed", passed), ("quarantine", rejected)):
+            writes[f"{kind}/{name}"] = partial(rows.write.mode("overwrite").parquet, f"{root}/{kind}/{name}")
     write_concurrently(writes)
     parts = [
-        spark.read.parquet(f"{root}/{name}").select(
+        spark.read.parquet(f"{root}/quarantine/{name}").select(
             F.lit(name).alias("source_table"),
             F.col(quality.SOURCE_RULES[name][0]).alias("row_id"),
             F.explode("reasons").alias("reason"),

@@ -11,6 +11,7 @@ from ledgerlake.functions.dates import ntz_literal, payment_day
 from ledgerlake.operators.filters import status_filter
 from ledgerlake.operators.history import changes_as_of, history_from_snapshots, initial_versions, scd2_merge
 from ledgerlake.operators.joins import customer_as_of
+from ledgerlake.sources.sinks import stored
 from ledgerlake.operators.merges import fact_merge
 from ledgerlake.plans.inputs import AS_OF, payments, table
 from ledgerlake.schemas import PAYMENTS
@@ -81,7 +82,7 @@ def customer_as_of_job(spark: SparkSession, source_dir: str) -> DataFrame:
     versions = customer_history(spark, source_dir).select(
         "customer_id", "valid_from", "valid_to", "segment", "country_code"
     )
-    return customer_as_of(pays, versions).select(
+    return customer_as_of(pays, stored(versions, "customer-versions")).select(
         "payment_id", "customer_id", "authorized_at", "valid_from", "segment", "country_code"
     )
 
@@ -92,7 +93,7 @@ def segment_revenue_as_of_job(spark: SparkSession, source_dir: str) -> DataFrame
         spark, source_dir, ("customer_id", "authorized_at", "amount_captured", "status"), captured_only=True
     )
     versions = customer_history(spark, source_dir).select("customer_id", "valid_from", "valid_to", "segment")
-    matched = customer_as_of(status_filter(pays), versions)
+    matched = customer_as_of(status_filter(pays), stored(versions, "customer-versions"))
     return matched.groupBy(payment_day("authorized_at").alias("payment_date"), "segment").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount_captured").alias("amount_captured")
     )

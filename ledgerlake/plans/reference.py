@@ -12,7 +12,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 # Files that only serve as shared parts of other statements.
-_INCLUDES = ("daily_totals", "landing", "gateway_fields")
+_INCLUDES = ("daily_totals", "gateway_fields")
 _INCLUDE = re.compile(r"\{([a-z0-9_]+)\}")
 
 

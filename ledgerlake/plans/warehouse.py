@@ -19,7 +19,7 @@ from ledgerlake.functions.dates import date_key, ntz_literal, payment_day
 from ledgerlake.operators import quality
 from ledgerlake.operators.calendar import date_dimension, date_range
 from ledgerlake.operators.history import initial_versions
-from ledgerlake.operators.joins import broadcast_if_small, resolve_fact_keys
+from ledgerlake.operators.joins import resolve_fact_keys
 from ledgerlake.operators.keys import assign_surrogate_keys, number_rows, range_layout
 from ledgerlake.plans.etl import conform_payments
 from ledgerlake.plans.inputs import AS_OF, table
@@ -32,7 +32,7 @@ from ledgerlake.schemas import (
     WAREHOUSE_PARTITIONS,
 )
 from ledgerlake.session import fresh_dir, side_by_side
-from ledgerlake.sources.sinks import clustered_write, partitioned_write, write_concurrently
+from ledgerlake.sources.sinks import clustered_write, partitioned_write, stored, write_concurrently
 
 WAREHOUSE_DATABASE = "payments_dwh"
 
@@ -126,8 +126,10 @@ def build_star(
             "numbered": lambda: number_rows(pays, "payment_key"),
         }
     )
-    dim_customer, dim_merchant = built["dim_customer"], built["dim_merchant"]
-    dim_method, numbered = built["dim_payment_method"], built["numbered"]
+    # Stored before the payments join them, so that a hot merchant or customer can be split.
+    numbered = built.pop("numbered")
+    dims = side_by_side({name: partial(stored, df, name) for name, df in built.items()})
+    dim_customer, dim_merchant, dim_method = dims["dim_customer"], dims["dim_merchant"], dims["dim_payment_method"]
     first, last = date_range(numbered, "authorized_at")
     dim_date = (
         date_dimension(spark, first, last)
@@ -235,8 +237,8 @@ def normalize_merchants(merchants: DataFrame) -> tuple[DataFrame, DataFrame, Dat
     )
     countries, categories = keyed["countries"], keyed["categories"]
     out = (
-        merchants.join(broadcast_if_small(countries), "country_code", "left")
-        .join(broadcast_if_small(categories), "category", "left")
+        merchants.join(countries, "country_code", "left")
+        .join(categories, "category", "left")
         .select("merchant_id", "merchant_name", "country_key", "category_key", "onboarded_at", "is_active")
     )
     return out, countries, categories

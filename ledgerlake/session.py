@@ -20,13 +20,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for this application's written tables and checkpoints.
 
     Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder. When neither is
-    set, a folder under the SQL warehouse (also shared storage on a cluster) is used and
-    registered as the checkpoint folder, so ``DataFrame.checkpoint()`` agrees with it.
+    set, a session in local mode uses a folder under its SQL warehouse; on a cluster that could
+    be one machine's disk, so an error asks for the setting instead.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_ledgerlake_work"
         spark.sparkContext.setCheckpointDir(root)
@@ -38,6 +40,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def allow_skew_split(spark: SparkSession) -> None:
+    """Lets adaptive execution split a hot partition of a join even where that costs a shuffle.
+
+    Without the setting Spark leaves such a partition whole when a later step could have reused
+    the join's partitioning.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs are written for: UTC, adaptive execution with skew splitting."""
     return {

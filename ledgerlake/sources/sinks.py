@@ -7,7 +7,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.session import side_by_side
+from ledgerlake.session import fresh_dir, side_by_side
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work area and read back.
+
+    A join with the result starts from a plain scan, so adaptive execution can split the
+    partition of a hot key; it cannot where a side comes straight from a window or a join.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def landing_write(df: DataFrame, path: str) -> str:
@@ -49,20 +60,24 @@ def clustered_write(
     keys: Sequence[str],
     tiebreak: str | None = None,
     distinct: bool = False,
+    rows_per_file: int = 5_000_000,
 ) -> str:
     """Writes rows range-partitioned and sorted by ``keys`` (NULL first).
 
-    Each file then covers its own slice of the key range and its Parquet statistics let a scan
-    filtering on the keys skip it. ``tiebreak``, a near-unique column, extends the sort so that
-    a single hot key value may be spread over several files instead of one oversized task;
-    neighbouring files may then share that one boundary value. With ``distinct``, identical
-    rows are dropped first, with copies removed inside each task before any shuffle.
+    Files cover disjoint ranges of the keys, so their Parquet statistics let a scan filtering on
+    the keys skip them. Only a key value with more than ``rows_per_file`` rows is spread over
+    several files, by ``tiebreak``, a near-unique text column. With ``distinct``, identical rows
+    are dropped first, with copies removed inside each task before any shuffle.
     """
     order = [F.asc_nulls_first(k) for k in keys]
-    if tiebreak:
-        order.append(F.asc_nulls_first(tiebreak))
     source = df.distinct() if distinct else df
-    source.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    if tiebreak:
+        large = source.groupBy(*keys).count().filter(F.col("count") > rows_per_file)
+        large = stored(large.select(*[F.col(k).alias(f"_{k}") for k in keys], F.lit(True).alias("_large")), "large-keys")
+        source = source.join(large, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+        order.append(F.asc_nulls_first(F.when(F.col("_large"), F.col(tiebreak))))
+    laid_out = source.repartitionByRange(*order).sortWithinPartitions(*order)
+    laid_out.select(*df.columns).write.mode("overwrite").parquet(path)
     return path
 
 

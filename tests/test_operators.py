@@ -211,22 +211,6 @@ def test_date_dimension_iso_parts(spark):
     assert (last.year, last.week_of_year, last.day_of_week, last.date_key) == (2024, 1, 1, 20241230)
 
 
-def test_constraint_check_lists_each_broken_rule_once(spark):
-    pays = payments(spark, [payment(None), payment("p2", currency="USDT"), payment("p2", currency="USDT")])
-    customers = frame(spark, CUSTOMERS, [{"customer_id": "c1", "country_code": "USA"}, {"customer_id": None}])
-    merchants = frame(spark, MERCHANTS, [{"merchant_id": "m1", "country_code": "IN"}])
-    rows = quality.constraint_check(
-        {"payments": pays, "customers": customers, "merchants": merchants}
-    ).collect()
-    assert len(rows) == 4
-    assert {tuple(r) for r in rows} == {
-        ("payments", None, "payment_id is NULL"),
-        ("payments", "p2", "currency too long"),
-        ("customers", "c1", "country_code too long"),
-        ("customers", None, "customer_id is NULL"),
-    }
-
-
 def test_time_offset_moves_back_and_forth(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 3, 31),)], "t timestamp_ntz")
     r = df.select(time_offset("t", "DAY", -7).alias("a"), time_offset("t", "MINUTE", 5).alias("b")).first()

@@ -54,25 +54,3 @@ def test_day_filter_prunes_exported_partitions(spark, sf_0_001, tmp_path):
     text = plan_text(one_day)
     assert "PartitionFilters: [isnotnull(payment_date" in text
     assert one_day.count() == spark.read.parquet(path).where("payment_date = DATE'2025-03-10'").count()
-
-
-def test_dimension_broadcast_follows_its_size_check(spark, sf_0_001):
-    pays = read_source(spark, sf_0_001, "payments")
-    dims = [read_source(spark, sf_0_001, n) for n in ("customers", "merchants", "payment_methods")]
-    small = plan_text(joins.denormalize_payments(pays, *dims))
-    assert small.count("BroadcastHashJoin") == 3
-
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    before = {k: spark.conf.get(k, None) for k in keys}
-    try:
-        for k in keys:
-            spark.conf.set(k, "-1")
-        large = plan_text(joins.denormalize_payments(pays, *dims, broadcast_rows=5))
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert "BroadcastHashJoin" not in large
-    assert large.count("SortMergeJoin") == 3
