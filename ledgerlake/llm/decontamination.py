@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.llm.batches import map_texts
 from ledgerlake.sources.tables import parquet_scan, table_path
 
 WINDOW_WORDS = 13
@@ -183,7 +184,7 @@ def benchmark_passages(
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_hit", "items", "spans"])
 
-    return documents.select(id_column, text_column).mapInArrow(scan, RESULT)
+    return map_texts(documents.select(id_column, text_column), scan, RESULT)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
@@ -196,7 +197,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_column: s
             found = find_passages(batch.column(place).to_pylist(), shared.value)
             yield batch.filter(pa.array([not f.contaminated for f in found], pa.bool_()))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return map_texts(documents, keep, documents.schema)
 
 
 def is_contaminated(n_words: str = "n_words", n_hit: str = "n_hit") -> str:

@@ -20,6 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import map_texts
 from ledgerlake.llm.runs import LETTER, Memo, character_classes, layouts
 from ledgerlake.llm.shingles import _BASE, mix
 from ledgerlake.sources.tables import parquet_scan, table_path
@@ -203,7 +204,7 @@ def train_language_model(documents: DataFrame, vocabulary_path: str, label: str
     if sizes:
         share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, TRAINING_DOCUMENTS / n))])
         drawn = labelled.filter((F.xxhash64("key") / F.lit(2.0**64) + 0.5) <= share[F.col("label")])
-        counted = drawn.select("label", "text").mapInArrow(_count_words, "label string, word string, n long")
+        counted = map_texts(drawn.select("label", "text"), _count_words, "label string, word string, n long")
         counted = counted.groupBy("label", "word").agg(F.sum("n").alias("n"))
         for name in sizes:
             top = counted.filter(F.col("label") == name).orderBy(F.desc("n"), "word").limit(TRAINING_WORDS)
@@ -245,7 +246,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_column: str
             columns = [batch.column(0).cast(pa.int64()), pa.array(names, pa.string()), pa.array(sure)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score"])
 
-    return documents.select(id_column, text_column).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return map_texts(documents.select(id_column, text_column), predict, "doc_id long, lang_pred string, score double")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -258,7 +259,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, text_column: str
             names, _ = predict_languages(batch.column(place).to_pylist(), shared.value)
             yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return map_texts(documents, keep, documents.schema)
 
 
 def is_held_out(key: Column) -> Column:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import map_texts
 from ledgerlake.llm.runs import layouts, pieces
 from ledgerlake.sources.tables import parquet_scan, table_path
 
@@ -194,7 +195,7 @@ def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def labelled_findings(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """``seen`` (a candidate in its surroundings) and ``secret`` (1 or 0), each text's once."""
-    return documents.select(text_column).mapInArrow(_findings, "seen binary, secret int").distinct()
+    return map_texts(documents.select(text_column), _findings, "seen binary, secret int").distinct()
 
 
 def fit_secret_network(findings: DataFrame) -> SecretNetwork | None:
@@ -261,8 +262,8 @@ def secret_spans(documents: DataFrame, network: SecretNetwork | None, id_column:
             spans = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans] for spans in found]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(spans, kind)], names=["doc_id", "spans"])
 
-    return documents.select(id_column, text_column).mapInArrow(
-        scan, "doc_id long, spans array<struct<kind:string,start:long,end:long>>"
+    return map_texts(
+        documents.select(id_column, text_column), scan, "doc_id long, spans array<struct<kind:string,start:long,end:long>>"
     )
 
 
@@ -278,7 +279,7 @@ def redact_secrets(documents: DataFrame, network: SecretNetwork | None, text_col
             clean = [redacted(t, s) if s else t for t, s in zip(texts, found, strict=True)]
             yield batch.set_column(place, batch.schema.field(place), pa.array(clean, batch.schema.field(place).type))
 
-    return documents.mapInArrow(redact, documents.schema)
+    return map_texts(documents, redact, documents.schema)
 
 
 def find_document_secrets_job(spark: SparkSession, source_dir: str) -> DataFrame:
