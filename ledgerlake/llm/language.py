@@ -46,7 +46,10 @@ def _piece_numbers(letters: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """The letter pieces of a public vocabulary, found by number in a direct-address table."""
+    """The letter pieces of a public vocabulary, found by number in a direct-address table.
+
+    Of pieces that fall on the same place of the table one is used: about 100 of 30,000 are not.
+    """
 
     BITS = 22
 
