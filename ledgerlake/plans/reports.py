@@ -7,7 +7,7 @@ aggregating, which is what keeps them small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import aggregates, joins, windows
@@ -156,3 +156,26 @@ def refund_rate_by_merchant_day_job(spark: SparkSession, source_dir: str) -> Dat
             once=False,
         )
     )
+
+
+def merchant_balance_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each merchant is owed per settlement day and currency, with the running balance.
+
+    Captured money less fees and refunds. Payments are summed per day first, so the running
+    balance only orders a merchant's days. Unsettled payments (no capture time) come first.
+    """
+    columns = ("merchant_id", "currency", "captured_at", "amount_captured", "fees_amount", "status")
+    settled = payments(spark, source_dir, columns).where(F.col("status").isin("CAPTURED", "REFUNDED"))
+    total = lambda status, amount: F.coalesce(
+        F.sum(F.when(F.col("status") == status, F.col(amount))), F.lit(0)
+    ).cast("decimal(28,2)")
+    daily = settled.groupBy(F.to_date("captured_at").alias("settlement_date"), "merchant_id", "currency").agg(
+        total("CAPTURED", "amount_captured").alias("captured_amount"),
+        total("CAPTURED", "fees_amount").alias("fees_amount"),
+        total("REFUNDED", "amount_captured").alias("refunded_amount"),
+    )
+    net = (F.col("captured_amount") - F.col("fees_amount") - F.col("refunded_amount")).cast("decimal(28,2)")
+    so_far = Window.partitionBy("merchant_id", "currency").orderBy(F.asc_nulls_first("settlement_date"))
+    return daily.withColumn("net_amount", net).withColumn(
+        "balance", F.sum("net_amount").over(so_far).cast("decimal(28,2)")
+    )

@@ -28,6 +28,7 @@ JOBS = {
     "recent_merchant_days": reports.recent_merchant_days_job,
     "merchant_leaderboard": reports.merchant_leaderboard_job,
     "merchant_daily_enriched": reports.merchant_daily_enriched_job,
+    "merchant_balance_by_day": reports.merchant_balance_by_day_job,
     "orphan_keys": reports.orphan_keys_job,
     "refund_link": reports.refund_link_job,
     "conform_payments": etl.conform_payments_job,
