@@ -7,6 +7,8 @@ key, does not parse and gives NULL instead of failing the job.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,23 @@ def payload_text(payload: Column | str, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def mask_members(payload: Column | str, key: str, mask: str = "***") -> Column:
+    """The payload with every non-null member of the object at top-level ``key`` replaced by ``mask``.
+
+    A value there that is neither an object nor null becomes ``mask`` itself. Everything else,
+    and a payload without the key, stays as it is.
+    """
+    v = F.col(payload) if isinstance(payload, str) else payload
+    members = lambda value: F.try_variant_get(value, "$", "map<string,variant>")
+    hidden = lambda value: F.when(F.is_variant_null(value), value).otherwise(F.parse_json(F.lit(json.dumps(mask))))
+    inside = members(v)[key]
+    masked = F.when(
+        members(inside).isNotNull(), F.to_variant_object(F.transform_values(members(inside), lambda _, m: hidden(m)))
+    ).otherwise(hidden(inside))
+    whole = F.transform_values(members(v), lambda k, value: F.when(k == key, masked).otherwise(value))
+    return F.when(inside.isNull(), v).otherwise(F.to_variant_object(whole))
+
+
 def payload_decimal(payload: Column | str, path: str, precision: int = 18, scale: int = 2) -> Column:
     """The value at ``path`` as a decimal.
 

@@ -130,3 +130,25 @@ def gateway_health_by_day(raw: DataFrame) -> DataFrame:
         F.count_if(parsed.isNull()).alias("unparsable"),
         F.count_if(status == F.lit("CAPTURED")).alias("captured"),
     )
+
+
+def captured_without_callback(captured: DataFrame, routes: DataFrame, callbacks: DataFrame, hours: int = 1) -> DataFrame:
+    """Captured payments in ``routes`` that no captured callback reported in time.
+
+    ``callbacks`` name a ``transaction_id``. One is in time from when the payment was sent until
+    ``hours`` later, and also when its time of receipt is unknown. Rows of ``captured`` sharing a
+    ``payment_id`` are copies; ``routes`` has one row per payment.
+    """
+    until = F.col("sent_at") + F.expr(f"INTERVAL {hours} HOURS")
+    reported = (
+        callbacks.select(F.col("transaction_id").alias("payment_id"), "received_at")
+        .join(routes.select("payment_id", "sent_at"), "payment_id")
+        .where(F.col("received_at").isNull() | F.col("received_at").between(F.col("sent_at"), until))
+        .select("payment_id")
+        .distinct()
+    )
+    columns = ["merchant_id", "captured_at", "currency", "amount_captured"]
+    sent = referenced(captured, routes, columns).join(routes, "payment_id")
+    return sent.join(reported, "payment_id", "left_anti").select(
+        "payment_id", "merchant_id", "gateway_name", "sent_at", "captured_at", "currency", "amount_captured"
+    )

@@ -1,4 +1,4 @@
-"""Role-based views of customer data: a country row policy and personal-data masking.
+"""Role-based views: a country row policy, personal-data masking and card data in callbacks.
 
 These are transformations applied when a view or export is built for a role. They are not a
 security boundary: anyone who can read the underlying files sees everything.
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.masking import mask_email, mask_phone
+from ledgerlake.functions.masking import mask_email, mask_phone, sees_pii
+from ledgerlake.functions.payload import mask_members, parse_payload
 
 # Roles that see every customer row.
 ALL_ROWS_ROLES = ("ACCOUNTADMIN", "PAYMENTS_ANALYST")
@@ -45,3 +46,12 @@ def mask_pii(
 def governed_customers(customers: DataFrame, role: str = DEFAULT_ROLE) -> DataFrame:
     """The customer rows ``role`` may see, with emails masked unless the role may see them."""
     return mask_pii(country_row_filter(customers, role), role, emails=("email",), phones=())
+
+
+def governed_gateway_events(raw: DataFrame, role: str = DEFAULT_ROLE) -> DataFrame:
+    """Gateway callbacks with parsed payloads, their card data masked unless ``role`` may see it.
+
+    A payload that does not parse is NULL for every role, so its text cannot leak card data.
+    """
+    parsed = raw.select("event_id", "received_at", "gateway_name", parse_payload("payload").alias("payload"))
+    return parsed if sees_pii(role) else parsed.withColumn("payload", mask_members("payload", "card"))

@@ -59,3 +59,11 @@ def gateway_payment_mismatches_job(spark: SparkSession, source_dir: str) -> Data
 def gateway_health_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily callback counts per normalised gateway, with unparsable and captured counts."""
     return gateway.gateway_health_by_day(table(spark, source_dir, "gateway_events").distinct())
+
+
+def captured_without_callback_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Captured payments sent through a gateway that did not report the capture within an hour."""
+    columns = ("merchant_id", "captured_at", "currency", "amount_captured")
+    captured = payments(spark, source_dir, columns, captured_only=True, once=False)
+    events = gateway.gateway_captured(parsed_events(spark, source_dir))
+    return gateway.captured_without_callback(captured, table(spark, source_dir, "gateway_routes"), events)

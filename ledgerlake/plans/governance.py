@@ -1,4 +1,4 @@
-"""Governance jobs: per-role customer views and exports."""
+"""Governance jobs: per-role views and exports of customers and gateway callbacks."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.functions.masking import mask_email
 from ledgerlake.operators import governance
 from ledgerlake.plans.inputs import table
-from ledgerlake.schemas import CUSTOMERS
+from ledgerlake.schemas import CUSTOMERS, RAW_GATEWAY_EVENTS
 from ledgerlake.session import fresh_dir
 
 DEFAULT_ROLE = governance.DEFAULT_ROLE
@@ -39,3 +39,13 @@ def governed_customers_job(
         "overwrite"
     ).parquet(path)
     return spark.read.schema(CUSTOMERS).parquet(path)
+
+
+def governed_gateway_events_job(
+    spark: SparkSession, source_dir: str, role: str = DEFAULT_ROLE, output_dir: str | None = None
+) -> DataFrame:
+    """Writes ``role``'s export of the gateway callbacks and returns it read back."""
+    path = output_dir or fresh_dir(spark, f"gateway_events_{role.lower()}")
+    events = governance.governed_gateway_events(table(spark, source_dir, "gateway_events"), role)
+    events.write.mode("overwrite").parquet(path)
+    return spark.read.schema(RAW_GATEWAY_EVENTS).parquet(path).select(*events.columns)

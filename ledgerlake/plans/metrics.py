@@ -12,9 +12,10 @@ from ledgerlake.functions.dates import payment_day, truncate_day
 from ledgerlake.functions.money import format_money
 from ledgerlake.operators import aggregates
 from ledgerlake.operators.filters import lookback_filter, status_filter
-from ledgerlake.plans.inputs import AS_OF, LOOKBACK_DAYS, payments
+from ledgerlake.plans.inputs import AS_OF, LOOKBACK_DAYS, payments, table
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources.sinks import partitioned_write
+from ledgerlake.streaming.lateness import late_events_by_day
 
 METRIC_COLUMNS = ("authorized_at", "merchant_id", "currency", "amount_captured", "fees_amount", "status")
 
@@ -130,3 +131,8 @@ def failure_reasons_by_merchant_day_job(spark: SparkSession, source_dir: str) ->
         spark, source_dir, ("authorized_at", "merchant_id", "failure_reason", "amount_authorized", "status")
     )
     return aggregates.failure_reasons_by_merchant_day(df)
+
+
+def stream_late_events_by_day_job(spark: SparkSession, source_dir: str, delay_seconds: int = 3600) -> DataFrame:
+    """Events that a watermark of one hour would drop, per day of arrival and merchant."""
+    return late_events_by_day(table(spark, source_dir, "payment_stream"), delay_seconds)

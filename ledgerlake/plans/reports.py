@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import aggregates, joins, windows
+from ledgerlake.operators import aggregates, customers, joins, windows
 from ledgerlake.plans.inputs import payments, table
 
 DAILY_COLUMNS = ("authorized_at", "merchant_id", "amount_captured", "status")
@@ -179,3 +179,13 @@ def merchant_balance_by_day_job(spark: SparkSession, source_dir: str) -> DataFra
     return daily.withColumn("net_amount", net).withColumn(
         "balance", F.sum("net_amount").over(so_far).cast("decimal(28,2)")
     )
+
+
+def failed_payment_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each failed payment with the later one that made it good within a day."""
+    return customers.failed_payment_recovery(payments(spark, source_dir, once=False))
+
+
+def customer_retention_by_week_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each weekly cohort pay again in later weeks."""
+    return customers.customer_retention_by_week(payments(spark, source_dir, once=False))

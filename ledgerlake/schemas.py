@@ -82,6 +82,12 @@ GATEWAY_EVENTS = _struct(
     ("payload", StringType()),
 )
 
+GATEWAY_ROUTES = _struct(
+    ("payment_id", StringType()),
+    ("gateway_name", StringType()),
+    ("sent_at", TimestampNTZType()),
+)
+
 PAYMENT_STREAM = _struct(
     ("payment_id", StringType()),
     ("merchant_id", StringType()),
@@ -117,6 +123,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "merchants": MERCHANTS,
     "payment_methods": PAYMENT_METHODS,
     "gateway_events": GATEWAY_EVENTS,
+    "gateway_routes": GATEWAY_ROUTES,
     "payment_stream": PAYMENT_STREAM,
     "payment_changes": PAYMENT_CHANGES,
 }

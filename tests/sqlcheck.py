@@ -15,6 +15,7 @@ TABLES = (
     "merchants",
     "payment_methods",
     "gateway_events",
+    "gateway_routes",
     "payment_stream",
     "payment_changes",
 )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from rows import frame
 
 from ledgerlake.functions.masking import masked_email
-from ledgerlake.operators.governance import country_row_filter, governed_customers, mask_pii
-from ledgerlake.schemas import CUSTOMERS
+from ledgerlake.operators.governance import country_row_filter, governed_customers, governed_gateway_events, mask_pii
+from ledgerlake.schemas import CUSTOMERS, GATEWAY_EVENTS
 
 # Made-up contact details for the test.
 EMAILS = ["alice@x.com", "a@x.com", "no-at-sign", "ab@c@d.com", None, " Bo@X.COM", "x@@"]
@@ -60,3 +61,27 @@ def test_strict_email_mask_hides_unmatched_values(spark):
     df = customers(spark).select("customer_id", masked_email("email", strict=True).alias("m"))
     got = [r.m for r in df.orderBy("customer_id").collect()]
     assert got == ["a***@x.com", "***", "***", "a***@d.com", None, " ***@X.COM", "***"]
+
+
+def test_card_data_is_masked_inside_payloads(spark):
+    # Made-up callbacks.
+    texts = {
+        "object": '{"a":1.5,"card":{"bin":"4111","more":{"x":1},"none":null},"z":[1,null]}',
+        "null": '{"card":null}', "text": '{"card":"4111"}', "other case": '{"Card":{"bin":"1"}}', "list": "[1]", "bad": '{"card":',
+    }
+    raw = spark.createDataFrame([(k, None, "gw", v) for k, v in texts.items()], GATEWAY_EVENTS)
+
+    def payloads(df):
+        return {r.event_id: r.p for r in df.select("event_id", F.to_json("payload").alias("p")).collect()}
+
+    masked = payloads(governed_gateway_events(raw))
+    assert masked == {
+        "object": '{"a":1.5,"card":{"bin":"***","more":"***","none":null},"z":[1,null]}',
+        "null": '{"card":null}', "text": '{"card":"***"}', "other case": '{"Card":{"bin":"1"}}', "list": "[1]", "bad": None,
+    }
+    open_ = payloads(governed_gateway_events(raw, "PAYMENTS_ANALYST"))
+    assert open_ == {k: v for k, v in texts.items() if k != "bad"} | {"bad": None}
+    again = raw.select("event_id", "received_at", "gateway_name").join(
+        spark.createDataFrame(list(masked.items()), "event_id string, payload string"), "event_id"
+    )
+    assert payloads(governed_gateway_events(again)) == masked

@@ -58,6 +58,10 @@ JOBS = {
     "failure_reasons_by_merchant_day": metrics.failure_reasons_by_merchant_day_job,
     "gateway_payment_mismatches": gateway.gateway_payment_mismatches_job,
     "gateway_health_by_day": gateway.gateway_health_by_day_job,
+    "captured_without_callback": gateway.captured_without_callback_job,
+    "failed_payment_recovery": reports.failed_payment_recovery_job,
+    "customer_retention_by_week": reports.customer_retention_by_week_job,
+    "stream_late_events_by_day": metrics.stream_late_events_by_day_job,
 }
 
 
