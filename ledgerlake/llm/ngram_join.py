@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import map_texts
 from ledgerlake.llm.components import connected_components, written
 from ledgerlake.llm.shingles import shingle_set, word_numbers
 from ledgerlake.sources.tables import parquet_scan, table_path
@@ -37,6 +38,8 @@ COMMON_SHARE, COMMON_LEAST = 64, 32
 # others take the ordinary way, with the same result.
 COMMON_LIMIT = 1_000_000
 COMMON_RANK = 2**31 - 1
+# Shingles that one hash range holds, about; more text makes more ranges, not larger ones.
+RANGE_SHINGLES = 4_000_000
 # Sets of one cluster that meet in one task; larger clusters are joined block by block.
 BLOCK_SETS = 4096
 
@@ -231,17 +234,17 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     spark = documents.sparkSession
     docs = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     described = written(
-        docs.mapInArrow(_describe, "doc_id long, set_id long, n_shingles long, common long, hits long"), "shingle-sets"
+        map_texts(docs, _describe, "doc_id long, set_id long, n_shingles long, common long, hits long"), "shingle-sets"
     )
     members = described.filter("n_shingles is not null").select("doc_id", "set_id", "n_shingles")
     often = described.filter("common is not null").groupBy("common").agg(F.sum("hits").alias("hits"))
     often = often.orderBy(F.desc("hits"), "common").limit(COMMON_LIMIT).toPandas()["common"]
     common = np.sort(often.to_numpy(dtype=np.int64).view(np.uint64))
 
-    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = members.agg(F.sum("n_shingles")).first()[0] or 0
+    ranges = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE_SHINGLES))
     shared = (
-        docs.select("text")
-        .mapInArrow(_by_range(ranges, common), "part long, keys binary, owners binary, runs binary")
+        map_texts(docs.select("text"), _by_range(ranges, common), "part long, keys binary, owners binary, runs binary")
         .groupBy("part")
         .applyInArrow(_shared, "set_id long, holders int, shingle long")
     )
