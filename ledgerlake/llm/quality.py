@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import map_texts
 from ledgerlake.llm.shingles import word_numbers
 from ledgerlake.sources.tables import parquet_scan, table_path
 
@@ -129,7 +130,7 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def train_quality_scorer(documents: DataFrame, text_column: str = "text") -> np.ndarray | None:
     """Scorer weights from the votes over all documents; None for a table without texts."""
     texts = documents.select(F.col(text_column).alias("text")).filter("text is not null and text <> ''")
-    tallied = texts.mapInArrow(_vote_codes, "votes long").groupBy("votes").count().orderBy("votes").collect()
+    tallied = map_texts(texts, _vote_codes, "votes long").groupBy("votes").count().orderBy("votes").collect()
     if not tallied:
         return None
     codes = np.array([r.votes for r in tallied])
@@ -138,7 +139,7 @@ def train_quality_scorer(documents: DataFrame, text_column: str = "text") -> np.
     good = dict(zip(codes.tolist(), fit_label_model(patterns, counts), strict=True))
     share = TRAINING_DOCUMENTS / counts.sum()
     drawn = texts.filter(F.xxhash64("text") / F.lit(2.0**64) + 0.5 <= share) if share < 1 else texts
-    rows = drawn.mapInArrow(_training_rows, "votes long, features binary").collect()
+    rows = map_texts(drawn, _training_rows, "votes long, features binary").collect()
     if not rows:
         return None
     seen = np.frombuffer(b"".join(bytes(r.features) for r in rows), dtype=np.float32).reshape(len(rows), -1)
@@ -163,7 +164,7 @@ def score_quality(documents: DataFrame, weights: np.ndarray | None, id_column: s
             columns = [batch.column(0).cast(pa.int64()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "quality"])
 
-    scored = documents.select(id_column, text_column).mapInArrow(score, "doc_id long, quality double")
+    scored = map_texts(documents.select(id_column, text_column), score, "doc_id long, quality double")
     return scored.withColumn("keep", F.col("quality") >= KEEP_FROM)
 
 

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.llm.batches import map_texts
 from ledgerlake.llm.runs import NUMBER, SPACE, Memo, character_classes, layouts
 from ledgerlake.sources.tables import parquet_scan, table_path
 
@@ -215,7 +216,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, id_column: str = "do
                 [batch.column(0).cast(pa.int64()), sizes, pa.array(counter(texts))], names=["doc_id", "n_bytes", "n_tokens"]
             )
 
-    return documents.select(id_column, text_column).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return map_texts(documents.select(id_column, text_column), count, "doc_id long, n_bytes long, n_tokens long")
 
 
 def count_document_tokens_job(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
