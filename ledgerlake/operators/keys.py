@@ -2,64 +2,61 @@
 
 A global ``row_number`` would run in a single task, and ``monotonically_increasing_id`` changes
 with partitioning. Instead the ids to number are range-partitioned and sorted by the natural
-order, materialised with ``checkpoint()`` (so the sampled range bounds cannot move between
-passes), counted per partition, and numbered as the partition's offset plus the row's position
-within it. Only one count per partition reaches the driver.
+order, stored with their places (so the sampled range bounds cannot move between passes),
+counted per partition, and numbered as the partition's offset plus the row's position within it. Only one count per partition reaches the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.session import work_root
+from ledgerlake.sources.sinks import stored
 
 _POSITION_BITS = 33
+# Partition and position of a row in a stored layout.
+LAYOUT_COLUMNS = ("_part", "_position")
 
 
-def range_layout(df: DataFrame, order: Sequence[str], distinct: bool = False) -> DataFrame:
-    """``df`` range-partitioned and sorted by ``order``, materialised with ``checkpoint()``.
-
-    The result can be filtered and then numbered with ``number_rows``; its partitions and
-    row order no longer change between passes. With ``distinct``, identical rows are dropped
-    first, in a hash aggregation whose map side removes copies inside each task, so even a
-    row delivered millions of times reaches the range shuffle once per task.
+def range_layout(
+    df: DataFrame, order: Sequence[str], distinct: bool = False, last: Column | None = None
+) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, stored with each row's place.
+
+    ``LAYOUT_COLUMNS`` hold the partition and the position in it, so later passes read only the
+    columns they need and always see the same layout. Rows for which ``last`` is true stand after
+    the others of their partition: without them, the others still have positions without gaps.
+    With ``distinct``, identical rows are dropped first, in a hash aggregation whose map side
+    removes copies inside each task, so even a row delivered millions of times reaches the range
+    shuffle once per task.
     """
-    work_root(df.sparkSession)
-    sort = [F.asc_nulls_first(c) for c in order]
+    ranges = [F.asc_nulls_first(c) for c in order]
     source = df.distinct() if distinct else df
-    return source.repartitionByRange(*sort).sortWithinPartitions(*sort).checkpoint(eager=True)
+    laid_out = source.repartitionByRange(*ranges).sortWithinPartitions(*([] if last is None else [last]), *ranges)
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    part, place = LAYOUT_COLUMNS
+    return stored(laid_out.select("*", F.spark_partition_id().alias(part), position.alias(place)), "key-layout")
 
 
 def number_rows(laid_out: DataFrame, name: str, start: int = 0) -> DataFrame:
-    """Numbers the rows of a ``range_layout`` result (possibly filtered) in layout order.
+    """Numbers the rows of a ``range_layout`` result, with or without its last rows, in layout order.
 
     Row ``i`` of partition ``p`` gets ``start + (rows in partitions before p) + i + 1``.
     """
-    columns = laid_out.columns
-    mono = F.monotonically_increasing_id()
-    placed = laid_out.select(
-        "*",
-        F.shiftright(mono, _POSITION_BITS).cast("int").alias("_part"),
-        (mono.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))).alias("_pos"),
-    )
-    counts = dict(
-        (r["_part"], r["count"]) for r in placed.groupBy("_part").count().collect()
-    )
+    part, place = LAYOUT_COLUMNS
+    columns = [c for c in laid_out.columns if c not in LAYOUT_COLUMNS]
+    counts = {r[part]: r["count"] for r in laid_out.groupBy(part).count().collect()}
     if not counts:
-        return placed.select(*columns, F.lit(None).cast("bigint").alias(name))
+        return laid_out.select(*columns, F.lit(None).cast("bigint").alias(name))
     # Offsets indexed by partition id: an array literal, so each row's lookup is constant-time.
     offsets, running = [], start
-    for part in range(max(counts) + 1):
+    for p in range(max(counts) + 1):
         offsets.append(running)
-        running += counts.get(part, 0)
+        running += counts.get(p, 0)
     offset_of = F.array(*(F.lit(o).cast("bigint") for o in offsets))
-    return placed.select(
-        *columns,
-        (offset_of[F.col("_part")] + F.col("_pos") + F.lit(1)).cast("bigint").alias(name),
-    )
+    return laid_out.select(*columns, (offset_of[F.col(part)] + F.col(place) + F.lit(1)).cast("bigint").alias(name))
 
 
 def sequential_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:

@@ -20,7 +20,7 @@ from ledgerlake.operators import quality
 from ledgerlake.operators.calendar import date_dimension, date_range
 from ledgerlake.operators.history import initial_versions
 from ledgerlake.operators.joins import resolve_fact_keys
-from ledgerlake.operators.keys import assign_surrogate_keys, number_rows, range_layout
+from ledgerlake.operators.keys import LAYOUT_COLUMNS, assign_surrogate_keys, number_rows, range_layout
 from ledgerlake.plans.etl import conform_payments
 from ledgerlake.plans.inputs import AS_OF, table
 from ledgerlake.schemas import (
@@ -68,7 +68,7 @@ def build_star(
 
     Payments count once per id. Source rows that break a NOT NULL or length rule are
     quarantined with their reasons; payments whose customer or merchant row was quarantined
-    get a NULL key for it. The checked payments are de-duplicated, laid out and checkpointed
+    get a NULL key for it. The checked payments are de-duplicated, laid out and stored
     once, so the payment source is scanned a single time for the quarantine, the key
     numbering and the fact.
     """
@@ -79,7 +79,9 @@ def build_star(
         conform_payments(table(spark, source_dir, "payments"), load_time),
         quality.SOURCE_RULES["payments"][1],
     )
-    pays, bad_pays = quality.split_checked(range_layout(checked, ["payment_id"], distinct=True))
+    layout = range_layout(checked, ["payment_id"], distinct=True, last=F.size("_reasons") > 0)
+    pays, bad_pays = quality.split_checked(layout)
+    bad_pays = bad_pays.drop(*LAYOUT_COLUMNS)
     customers, bad_customers = quality.constraint_split(
         table(spark, source_dir, "customers"), quality.SOURCE_RULES["customers"][1]
     )
@@ -289,7 +291,8 @@ def clustered_fact_write_job(
     return spark.read.parquet(path)
 
 
-DEV_TABLES = tuple(SOURCE_SCHEMAS)
+# Routes are the gateways' own log, not a table that development works on.
+DEV_TABLES = tuple(name for name in SOURCE_SCHEMAS if name != "gateway_routes")
 
 
 def clone_tables(spark: SparkSession, source_dir: str, target_dir: str) -> dict[str, str]:

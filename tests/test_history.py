@@ -15,7 +15,7 @@ from ledgerlake.operators.history import (
     scd2_merge,
 )
 from ledgerlake.operators.joins import customer_as_of, resolve_fact_keys
-from ledgerlake.operators.keys import assign_surrogate_keys, sequential_ids
+from ledgerlake.operators.keys import assign_surrogate_keys, number_rows, range_layout, sequential_ids
 from ledgerlake.operators.merges import dimension_upsert, fact_merge
 from ledgerlake.schemas import CUSTOMER_SNAPSHOTS, CUSTOMERS, MERCHANTS, PAYMENT_CHANGES
 from ledgerlake.sources.tables import read_source
@@ -165,3 +165,12 @@ def test_resolve_fact_keys_current_or_in_effect(spark):
     current = {r.payment_id: r.customer_key for r in resolve_fact_keys(pays, dims).collect()}
     assert in_effect == {"a": 1, "b": 2, "c": None}
     assert current == {"a": 2, "b": 2, "c": None}
+
+
+def test_rows_put_last_leave_no_gaps(spark):
+    ids = spark.range(100).withColumn("bad", F.col("id") % 3 == 0).repartition(7)
+    laid_out = range_layout(ids, ["id"], last=F.col("bad"))
+    good = [r.id for r in number_rows(laid_out.where("not bad"), "k", start=10).orderBy("k").collect()]
+    keys = [r.k for r in number_rows(laid_out.where("not bad"), "k", start=10).orderBy("k").collect()]
+    assert good == [i for i in range(100) if i % 3]
+    assert keys == list(range(11, 11 + len(good)))
