@@ -22,7 +22,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """``node``, ``component`` for every node of a link: the smallest node it can reach.
+    """``node``, ``component``, once for every node of a link: the smallest node it can reach.
 
     Each pass points every node at its smallest neighbour and rewrites the links between the
     nodes pointed at, until none is left; the pointers are then followed backwards. Nodes should
@@ -47,7 +47,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         end = later.select(F.col("node").alias("to"), "component")
         moved = earlier.join(end, "to", "left").select("node", F.coalesce("component", "to").alias("component"))
-        return written(moved.unionByName(later), "components")
+        # A node that stays in the links for several passes has a pointer in each, all to one component.
+        return written(moved.unionByName(later).distinct(), "components")
 
     last = pointers[-1].select("node", F.col("to").alias("component"))
     found = reduce(follow, reversed(pointers[:-1]), last)

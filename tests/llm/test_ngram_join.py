@@ -89,5 +89,17 @@ def test_components_of_chains_and_stars(spark):
     rng = random.Random(3)
     chain, star = rng.sample(range(10**12), 40), rng.sample(range(10**12), 60)
     links = [*zip(chain, chain[1:], strict=False), *((star[0], x) for x in star), (None, 3), (star[1], star[0])]
-    got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
-    assert got == dict.fromkeys(chain, min(chain)) | dict.fromkeys(star, min(star))
+    table = spark.createDataFrame(links, "a long, b long")
+    expected = sorted((dict.fromkeys(chain, min(chain)) | dict.fromkeys(star, min(star))).items())
+    assert sorted(map(tuple, connected_components(table).collect())) == expected
+
+
+def test_nodes_of_several_passes_come_once(spark):
+    assert sorted(map(tuple, connected_components(spark.createDataFrame([(5, 2), (5, 9)], "a long, b long")).collect())) == [(2, 2), (5, 2), (9, 2)]
+    rng = random.Random(7)
+    nodes = rng.sample(range(10**12), 600)
+    stars = [nodes[i : i + 6] for i in range(0, 600, 6)]
+    links = [(star[0], x) for star in stars for x in star[1:]]
+    rng.shuffle(links)
+    got = connected_components(spark.createDataFrame(links, "a long, b long").repartition(5)).collect()
+    assert sorted(map(tuple, got)) == sorted((x, min(star)) for star in stars for x in star)
