@@ -1,9 +1,10 @@
 """Personal data in texts: fixed patterns, and identifiers found by the company they keep.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. These seeds then teach
-where identifiers stand: each word before one, with the shape of what follows, is a context. In
-turns, contexts gain confidence from the identifiers they hold and identifiers from their
-contexts; strings that no pattern knows but trusted contexts hold are reported too.
+where identifiers stand: the word before one is a context, and so is the word after it, whatever
+the identifier looks like. In turns, contexts gain confidence from the identifiers they hold and
+identifiers from their contexts; strings that no pattern knows but trusted contexts hold are
+reported too. They need a digit, an at sign or an underscore to be considered.
 
 Everything is a column expression or a join, so texts never leave Spark's own engine.
 """
@@ -28,14 +29,18 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone", "context")
-# Phone and card numbers with blanks, and any word with a digit or an at sign, may be identifiers.
-MENTION = rf"(?:{PHONE}|{CARD})(?=[.,;:!?)]*(?:\s|$))|(?:(?<!\S)|\G)[^\s0-9@]*+[0-9@]\S*+"
+# Groups of digits, as in phone numbers without a plus sign.
+GROUPS = r"\(?[0-9]++(?:(?:\)\x20?|[\x20.-])\(?[0-9]++)*+"
+# Numbers with blanks, and any word with a digit, an at sign or an underscore, may be identifiers.
+MENTION = rf"(?:{PHONE}|{GROUPS})(?=[.,;:!?)]*(?:\s|$))|(?:(?<!\S)|\G)[^\s0-9@_]*+[0-9@_]\S*+"
+# Years, counts and versions have fewer letters and digits; their contexts are kept apart.
+IDENTIFIER_LENGTH = 5
 ROUNDS = 3
 # A context needs about this many known identifiers to outweigh its doubt.
 DOUBT = 2.0
 CONFIDENT = 0.8
 SLICE = 128
-SPAN = "array<struct<start:int,end:int,kind:int,value:string,before:string>>"
+SPAN = "array<struct<start:int,end:int,kind:int,value:string,before:string,after:string>>"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -65,7 +70,7 @@ def _starts(steps: Column) -> Column:
 
 
 def matched_spans(text: Column, pattern: str, kind: int, possible: Column, keep: Callable[[Column], Column]) -> Column:
-    """Start, end, kind and text of each match that passes ``keep``, and what stands before it.
+    """Start, end, kind and text of each match that passes ``keep``, and what stands around it.
 
     Positions count characters. They follow from the lengths of the matches and of the text
     between them.
@@ -84,6 +89,7 @@ def matched_spans(text: Column, pattern: str, kind: int, possible: Column, keep:
                     F.lit(kind).alias("kind"),
                     value.alias("value"),
                     F.right(p.gaps[i], F.lit(40)).alias("before"),
+                    F.left(p.gaps[i + 1], F.lit(40)).alias("after"),
                 ),
             )
 
@@ -123,17 +129,18 @@ def trusted_identifiers(mentions: DataFrame) -> DataFrame:
 
     ``mentions`` has ``context``, ``value`` and ``known``. A context's confidence is the mean of
     its distinct identifiers' confidence, lowered while they are few; an identifier's is the
-    chance that at least one of its contexts is right, and 1 for a known one.
+    chance that at least one of its other contexts is right, and 1 for a known one. So no context
+    gains confidence from what it lent itself.
     """
     pairs = mentions.groupBy("context", "value").agg(F.max(F.col("known").cast("double")).alias("known"))
     pairs = written(pairs.withColumn("sure", F.col("known")), "identifier-contexts")
     for _ in range(ROUNDS):
         contexts = pairs.groupBy("context").agg((F.sum("sure") / (F.count("*") + DOUBT)).alias("trust"))
         seen = written(pairs.drop("sure", "trust").join(written(contexts, "context-trust"), "context"), "trusted-contexts")
-        values = seen.groupBy("value").agg(
-            F.greatest(F.max("known"), 1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("sure")
-        )
-        pairs = written(seen.join(written(values, "identifier-trust"), "value"), "identifier-contexts")
+        values = seen.groupBy("value").agg(F.sum(F.log(1 - F.col("trust"))).alias("doubt"))
+        others = F.least(F.col("doubt") - F.log(1 - F.col("trust")), F.lit(0.0))
+        pairs = seen.join(written(values, "identifier-trust"), "value")
+        pairs = written(pairs.withColumn("sure", F.greatest("known", 1 - F.exp(others))).drop("doubt"), "identifier-contexts")
     return pairs.filter((F.col("known") == 0) & (F.col("trust") >= CONFIDENT)).select("context", "value")
 
 
@@ -144,12 +151,13 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
     Spans found by context never overlap those of the patterns.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    shape = lambda v: F.regexp_replace(F.regexp_replace(v, r"\p{L}+", "a"), "[0-9]", "0")
-    word = lambda before: F.lower(F.regexp_extract(before, r"(\p{L}+)[^\p{L}]*$", 1))
+    short = lambda v: F.when(F.length(F.regexp_replace(v, r"[^\p{L}0-9]", "")) < IDENTIFIER_LENGTH, "short")
+    before = F.lower(F.regexp_extract("m.before", r"(\p{L}+)[^\p{L}]*$", 1))
+    after = F.lower(F.regexp_extract("m.after", r"^[^\p{L}]*(\p{L}+)", 1))
     found = documents.select(
         F.col(id_column).alias("doc_id"),
         known_identifiers(text).alias("known"),
-        matched_spans(text, MENTION, 4, text.rlike("[0-9@]"), lambda _: F.lit(True)).alias("mentions"),
+        matched_spans(text, MENTION, 4, text.rlike("[0-9@_]"), lambda _: F.lit(True)).alias("mentions"),
     )
     found = written(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
     mentions = (
@@ -161,16 +169,18 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
             F.col("m.start").alias("start"),
             (F.col("m.start") + F.length("value")).alias("end"),
             "value",
-            F.concat_ws(" ", word(F.col("m.before")), shape(F.col("value"))).alias("context"),
+            F.array(*[F.concat_ws(" ", *c, short(F.col("value"))) for c in ((before, F.lit("_")), (F.lit("_"), after))]).alias("contexts"),
             is_known(F.col("value")).alias("known"),
         )
+        .withColumn("context", F.explode("contexts"))
+        .drop("contexts")
     )
     new = trusted_identifiers(mentions)
     more = (
         mentions.filter("not known")
         .join(new, ["context", "value"])
         .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "end", F.lit(4).alias("kind"), "value", F.lit("").alias("before"))).alias("more"))
+        .agg(F.collect_set(F.struct("start", "end", F.lit(4).alias("kind"), "value", F.lit("").alias("before"), F.lit("").alias("after"))).alias("more"))
     )
     apart = F.expr("filter(more, m -> not exists(known, k -> k.start < m.end and m.start < k.end))")
     spans = F.array_sort(F.concat("known", F.coalesce(apart, F.array().cast(SPAN))))

@@ -56,3 +56,15 @@ def test_context_finds_unknown_identifiers(spark):
     extra = {(r.doc_id, s.value, s.start) for r in got for s in r.spans if s.kind == 4}
     assert extra == {(30, misread, 8)}
     assert personal_data.personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_context_finds_formats_that_no_pattern_knows(spark):
+    rng = random.Random(4)
+    seeds = [f"u{i}@mail.example" for i in range(15)] + [f"10.0.{i}.{rng.randrange(256)}" for i in range(15)]
+    unknown = ["(555) 010-9999", "555 010 4321", "QQ-123456-C", "maria_k", "@lenakurz"]
+    texts = [f"{word} please contact {x} {rng.choice(['soon', 'today', 'first'])}" for word, x in zip("abcdefghijklmnopqrstuvwxyzabcd", seeds, strict=True)]
+    texts += [f"you may contact {x}, or wait" for x in unknown]
+    texts += ["contact 12 people", "order 5550104 shipped", "part AB-778899 fits", "snake_case names"]
+    got = personal_data.personal_data(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {(r.doc_id, s.value) for r in got for s in r.spans if s.kind == 4} == {(30 + i, x) for i, x in enumerate(unknown)}
+    assert all(texts[r.doc_id][s.start : s.end] == s.value for r in got for s in r.spans)
