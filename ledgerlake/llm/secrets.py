@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,16 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "learned")
 # Candidates are runs of key characters of this length with a digit and a letter.
 CANDIDATE_LENGTH = 16
+PART = re.compile(rf"[A-Za-z0-9+]{{{CANDIDATE_LENGTH},}}")
 # Findings of each label that the network learns from, at most, drawn by hash.
 TRAINING_FINDINGS = 1500
 LEAST_FINDINGS = 30
 RECALL = 0.98
 BEFORE, INSIDE, AFTER = 20, 40, 12
+# Longer candidates are read in windows that begin this far apart.
+STEP = 20
+# The shortest match of a rule; a window with less of one only touches its edge.
+LEAST_MATCH = 12
 FILTERS, WIDTH, SIZE = 16, 5, 8
 REPLACEMENT = "[SECRET]"
 
@@ -111,6 +117,39 @@ def window(text: str, start: int, end: int) -> bytes:
     return bytes(b if (b := ord(c)) < 128 else 1 for c in row)
 
 
+def window_places(start: int, end: int) -> list[tuple[int, int]]:
+    """Start and end of the windows that together read a whole candidate."""
+    last = max(start, end - INSIDE)
+    return [(at, min(end, at + INSIDE)) for at in (*range(start, last, STEP), last)]
+
+
+def windows(text: str, start: int, end: int) -> Iterator[bytes]:
+    """All that the network reads of a candidate: every window, and long parts of a long one by themselves.
+
+    A key at the end of a path is thus also seen without the path.
+    """
+    yield from (window(text, a, b) for a, b in window_places(start, end))
+    if end - start > INSIDE:
+        for part in PART.finditer(text, start, end):
+            yield from (window(part[0], a, b) for a, b in window_places(0, len(part[0])))
+
+
+def _labelled_windows(start: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int, int]]:
+    """The windows of a run, and 1 for those that hold a rule's match; windows at its edge are left out."""
+    matches = [(max(s, start) - start, min(e, end) - start) for _, s, e in spans if s < end and start < e]
+    if end - start <= INSIDE or not matches:
+        yield from ((a, b, int(bool(matches))) for a, b in window_places(start, end))
+        return
+    matched = np.zeros(end - start + 1, dtype=np.int64)
+    for s, e in matches:
+        matched[s + 1 : e + 1] = 1
+    matched = np.cumsum(matched)
+    for a, b in window_places(start, end):
+        held = matched[b - start] - matched[a - start]
+        if held == 0 or held >= LEAST_MATCH:
+            yield a, b, int(held > 0)
+
+
 @dataclass
 class SecretNetwork:
     """Embedding, one convolution with maximum pooling, one output; all in numpy."""
@@ -187,14 +226,14 @@ def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
         for text, spans, runs in zip(texts, *scan_texts(texts, 12), strict=True):
             for start, end in runs:
-                secret = any(s < end and start < e for _, s, e in spans)
-                rows.append(window(text, start, end))
-                labels.append(int(secret))
+                for a, b, secret in _labelled_windows(start, end, spans):
+                    rows.append(window(text, a, b))
+                    labels.append(secret)
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(labels, pa.int32())], names=["seen", "secret"])
 
 
 def labelled_findings(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """``seen`` (a candidate in its surroundings) and ``secret`` (1 or 0), each text's once."""
+    """``seen`` (a window of a candidate in its surroundings) and ``secret`` (1 or 0), each text's once."""
     return map_texts(documents.select(text_column), _findings, "seen binary, secret int").distinct()
 
 
@@ -214,7 +253,10 @@ def fit_secret_network(findings: DataFrame) -> SecretNetwork | None:
 
 
 def find_secrets(texts: list[str], network: SecretNetwork | None) -> list[list[Span]]:
-    """All spans of each text by start; learned ones never overlap those of the rules."""
+    """All spans of each text by start; learned ones never overlap those of the rules.
+
+    A candidate is as likely a secret as the likeliest of its windows.
+    """
     found, runs = scan_texts(texts)
     if network is None:
         return found
@@ -226,13 +268,14 @@ def find_secrets(texts: list[str], network: SecretNetwork | None) -> list[list[S
         and re.search("[0-9]", texts[k][s:e])
         and re.search("[A-Za-z]", texts[k][s:e])
     ]
-    for at in range(0, len(asked), 4096):
-        block = asked[at : at + 4096]
-        rows = np.frombuffer(b"".join(window(texts[k], s, e) for k, s, e in block), dtype=np.uint8)
-        sure = network.probabilities(rows.reshape(len(block), -1).astype(np.int64)) >= max(network.threshold, 0.5)
-        for (k, s, e), yes in zip(block, sure, strict=True):
-            if yes:
-                found[k].append(("learned", s, e))
+    sure = np.zeros(len(asked))
+    for block in batched(((i, row) for i, (k, s, e) in enumerate(asked) for row in windows(texts[k], s, e)), 4096):
+        rows = np.frombuffer(b"".join(row for _, row in block), dtype=np.uint8)
+        likely = network.probabilities(rows.reshape(len(block), -1).astype(np.int64))
+        np.maximum.at(sure, [i for i, _ in block], likely)
+    for (k, s, e), yes in zip(asked, sure >= max(network.threshold, 0.5), strict=True):
+        if yes:
+            found[k].append(("learned", s, e))
     for spans in found:
         spans.sort(key=lambda x: (x[1], KINDS.index(x[0])))
     return found

@@ -66,6 +66,22 @@ def test_network_finds_unseen_keys():
     assert secrets.redacted(text, spans) == "see [SECRET] and [SECRET] and preparationtheory-2024"
 
 
+def test_keys_at_the_end_of_long_runs():
+    rng = random.Random(8)
+    network = secrets.train_secret_network(*made_up_findings(rng, 1200))
+    path = "theory/another/preparing/mention/ingoring/theother/nation-2024/ortheing/"
+    key = "Zq8Kw3Xv9Rt5" * 2
+    assert secrets.find_secrets([f"see {path} end", f"see {path}{key} end"], network) == [[], [("learned", 4, 4 + len(path + key))]]
+
+
+def test_windows_are_labelled_by_what_they_hold(spark):
+    path, key = "theory/another/preparing/mention/" * 4, "0f1e2d3c" * 5
+    found = secrets.labelled_findings(spark.createDataFrame([(1, f"see {path}{key} end", None)], SCHEMA)).collect()
+    inside = {bytes(r.seen)[secrets.BEFORE : secrets.BEFORE + secrets.INSIDE].decode(): r.secret for r in found}
+    assert inside[path[: secrets.INSIDE]] == 0 and inside[key] == 1
+    assert all((key[:12] in text) == label for text, label in inside.items() if text != key[20:])
+
+
 def test_training_on_documents_and_redaction(spark):
     rng = random.Random(6)
     hexes = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(60)]
