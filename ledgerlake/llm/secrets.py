@@ -273,7 +273,7 @@ def find_secrets(texts: list[str], network: SecretNetwork | None) -> list[list[S
         rows = np.frombuffer(b"".join(row for _, row in block), dtype=np.uint8)
         likely = network.probabilities(rows.reshape(len(block), -1).astype(np.int64))
         np.maximum.at(sure, [i for i, _ in block], likely)
-    for (k, s, e), yes in zip(asked, sure >= max(network.threshold, 0.5), strict=True):
+    for (k, s, e), yes in zip(asked, sure >= network.threshold, strict=True):
         if yes:
             found[k].append(("learned", s, e))
     for spans in found:

@@ -66,6 +66,17 @@ def test_network_finds_unseen_keys():
     assert secrets.redacted(text, spans) == "see [SECRET] and [SECRET] and preparationtheory-2024"
 
 
+def test_recall_holds_for_low_thresholds():
+    rng = random.Random(8)
+    network = secrets.train_secret_network(*made_up_findings(rng, 1200))
+    # The same network with lower probabilities throughout: its threshold falls to one in a thousand.
+    network.shift += np.log(0.001 / 0.999) - np.log(network.threshold / (1 - network.threshold))
+    network.threshold = 0.001
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    texts = [f"some words {''.join(rng.choices(letters, k=rng.randrange(20, 40)))} more" for _ in range(600)]
+    assert sum(map(bool, secrets.find_secrets(texts, network))) >= 0.95 * len(texts)
+
+
 def test_keys_at_the_end_of_long_runs():
     rng = random.Random(8)
     network = secrets.train_secret_network(*made_up_findings(rng, 1200))
