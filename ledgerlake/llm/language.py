@@ -253,14 +253,22 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_column: str
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """The same columns, without the documents whose language cannot be determined."""
+    """The same columns, without the documents that have no letters and so no language.
+
+    Every text with a letter stays, however unlikely its language, and also when the model knows
+    no language.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     place = documents.columns.index(text_column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = predict_languages(batch.column(place).to_pylist(), shared.value)
-            yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
+            texts = batch.column(place).to_pylist()
+            if shared.value.languages:
+                kept = [name != UNDETERMINED for name in predict_languages(texts, shared.value)[0]]
+            else:
+                kept = [any(map(str.isalpha, text or "")) for text in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return map_texts(documents, keep, documents.schema)
 

@@ -58,3 +58,10 @@ def test_odd_rows(spark, sf_0_001):
     assert all(0 <= r.score <= 1 for r in got)
     none = language.train_language_model(train.filter(F.lit(False)), language.vocabulary_path())
     assert {r.lang_pred for r in language.identify_language(odd, none).collect()} == {"und"}
+
+
+def test_texts_with_letters_stay_without_labels(spark):
+    rows = [(1, "plain words", None), (2, "12 34 ...", None), (3, None, None), (4, "7 é", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs, language.vocabulary_path())
+    assert sorted(r.doc_id for r in language.keep_identified(docs, model).collect()) == [1, 4]
