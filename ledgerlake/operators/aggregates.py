@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import payment_day
-from ledgerlake.operators.filters import status_filter
+from ledgerlake.operators.filters import CAPTURED, status_filter
 from ledgerlake.schemas import MONEY_SUM
 
 
@@ -195,3 +195,39 @@ def failure_reasons_by_merchant_day(payments: DataFrame) -> DataFrame:
             F.sum("amount_authorized").alias("amount_authorized"),
         )
     )
+
+
+def metrics_by_any_level(
+    payments: DataFrame, customers: DataFrame, merchants: DataFrame, methods: DataFrame
+) -> DataFrame:
+    """Counts, captured amount and distinct customers for all 16 combinations of four attributes.
+
+    ``level`` names the attributes a row is grouped by, so a NULL value inside a group is told
+    from an attribute left out. Payments (each once) are first summed per customer, merchant,
+    method and currency: the joins and the copies made for the levels work on those sums.
+    """
+    captured = F.col("status") == CAPTURED
+    keys = ["customer_id", "merchant_id", "payment_method_id", "currency"]
+    sums = payments.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.count_if(captured).alias("captured_count"),
+        F.sum(F.when(captured, F.col("amount_captured"))).alias("amount_captured"),
+    )
+    named = (
+        sums.join(merchants.select("merchant_id", "category"), "merchant_id", "left")
+        .join(customers.select("customer_id", "country_code"), "customer_id", "left")
+        .join(methods.select("payment_method_id", "method_name"), "payment_method_id", "left")
+    )
+    attributes = ["category", "country_code", "method_name", "currency"]
+    level = F.concat_ws(",", *(F.when(F.grouping(a) == 0, F.lit(a)) for a in attributes))
+    return (
+        named.cube(*attributes)
+        .agg(
+            level.alias("level"),
+            F.sum("txn_count").alias("txn_count"),
+            F.sum("captured_count").alias("captured_count"),
+            F.sum("amount_captured").cast(MONEY_SUM).alias("amount_captured"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+        .select("level", *attributes, "txn_count", "captured_count", "amount_captured", "customers")
+    )

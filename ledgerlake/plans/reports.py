@@ -7,12 +7,16 @@ aggregating, which is what keeps them small.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import aggregates, customers, joins, windows
-from ledgerlake.plans.inputs import payments, table
+from ledgerlake.operators import aggregates, customers, joins, refunds, shifts, windows
+from ledgerlake.plans.inputs import AS_OF, payments, table
 
+# The first day of the month whose books AS_OF closes.
+FIRST_DAY = date(2025, 3, 1)
 DAILY_COLUMNS = ("authorized_at", "merchant_id", "amount_captured", "status")
 
 
@@ -189,3 +193,29 @@ def failed_payment_recovery_job(spark: SparkSession, source_dir: str) -> DataFra
 def customer_retention_by_week_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers of each weekly cohort pay again in later weeks."""
     return customers.customer_retention_by_week(payments(spark, source_dir, once=False))
+
+
+def refund_root_payment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each refund with the first payment behind it, however many refunds of refunds lie between."""
+    return refunds.refund_roots(payments(spark, source_dir, once=False))
+
+
+def refund_funding_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The captured payments that pay for each refund, first in, first out, and what is not covered."""
+    return refunds.refund_funding(payments(spark, source_dir, once=False))
+
+
+def merchant_level_shifts_job(
+    spark: SparkSession, source_dir: str, first_day: date = FIRST_DAY, last_day: date = AS_OF.date() - timedelta(days=1)
+) -> DataFrame:
+    """Merchants whose daily number of captured payments moved to a new level in a period."""
+    captured = payments(spark, source_dir, ("merchant_id", "authorized_at"), captured_only=True)
+    return shifts.merchant_level_shifts(captured, first_day, last_day)
+
+
+def metrics_by_any_level_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, captures and customers for every combination of category, country, method and currency."""
+    return aggregates.metrics_by_any_level(
+        payments(spark, source_dir, ("customer_id", "merchant_id", "payment_method_id", "currency", "status", "amount_captured")),
+        *(table(spark, source_dir, name) for name in ("customers", "merchants", "payment_methods")),
+    )

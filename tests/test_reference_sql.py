@@ -31,6 +31,10 @@ JOBS = {
     "merchant_balance_by_day": reports.merchant_balance_by_day_job,
     "orphan_keys": reports.orphan_keys_job,
     "refund_link": reports.refund_link_job,
+    "refund_root_payment": reports.refund_root_payment_job,
+    "refund_funding": reports.refund_funding_job,
+    "merchant_level_shifts": reports.merchant_level_shifts_job,
+    "metrics_by_any_level": reports.metrics_by_any_level_job,
     "conform_payments": etl.conform_payments_job,
     "constraint_check": etl.constraint_check_job,
     "load_star_schema": warehouse.load_star_schema_job,
