@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 def parse_payload(text: Column | str) -> Column:
     """JSON text to a ``VARIANT``; NULL when the text is not exactly one JSON value.
 
-    The parser stops after the first value, whatever follows. Text that also parses as the only
-    element of an array and as the only field of an object has nothing after its value.
+    The parser stops after the first value, whatever follows. The text is therefore parsed as the
+    first of two elements, its own hash being the second: if that is found in its place, the text
+    was one value. Each text is parsed once.
     """
     text = F.col(text) if isinstance(text, str) else text
-    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(element.isNotNull() & field.isNotNull(), F.try_parse_json(text))
+    mark = F.hex(F.xxhash64(text))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    value = lambda r: F.when(F.try_variant_get(r.both, "$[1]", "string") == r.mark, F.try_variant_get(r.both, "$[0]", "variant"))
+    return F.transform(F.array(F.struct(both.alias("both"), mark.alias("mark"))), value)[0]
 
 
 def payload_text(payload: Column | str, path: str) -> Column:

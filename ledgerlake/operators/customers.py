@@ -30,7 +30,7 @@ def failed_payment_recovery(payments: DataFrame) -> DataFrame:
         )
     )
     paid = F.struct(F.col("authorized_at").alias("at"), F.col("payment_id").alias("id"))
-    captured = status_filter(payments).where(usable).select(*pair, F.to_date("authorized_at").alias("day"), paid.alias("paid"))
+    captured = status_filter(payments).where(usable).select(*pair, F.to_date("authorized_at").alias("day"), paid.alias("paid")).distinct()
     first = captured.groupBy(*pair, "day").agg(F.min("paid").alias("paid"))
     events = (
         failed.where(usable)

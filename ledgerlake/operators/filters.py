@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import days_before, ntz_literal
+from ledgerlake.functions.dates import ntz_literal, time_offset
 
 CAPTURED = "CAPTURED"
 
@@ -32,5 +32,5 @@ def lookback_filter(
     There is no upper bound unless ``bounded``, which also drops rows at or after ``as_of``:
     what an extract taken at ``as_of`` would have seen, for replaying past loads.
     """
-    out = df.where(F.col(column) >= ntz_literal(days_before(as_of, days)))
+    out = df.where(F.col(column) >= time_offset(ntz_literal(as_of), "DAY", -days))
     return out.where(F.col(column) < ntz_literal(as_of)) if bounded else out

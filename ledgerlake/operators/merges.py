@@ -49,7 +49,7 @@ def dimension_upsert(dim: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def latest_change(
     changes: DataFrame, key: str = "payment_id", order: Sequence[str] = ("changed_at", "change_id")
 ) -> DataFrame:
-    """The latest change row per key by ``order``, as a partial aggregation (no sort)."""
+    """The latest change row per key by ``order``, combined within each task before the shuffle."""
     others = [c for c in changes.columns if c != key]
     latest = F.max_by(F.struct(*others), F.struct(*order))
     return changes.groupBy(key).agg(latest.alias("_last")).select(key, "_last.*")

@@ -158,6 +158,11 @@ def constraint_check_job(
 
 
 def _stage_figures(df: DataFrame, stage: str) -> tuple[DataFrame, Observation]:
+    """``df`` observed as its rows stream past; only filters and projections may follow before a write.
+
+    The figures of a write's own tasks count once, however often a task runs. Before a shuffle, a
+    stage repeated for a lost executor would add its rows again.
+    """
     obs = Observation(stage)
     observed = df.observe(
         obs,
@@ -175,11 +180,14 @@ def load_metrics_job(
     The figures are observed metrics: they are collected by the writes themselves, as the
     rows stream past, without another pass over the data. Stages: ``source`` (every payments
     row read), ``landed`` (the extract) and ``loaded`` (each landed payment once, passing the
-    fact's length rule on currency).
+    fact's length rule on currency). The recent payments are stored before they are joined, so
+    that the source is counted by a write too.
     """
     root = work_dir or fresh_dir(spark, "load_run")
     source, source_obs = _stage_figures(table(spark, source_dir, "payments"), "source")
-    landed, landed_obs = _stage_figures(extract(spark, source_dir, as_of, source_payments=source), "landed")
+    landing_write(lookback_filter(source, as_of), f"{root}/recent_payments")
+    recent = parquet_scan(spark, f"{root}/recent_payments", PAYMENTS)
+    landed, landed_obs = _stage_figures(extract(spark, source_dir, as_of, source_payments=recent), "landed")
     landing_write(landed, f"{root}/landing")
 
     landing = parquet_scan(spark, f"{root}/landing", LANDING)

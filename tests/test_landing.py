@@ -33,14 +33,14 @@ def test_payments_with_their_attributes(spark, odd):
     assert got.columns == [*PAYMENTS.fieldNames(), *(name for _, _, name in LANDING_ATTRIBUTES)]
     rows = Counter(map(tuple, got.collect()))
     expected = joined(spark, odd, pays)
-    assert rows.keys() == expected.keys() and len(rows) > 100
+    assert rows == expected and len(rows) > 100
 
 
 def test_recent_extract_and_its_staging_tables(spark, odd):
     recent = [p for p in source_rows(spark, odd, "payments") if p["authorized_at"] and p["authorized_at"] >= AS_OF - timedelta(days=7)]
     landed = etl.extract_payments_to_landing_job(spark, odd)
-    rows = {tuple(r) for r in landed.collect()}
-    assert rows == set(joined(spark, odd, recent)) and rows
+    rows = Counter(map(tuple, landed.collect()))
+    assert rows == joined(spark, odd, recent) and rows
     staged = {
         "customers": etl.stage_customers_job(spark, odd),
         "merchants": etl.stage_merchants_job(spark, odd),
@@ -90,3 +90,20 @@ def test_adhoc_sql_counts_every_payment_of_a_loaded_star(spark, odd, tmp_path):
     assert {tuple(r)[:4]: r.payments for r in got.collect()} == expected
     fresh = adhoc.adhoc_star_sql_job(spark, odd)
     assert sorted(fresh.collect(), key=repr) == sorted(got.collect(), key=repr)
+
+
+def test_load_figures_are_taken_by_the_writes_themselves(spark, odd, tmp_path, monkeypatch):
+    plans = []
+
+    def remember(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        df.write.mode("overwrite").parquet(path)
+
+    monkeypatch.setattr(etl, "landing_write", remember)
+    monkeypatch.setattr(etl, "staging_replace", remember)
+    figures = {r.stage: r for r in etl.load_metrics_job(spark, odd, str(tmp_path)).collect()}
+    # Nothing above the observed rows starts another stage, whose repeat would count rows twice.
+    assert len(plans) == 3
+    assert all("Exchange" not in plan.split("CollectMetrics")[0] for plan in plans)
+    assert figures["source"].row_count == len(source_rows(spark, odd, "payments"))
+    assert figures["landed"].row_count == spark.read.parquet(f"{tmp_path}/landing").count()

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import history, metrics, warehouse
-from ledgerlake.sources.sinks import partitioned_write
+from ledgerlake.sources.sinks import clustered_write, partitioned_write
 from ledgerlake.sources.tables import read_source
 
 
@@ -49,7 +49,7 @@ def test_clustered_files_are_sorted_and_disjoint(spark, sf_0_01, tmp_path):
             ranges.append((keys[0], keys[-1]))
     ranges.sort()
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
-        assert hi <= lo
+        assert hi < lo
 
 
 def test_restore_writes_a_new_table_and_leaves_the_log(spark, odd, tmp_path):
@@ -76,3 +76,17 @@ def test_dynamic_day_write_keeps_untouched_days(spark, odd, tmp_path):
         daily.where(F.col("payment_date") < F.lit(dt.date(2025, 3, 20)))
     )
     assert rows_of(back.where(F.col("payment_date") >= F.lit(dt.date(2025, 3, 20))).select(*daily.columns)) == rows_of(late)
+
+
+def test_only_a_key_too_large_for_one_file_is_spread(spark, tmp_path):
+    rows = [("hot", f"{i:04}") for i in range(600)] + [(f"k{i:02}", "x") for i in range(40)]
+    # These few rows would otherwise be put together in one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = clustered_write(spark.createDataFrame(rows, "k string, id string"), str(tmp_path / "c"), ["k"], "id", rows_per_file=100)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [pq.read_table(f).to_pylist() for f in glob.glob(f"{path}/*.parquet")]
+    holding = lambda k: sum(any(r["k"] == k for r in rows) for rows in files)
+    assert holding("hot") > 1 and all(holding(f"k{i:02}") == 1 for i in range(40))
+    assert sum(map(len, files)) == len(rows)
