@@ -3,7 +3,8 @@
 Texts are normalised to lower-case words of letters, digits and non-ASCII characters. Every run
 of 13 words of an item (the whole item if it is shorter) is a pattern of one Aho-Corasick
 automaton whose symbols are words, so each document is read once, whatever the number of items.
-Word positions lead back to offsets in the original text.
+Word positions lead back to offsets in the original text. A benchmark too large for one automaton
+is searched for in parts, and what they find is put together per text.
 """
 
 from __future__ import annotations
@@ -11,29 +12,32 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import map_texts
+from ledgerlake.llm.components import written
 from ledgerlake.sources.tables import parquet_scan, table_path
 
 WINDOW_WORDS = 13
 # A document counts as contaminated when at least one word in 20 lies in benchmark passages.
 CONTAMINATED_ONE_IN = 20
-# Benchmark words that one automaton holds (about 1 GB at most); larger sets take more automata,
-# built one after the other.
+# Benchmark words that one automaton holds, and that travel to a task at once (about 1 GB at most).
 AUTOMATON_WORDS = 500_000
-# Benchmark text that may travel to every task.
-BENCHMARK_CHARS = 100_000_000
 
 _FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isdigit() or 97 <= b <= 122 else 32 for b in range(256)
 )
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+RUNS = "array<struct<start:int,end:int>>"
+# Column of what other parts of the benchmark found in a text.
+ELSEWHERE = "_found_elsewhere"
 RESULT = "doc_id long, n_words long, n_hit long, items array<long>, spans array<struct<start:int,end:int>>"
 
 
@@ -76,33 +80,44 @@ class PassageFinder:
 
 
 @dataclass
-class Benchmark:
-    """All items; a worker keeps the automaton from task to task when one holds them."""
+class BenchmarkPart:
+    """Some of the items; a worker builds their automaton once and keeps it from task to task."""
 
     items: list[tuple[int, list[bytes]]]
 
     @cached_property
-    def groups(self) -> list[list[tuple[int, list[bytes]]]]:
-        return list(_groups(self.items))
+    def finder(self) -> PassageFinder:
+        return PassageFinder.of(self.items)
 
-    @cached_property
-    def only(self) -> PassageFinder:
-        return PassageFinder.of(self.groups[0])
+    def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[int | None]]:
+        """Runs of words that lie in passages, and the items these belong to."""
+        runs: list[tuple[int, int]] = []
+        found: set[int | None] = set()
+        for first, end, items in self.finder.find(words):
+            found.update(items)
+            if runs and first <= runs[-1][1]:
+                first = min(first, runs.pop()[0])
+            runs.append((first, end))
+        return runs, found
 
-    def finders(self) -> Iterator[PassageFinder]:
-        return iter([self.only]) if len(self.groups) == 1 else map(PassageFinder.of, self.groups)
 
+def benchmark_parts(benchmark: DataFrame, item_column: str = "item_id", text_column: str = "text") -> Iterator[BenchmarkPart]:
+    """The benchmark in parts of bounded size, read one after the other; there is at least one.
 
-def _groups(items: list[tuple[int, list[bytes]]]) -> Iterator[list[tuple[int, list[bytes]]]]:
-    group, size = [], 0
-    for item in items:
-        if group and size + len(item[1]) > AUTOMATON_WORDS:
-            yield group
-            group, size = [], 0
-        group.append(item)
-        size += len(item[1])
-    if group:
-        yield group
+    An item too large for a part is cut, with an overlap that leaves every window whole.
+    """
+    held, size = [], 0
+    for item, text in benchmark.select(item_column, text_column).toLocalIterator():
+        words = text_words(text)
+        step = max(AUTOMATON_WORDS - WINDOW_WORDS + 1, WINDOW_WORDS)
+        for at in range(0, max(1, len(words) - WINDOW_WORDS + 1), step):
+            piece = words[at : at + step + WINDOW_WORDS - 1]
+            if held and size + len(piece) > AUTOMATON_WORDS:
+                yield BenchmarkPart(held)
+                held, size = [], 0
+            held.append((item, piece))
+            size += len(piece)
+    yield BenchmarkPart(held)
 
 
 def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
@@ -130,33 +145,50 @@ class Found:
         return self.n_hit > 0 and CONTAMINATED_ONE_IN * self.n_hit >= self.words
 
 
-def find_passages(texts: list[str | None], benchmark: Benchmark) -> list[Found]:
-    """Reads each text once per automaton."""
-    found = [Found(0, None, set()) for _ in texts]
-    for finder in benchmark.finders():
-        for text, known in zip(texts, found, strict=True):
-            words = text_words(text)
-            for first, end, items in finder.find(words):
-                if known.hit is None:
-                    known.hit = np.zeros(len(words), dtype=bool)
-                known.hit[first:end] = True
-                known.items.update(items)
-            known.words = len(words)
-    if not benchmark.groups:
-        for text, known in zip(texts, found, strict=True):
-            known.words = len(text_words(text))
+def find_passages(texts: list[str | None], part: BenchmarkPart, elsewhere: list[dict | None]) -> list[Found]:
+    """What of each text lies in passages of this part of the benchmark or was found before."""
+    found = []
+    for text, known in zip(texts, elsewhere, strict=True):
+        words = text_words(text)
+        runs, items = part.search(words)
+        if known:
+            runs = runs + [(r["start"], r["end"]) for r in known["runs"]]
+            items.update(known["items"])
+        hit = np.zeros(len(words), dtype=bool) if runs else None
+        for first, end in runs:
+            hit[first:end] = True
+        found.append(Found(len(words), hit, items))
     return found
 
 
-def load_benchmark(benchmark: DataFrame, item_column: str = "item_id", text_column: str = "text") -> Benchmark:
-    """The benchmark's items, which travel to every task; raises if they are too large for that."""
-    items, size = [], 0
-    for item, text in benchmark.select(item_column, text_column).toLocalIterator():
-        size += len(text or "")
-        if size > BENCHMARK_CHARS:
-            raise ValueError(f"the benchmark holds more than {BENCHMARK_CHARS} characters; pass its parts one by one")
-        items.append((item, text_words(text)))
-    return Benchmark(items)
+def _search_in_parts(documents: DataFrame, benchmark: DataFrame, text_column: str) -> tuple[DataFrame, Broadcast]:
+    """The documents with what all parts of the benchmark but the first found, and that first part.
+
+    Each part goes to the tasks by itself and returns only the texts it hits. Copies of a text
+    share one result.
+    """
+    context = documents.sparkSession.sparkContext
+    first, *others = (context.broadcast(part) for part in benchmark_parts(benchmark))
+    elsewhere = f"struct<runs:{RUNS},items:array<long>>"
+    if not others:
+        return documents.withColumn(ELSEWHERE, F.lit(None).cast(elsewhere)), first
+
+    def searching(part: Broadcast) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = [(key, *part.value.search(text_words(text))) for key, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True)]
+                rows = [(key, [{"start": s, "end": e} for s, e in runs], sorted(items - {None})) for key, runs, items in rows if runs]
+                types = [pa.string(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])), pa.list_(pa.int64())]
+                columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+                yield pa.RecordBatch.from_arrays(columns, names=["text_key", "runs", "items"])
+
+        keyed = documents.select(F.sha2(text_column, 256), text_column)
+        return map_texts(keyed, search, f"text_key string, runs {RUNS}, items array<long>")
+
+    hits = reduce(DataFrame.unionByName, map(searching, others)).groupBy("text_key")
+    together = F.struct(*(F.flatten(F.collect_set(c)).alias(c) for c in ("runs", "items"))).alias(ELSEWHERE)
+    hits = written(hits.agg(together), "benchmark-passages")
+    return documents.join(hits, F.sha2(documents[text_column], 256) == hits["text_key"], "left").drop("text_key"), first
 
 
 def benchmark_passages(
@@ -168,12 +200,12 @@ def benchmark_passages(
     with a null id counts for hits but is not listed. A null or blank document has no words.
     Repeated rows and rows with a null id stay; other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(load_benchmark(benchmark))
+    searched, first = _search_in_parts(documents.select(id_column, text_column), benchmark, text_column)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            found = find_passages(texts, shared.value)
+            found = find_passages(texts, first.value, batch.column(2).to_pylist())
             spans = [_spans(t, f.hit) if f.hit is not None else [] for t, f in zip(texts, found, strict=True)]
             columns = [
                 batch.column(0).cast(pa.int64()),
@@ -184,20 +216,20 @@ def benchmark_passages(
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_hit", "items", "spans"])
 
-    return map_texts(documents.select(id_column, text_column), scan, RESULT)
+    return map_texts(searched, scan, RESULT)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
-    """The same columns, without the documents that count as contaminated."""
-    shared = documents.sparkSession.sparkContext.broadcast(load_benchmark(benchmark))
-    place = documents.columns.index(text_column)
+    """The same columns, without the documents that count as contaminated; a null text never does."""
+    searched, first = _search_in_parts(documents, benchmark, text_column)
+    place, columns = documents.columns.index(text_column), documents.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = find_passages(batch.column(place).to_pylist(), shared.value)
-            yield batch.filter(pa.array([not f.contaminated for f in found], pa.bool_()))
+            found = find_passages(batch.column(place).to_pylist(), first.value, batch.column(len(columns)).to_pylist())
+            yield batch.select(columns).filter(pa.array([not f.contaminated for f in found], pa.bool_()))
 
-    return map_texts(documents, keep, documents.schema)
+    return map_texts(searched, keep, documents.schema)
 
 
 def is_contaminated(n_words: str = "n_words", n_hit: str = "n_hit") -> str:

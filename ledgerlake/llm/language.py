@@ -17,7 +17,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import map_texts
@@ -26,8 +26,8 @@ from ledgerlake.llm.shingles import _BASE, mix
 from ledgerlake.sources.tables import parquet_scan, table_path
 
 UNDETERMINED = "und"
-# Longer pieces of the vocabulary, and longer runs of letters, are not used whole.
-PIECE_LETTERS, WORD_LETTERS = 8, 32
+# Longer runs of letters are read in parts.
+WORD_LETTERS = 32
 # The model is fitted on about this many labelled documents of each language, drawn by a hash of
 # their id, and on the words those hold most often.
 TRAINING_DOCUMENTS, TRAINING_WORDS = 1000, 40_000
@@ -46,31 +46,45 @@ def _piece_numbers(letters: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """The letter pieces of a public vocabulary, found by number in a direct-address table.
+    """The letter pieces of a public vocabulary, found by number in direct-address tables.
 
-    Of pieces that fall on the same place of the table one is used: about 100 of 30,000 are not.
+    Pieces that fall on a place already taken go to a further table with places of its own.
     """
 
     BITS = 22
 
     def __init__(self, pieces: list[str]):
-        wanted = sorted({p for p in pieces if len(p) <= PIECE_LETTERS + 1 and p.replace("▁", "").isalpha() or p == "▁"})
-        grid = np.zeros((len(wanted), PIECE_LETTERS + 1), dtype=np.uint32)
-        for i, p in enumerate(wanted):
+        self.pieces = sorted({p for p in pieces if p.replace("▁", "").isalpha() or p == "▁"})
+        lengths = np.array([len(p) for p in self.pieces])
+        self.longest = int(lengths.max())
+        grid = np.zeros((len(lengths), self.longest), dtype=np.uint32)
+        for i, p in enumerate(self.pieces):
             grid[i, : len(p)] = [ord(c) for c in p]
-        lengths = np.array([len(p) for p in wanted])
-        self.pieces = wanted
-        self.keys = _piece_numbers(grid)[np.arange(len(wanted)), lengths - 1]
-        self.slots = np.full(1 << self.BITS, -1, dtype=np.int32)
-        self.slots[self._slot(self.keys)] = np.arange(len(wanted))
+        self.keys = _piece_numbers(grid)[np.arange(len(lengths)), lengths - 1]
+        self.tables: list[np.ndarray] = []
+        left = np.arange(len(lengths))
+        while len(left):
+            table = np.full(1 << self.BITS, -1, dtype=np.int32)
+            places = self._places(self.keys[left], len(self.tables))
+            table[places] = left
+            self.tables.append(table)
+            left = left[table[places] != left]
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return cls([model.id_to_piece(i) for i in range(model.get_piece_size())])
 
-    def _slot(self, numbers: np.ndarray) -> np.ndarray:
-        return (mix(numbers) >> np.uint64(64 - self.BITS)).astype(np.int64)
+    def _places(self, numbers: np.ndarray, table: int) -> np.ndarray:
+        return (mix(numbers + np.uint64(table)) >> np.uint64(64 - self.BITS)).astype(np.int64)
+
+    def find(self, numbers: np.ndarray) -> np.ndarray:
+        """The piece with each number, or -1."""
+        found = np.full(numbers.shape, -1, dtype=np.int32)
+        for k, table in enumerate(self.tables):
+            piece = table[self._places(numbers, k)]
+            found = np.where((piece >= 0) & (self.keys[piece] == numbers), piece, found)
+        return found
 
     def lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Word lengths, and per word, end and length the piece that stands there.
@@ -82,26 +96,29 @@ class Vocabulary:
         lengths = np.array([len(w) for w in marked])
         points = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         width = int(lengths.max())
-        grid = np.zeros((len(words), width + PIECE_LETTERS + 1), dtype=np.uint32)
+        grid = np.zeros((len(words), width + self.longest), dtype=np.uint32)
         grid[np.arange(grid.shape[1]) < lengths[:, None]] = points
-        found = np.full((len(words), width + 1, PIECE_LETTERS + 2), len(self.pieces) + 1, dtype=np.int32)
+        found = np.full((len(words), width + 1, self.longest + 1), len(self.pieces) + 1, dtype=np.int32)
         for start in range(width):
-            numbers = _piece_numbers(grid[:, start : start + PIECE_LETTERS + 1])
-            piece = self.slots[self._slot(numbers)]
-            known = (piece >= 0) & (self.keys[piece] == numbers)
-            for k in range(min(PIECE_LETTERS + 1, width - start)):
-                here = np.where(known[:, k], piece[:, k], len(self.pieces) + (k > 0))
+            piece = self.find(_piece_numbers(grid[:, start : start + min(self.longest, width - start)]))
+            for k in range(piece.shape[1]):
+                here = np.where(piece[:, k] >= 0, piece[:, k], len(self.pieces) + (k > 0))
                 found[:, start + k + 1, k + 1] = np.where(start + k < lengths, here, len(self.pieces) + 1)
         return lengths, found
 
 
 def forward(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Probability of each beginning of each word, summed over its segmentations."""
+    """Log-probability of each beginning of each word, summed over its segmentations.
+
+    Sums are taken relative to the beginning one letter shorter, so that long unlikely words
+    don't vanish. Places behind a word's end repeat its value.
+    """
     reach = np.zeros((found.shape[1], found.shape[0], weights.shape[1]))
-    reach[0] = 1
     for end in range(1, found.shape[1]):
-        for k in range(1, min(end, found.shape[2] - 1) + 1):
-            reach[end] += reach[end - k] * weights[found[:, end, k]]
+        total = weights[found[:, end, 1]]
+        for k in range(2, min(end, found.shape[2] - 1) + 1):
+            total = total + np.exp(reach[end - k] - reach[end - 1]) * weights[found[:, end, k]]
+        reach[end] = reach[end - 1] + np.log(np.where(total > 0, total, 1))
     return reach
 
 
@@ -125,7 +142,7 @@ class LanguageModel:
         for at in range(0, len(words), 4096):
             rows = order[at : at + 4096]
             lengths, found = self.vocabulary.lattice([words[i] for i in rows])
-            out[rows] = np.log(forward(found, self.weights)[lengths, np.arange(len(rows))])
+            out[rows] = forward(found, self.weights)[lengths, np.arange(len(rows))]
         return out
 
 
@@ -154,16 +171,16 @@ def _expected(vocabulary: Vocabulary, words: list[str], counts: np.ndarray, weig
     """How often each piece is used in the words, over all segmentations by probability."""
     lengths, found = vocabulary.lattice(words)
     before = forward(found, weights)[:, :, 0]
-    rows = np.arange(len(words))
-    after = np.zeros_like(before)
-    after[lengths, rows] = counts / before[lengths, rows]
+    # How often a piece ends at each place: always at the end of a word.
+    ending = np.zeros_like(before)
+    ending[lengths, np.arange(len(words))] = counts
     total = np.zeros(len(weights))
     for end in range(found.shape[1] - 1, 0, -1):
         for k in range(1, min(end, found.shape[2] - 1) + 1):
             piece = found[:, end, k]
-            through = weights[piece, 0] * after[end]
-            after[end - k] += through
-            total += np.bincount(piece, through * before[end - k], minlength=len(total))
+            used = np.exp(before[end - k] - before[end]) * weights[piece, 0] * ending[end]
+            ending[end - k] += used
+            total += np.bincount(piece, used, minlength=len(total))
     return total
 
 
@@ -209,10 +226,9 @@ def train_language_model(documents: DataFrame, vocabulary_path: str, label: str
         drawn = labelled.filter((F.xxhash64("key") / F.lit(2.0**64) + 0.5) <= share[F.col("label")])
         counted = map_texts(drawn.select("label", "text"), _count_words, "label string, word string, n long")
         counted = counted.groupBy("label", "word").agg(F.sum("n").alias("n"))
-        for name in sizes:
-            top = counted.filter(F.col("label") == name).orderBy(F.desc("n"), "word").limit(TRAINING_WORDS)
-            if found := {r.word: r.n for r in top.collect()}:
-                words[name] = Counter(found)
+        rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n"), "word"))
+        for row in counted.withColumn("rank", rank).filter(F.col("rank") <= TRAINING_WORDS).toLocalIterator():
+            words.setdefault(row.label, Counter())[row.word] = row.n
     return fit(Vocabulary.load(vocabulary_path), words)
 
 
@@ -252,27 +268,34 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_column: str
     return map_texts(documents.select(id_column, text_column), predict, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """The same columns, without the documents that have no letters and so no language.
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, text_column: str = "text", label_column: str = "lang"
+) -> DataFrame:
+    """The same columns, without documents that have no letters, and with missing labels predicted.
 
-    Every text with a letter stays, however unlikely its language, and also when the model knows
-    no language.
+    Every text with a letter stays, however unlikely its language. A label already given stays
+    too; without a known language there is nothing to fill in. Null texts have no letters.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    place = documents.columns.index(text_column)
+    place, label = documents.columns.index(text_column), documents.columns.index(label_column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(place).to_pylist()
-            if shared.value.languages:
-                kept = [name != UNDETERMINED for name in predict_languages(texts, shared.value)[0]]
-            else:
-                kept = [any(map(str.isalpha, text or "")) for text in texts]
-            yield batch.filter(pa.array(kept, pa.bool_()))
+            texts, labels = batch.column(place).to_pylist(), batch.column(label).to_pylist()
+            missing = [i for i, given in enumerate(labels) if given is None]
+            for i, name in zip(missing, predict_languages([texts[i] for i in missing], shared.value)[0], strict=True):
+                labels[i] = None if name == UNDETERMINED else name
+            field = batch.schema.field(label)
+            filled = batch.set_column(label, field, pa.array(labels, field.type))
+            yield filled.filter(pa.array([_has_letter(text or "") for text in texts], pa.bool_()))
 
     return map_texts(documents, keep, documents.schema)
 
 
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def is_held_out(key: Column) -> Column:
     """One document in five, by a checksum of its id, never trains the model."""
     return F.crc32(key.cast("string")) % 5 == 0

@@ -40,7 +40,10 @@ ROUNDS = 3
 DOUBT = 2.0
 CONFIDENT = 0.8
 SLICE = 128
-SPAN = "array<struct<start:int,end:int,kind:int,value:string,before:string,after:string>>"
+# The nearest words around a match, however far away.
+WORD_BEFORE, WORD_AFTER = r"(?<!\p{L})(\p{L}++)[^\p{L}]*+$", r"^[^\p{L}]*+(\p{L}++)"
+# Spans sort by start, then kind.
+SPAN = "array<struct<start:int,kind:int,end:int,value:string,before:string,after:string>>"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -69,12 +72,13 @@ def _starts(steps: Column) -> Column:
     )
 
 
-def matched_spans(text: Column, pattern: str, kind: int, possible: Column, keep: Callable[[Column], Column]) -> Column:
-    """Start, end, kind and text of each match that passes ``keep``, and what stands around it.
+def matched_spans(text: Column, pattern: str, kind: int, possible: Column, keep: Callable[[Column], Column], around: bool = False) -> Column:
+    """Start, kind, end and text of each match that passes ``keep``; with ``around`` also the words beside it.
 
     Positions count characters. They follow from the lengths of the matches and of the text
     between them.
     """
+    word = lambda gap, side: F.lower(F.regexp_extract(gap, side, 1)) if around else F.lit("")
     parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps"))
 
     def spans(p: Column) -> Column:
@@ -85,11 +89,11 @@ def matched_spans(text: Column, pattern: str, kind: int, possible: Column, keep:
                 p.found,
                 lambda value, i: F.struct(
                     (starts[i] + F.length(p.gaps[i])).alias("start"),
-                    (starts[i] + F.length(p.gaps[i]) + F.length(value)).alias("end"),
                     F.lit(kind).alias("kind"),
+                    (starts[i] + F.length(p.gaps[i]) + F.length(value)).alias("end"),
                     value.alias("value"),
-                    F.right(p.gaps[i], F.lit(40)).alias("before"),
-                    F.left(p.gaps[i + 1], F.lit(40)).alias("after"),
+                    word(p.gaps[i], WORD_BEFORE).alias("before"),
+                    word(p.gaps[i + 1], WORD_AFTER).alias("after"),
                 ),
             )
 
@@ -145,19 +149,17 @@ def trusted_identifiers(mentions: DataFrame) -> DataFrame:
 
 
 def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``spans`` (start, end, kind, value) of all personal data, one row per document.
+    """``doc_id`` and ``spans`` (start, kind, end, value) of all personal data, one row per document.
 
     A null text counts as empty. Repeated rows and null ids stay; other columns are ignored.
     Spans found by context never overlap those of the patterns.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     short = lambda v: F.when(F.length(F.regexp_replace(v, r"[^\p{L}0-9]", "")) < IDENTIFIER_LENGTH, "short")
-    before = F.lower(F.regexp_extract("m.before", r"(\p{L}+)[^\p{L}]*$", 1))
-    after = F.lower(F.regexp_extract("m.after", r"^[^\p{L}]*(\p{L}+)", 1))
     found = documents.select(
         F.col(id_column).alias("doc_id"),
         known_identifiers(text).alias("known"),
-        matched_spans(text, MENTION, 4, text.rlike("[0-9@_]"), lambda _: F.lit(True)).alias("mentions"),
+        matched_spans(text, MENTION, 4, text.rlike("[0-9@_]"), lambda _: F.lit(True), around=True).alias("mentions"),
     )
     found = written(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
     mentions = (
@@ -169,7 +171,7 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
             F.col("m.start").alias("start"),
             (F.col("m.start") + F.length("value")).alias("end"),
             "value",
-            F.array(*[F.concat_ws(" ", *c, short(F.col("value"))) for c in ((before, F.lit("_")), (F.lit("_"), after))]).alias("contexts"),
+            F.array(*[F.concat_ws(" ", *c, short(F.col("value"))) for c in ((F.col("m.before"), F.lit("_")), (F.lit("_"), F.col("m.after")))]).alias("contexts"),
             is_known(F.col("value")).alias("known"),
         )
         .withColumn("context", F.explode("contexts"))
@@ -180,7 +182,7 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
         mentions.filter("not known")
         .join(new, ["context", "value"])
         .groupBy("row")
-        .agg(F.collect_set(F.struct("start", "end", F.lit(4).alias("kind"), "value", F.lit("").alias("before"), F.lit("").alias("after"))).alias("more"))
+        .agg(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end", "value", F.lit("").alias("before"), F.lit("").alias("after"))).alias("more"))
     )
     apart = F.expr("filter(more, m -> not exists(known, k -> k.start < m.end and m.start < k.end))")
     spans = F.array_sort(F.concat("known", F.coalesce(apart, F.array().cast(SPAN))))

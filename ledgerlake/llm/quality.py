@@ -34,7 +34,7 @@ LABELLERS = (
 ROUNDS = 50
 BUCKETS = 4096
 SHAPES = 10 * len(LABELLERS)
-# Documents whose features the scorer is fitted on, about, drawn by a hash of their text.
+# Different texts that the scorer is fitted on, at most, the first in the order of their hashes.
 TRAINING_DOCUMENTS = 3000
 KEEP_FROM = 0.5
 
@@ -97,10 +97,11 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return good
 
 
-def fit_scorer(rows: np.ndarray, labels: np.ndarray, steps: int = 300, rate: float = 8.0) -> np.ndarray:
+def fit_scorer(rows: np.ndarray, labels: np.ndarray, copies: np.ndarray, steps: int = 300, rate: float = 8.0) -> np.ndarray:
     """Weights of a logistic regression on soft labels; the last one is the constant."""
     weights = np.zeros(rows.shape[1] + 1, dtype=np.float32)
-    importance = np.where(labels >= 0.5, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1)).astype(np.float32)
+    good, bad = copies @ labels, copies @ (1 - labels)
+    importance = (copies * np.where(labels >= 0.5, 0.5 / max(good, 1), 0.5 / max(bad, 1))).astype(np.float32)
     for _ in range(steps):
         wrong = (1 / (1 + np.exp(-(rows @ weights[:-1] + weights[-1]))) - labels) * importance
         weights -= rate * np.r_[wrong @ rows + 1e-5 * weights[:-1], wrong.sum()].astype(np.float32)
@@ -123,8 +124,18 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     places = 3 ** np.arange(len(LABELLERS))
     for batch in batches:
         rows = [(int(votes(v) @ places), features(t, v).tobytes()) for t, v in _judged(batch.column(0).to_pylist())]
-        columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["votes", "features"])
+        columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()), batch.column(1)]
+        yield pa.RecordBatch.from_arrays(columns, names=["votes", "features", "copies"])
+
+
+def draw_texts(texts: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit`` different texts in the order of their hashes, with their number of copies.
+
+    Copies are counted by hash alone, and those of drawn texts removed within each task.
+    """
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text")
+    first = F.broadcast(hashed.groupBy("hash").agg(F.count("*").alias("copies")).orderBy("hash").limit(limit))
+    return hashed.join(first, "hash").groupBy("hash", "copies").agg(F.min("text").alias("text")).select("text", "copies")
 
 
 def train_quality_scorer(documents: DataFrame, text_column: str = "text") -> np.ndarray | None:
@@ -137,13 +148,10 @@ def train_quality_scorer(documents: DataFrame, text_column: str = "text") -> np.
     counts = np.array([r["count"] for r in tallied], dtype=float)
     patterns = codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
     good = dict(zip(codes.tolist(), fit_label_model(patterns, counts), strict=True))
-    share = TRAINING_DOCUMENTS / counts.sum()
-    drawn = texts.filter(F.xxhash64("text") / F.lit(2.0**64) + 0.5 <= share) if share < 1 else texts
-    rows = map_texts(drawn, _training_rows, "votes long, features binary").collect()
-    if not rows:
-        return None
+    rows = map_texts(draw_texts(texts, TRAINING_DOCUMENTS), _training_rows, "votes long, features binary, copies long").collect()
     seen = np.frombuffer(b"".join(bytes(r.features) for r in rows), dtype=np.float32).reshape(len(rows), -1)
-    return fit_scorer(seen, np.array([good[r.votes] for r in rows], dtype=np.float32))
+    labels, copies = (np.array(x, dtype=np.float32) for x in ([good[r.votes] for r in rows], [r.copies for r in rows]))
+    return fit_scorer(seen, labels, copies)
 
 
 def score_quality(documents: DataFrame, weights: np.ndarray | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

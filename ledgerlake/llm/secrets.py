@@ -8,7 +8,9 @@ findings kept apart, and the threshold is the highest that still recalls the wan
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -32,7 +34,8 @@ CANDIDATE_LENGTH = 16
 PART = re.compile(rf"[A-Za-z0-9+]{{{CANDIDATE_LENGTH},}}")
 # Findings of each label that the network learns from, at most, drawn by hash.
 TRAINING_FINDINGS = 1500
-LEAST_FINDINGS = 30
+# Made-up findings of each label that are always among them.
+EXAMPLES = 400
 RECALL = 0.98
 BEFORE, INSIDE, AFTER = 20, 40, 12
 # Longer candidates are read in windows that begin this far apart.
@@ -237,19 +240,43 @@ def labelled_findings(documents: DataFrame, text_column: str = "text") -> DataFr
     return map_texts(documents.select(text_column), _findings, "seen binary, secret int").distinct()
 
 
-def fit_secret_network(findings: DataFrame) -> SecretNetwork | None:
-    """A network fitted on a bounded, hash-drawn sample of labelled findings.
+def example_findings(count: int = EXAMPLES, seed: int = 17) -> list[list[bytes]]:
+    """Windows of made-up keys, and of made-up paths, names and dates that are no secrets."""
+    rng = random.Random(seed)
+    letters = string.ascii_letters + string.digits
+    syllables = "an the ing or pre tion er con ver de re al en ti ly com mail web news host data test form user".split()
+    word = lambda: "".join(rng.choices(syllables, k=rng.randrange(1, 4))) + rng.choice(["", "", str(rng.randrange(10))])
+    key = lambda: "".join(rng.choices(rng.choice([letters, letters + "+/", string.ascii_uppercase + string.digits, "0123456789abcdef"]), k=rng.randrange(16, 64)))
+    harmless = lambda: rng.choice("/-_.").join(word() for _ in range(rng.randrange(3, 8))) + rng.choice(["", ".html", ".example.com", ".example.org", "-2024", "/2024-01-31", "_v2.1"])
+    found = []
+    for make, leads in ((key, ["key ", "use ", "token is ", "", "("]), (harmless, ["see ", "in ", "at ", "", "(", "user@", "http://"])):
+        texts = [(rng.choice(leads), make(), rng.choice([" ", ". ", ")", ""]) + word()) for _ in range(count)]
+        found.append([window("".join(parts), len(parts[0]), len(parts[0]) + len(parts[1])) for parts in texts])
+    return found
+
+
+def _as_rows(windows: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(windows), dtype=np.uint8).reshape(-1, BEFORE + INSIDE + AFTER).astype(np.int64)
 
-    None if either label has fewer than 30 findings: then only the rules apply.
+
+def fit_secret_network(findings: DataFrame) -> SecretNetwork:
+    """A network fitted on a bounded, hash-drawn sample of labelled findings and on made-up ones.
+
+    The made-up findings alone train a first network, so tables of any size get one. No rule knows
+    every secret: candidates labelled harmless that the first network takes for secrets teach nothing.
     """
-    held = []
-    for label in (1, 0):
-        drawn = findings.filter(F.col("secret") == label).orderBy(F.xxhash64("seen"), "seen").limit(TRAINING_FINDINGS)
-        held.append([bytes(r.seen) for r in drawn.collect()])
-    if min(map(len, held)) < LEAST_FINDINGS:
-        return None
-    rows = np.frombuffer(b"".join(held[0] + held[1]), dtype=np.uint8).reshape(-1, BEFORE + INSIDE + AFTER).astype(np.int64)
-    return train_secret_network(rows, np.repeat([1.0, 0.0], [len(held[0]), len(held[1])]))
+    secret, harmless = example_findings()
+    labels = lambda: np.repeat([1.0, 0.0], [len(secret), len(harmless)])
+    first = train_secret_network(_as_rows(secret + harmless), labels())
+    drawn = [
+        [bytes(r.seen) for r in findings.filter(F.col("secret") == label).orderBy(F.xxhash64("seen"), "seen").limit(TRAINING_FINDINGS).collect()]
+        for label in (1, 0)
+    ]
+    mixed = [bool(re.search(b"[0-9]", w) and re.search(b"[A-Za-z]", w)) for w in (seen[BEFORE : BEFORE + INSIDE] for seen in drawn[1])]
+    doubtful = (first.probabilities(_as_rows(drawn[1])) >= first.threshold) & np.array(mixed, dtype=bool)
+    secret += drawn[0]
+    harmless += [seen for seen, doubt in zip(drawn[1], doubtful, strict=True) if not doubt]
+    return train_secret_network(_as_rows(secret + harmless), labels())
 
 
 def find_secrets(texts: list[str], network: SecretNetwork | None) -> list[list[Span]]:
@@ -311,7 +338,7 @@ def secret_spans(documents: DataFrame, network: SecretNetwork | None, id_column:
 
 
 def redact_secrets(documents: DataFrame, network: SecretNetwork | None, text_column: str = "text") -> DataFrame:
-    """The same rows and columns with every secret in the text replaced."""
+    """The same rows and columns with every secret in the text replaced; null texts stay null."""
     shared = documents.sparkSession.sparkContext.broadcast(network)
     place = documents.columns.index(text_column)
 

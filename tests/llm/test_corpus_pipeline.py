@@ -5,6 +5,8 @@ Keys in these texts are made up for the test.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerlake.llm import decontamination, ngram_join
 from ledgerlake.llm.secrets import scan_texts
@@ -42,3 +44,23 @@ def test_run(spark, sf_0_001):
     mixed = corpus_pipeline.run(spark, sf_0_001)
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "mix_epoch", "mix_tokens"]
     assert mixed.count() > 0
+
+
+def test_missing_languages_are_filled_in(spark, sf_0_01):
+    docs = parquet_scan(spark, table_path(sf_0_01, "documents"))
+    hidden = docs.withColumn("lang", F.when(docs.doc_id % 4 > 0, docs.lang))
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify(spark, hidden, sf_0_01).collect()}
+    truth = {r.doc_id: r.lang for r in docs.filter("doc_id % 4 = 0 and lang is not null").collect() if r.doc_id in found}
+    assert len(set(truth.values())) > 2
+    assert sum(found[k] == lang for k, lang in truth.items()) >= 0.95 * len(truth)
+
+
+def test_empty_and_unusual_tables(spark, sf_0_001):
+    schema = "kind string, doc_id long, spans int, text string, component_id long, lang string, source string, items string"
+    rows = [("a", 1, 2, "Plain words about nothing much.", 9, None, None, "x"), ("a", 1, 2, "Plain words about nothing much.", 9, None, None, "x")]
+    for given in ([], [*rows, (None,) * 8, ("b", None, None, "see token=abcdefgh there", None, "en", "s", None)]):
+        docs = spark.createDataFrame(given, schema)
+        for name, stage in corpus_pipeline.STAGES:
+            docs = stage(spark, docs, sf_0_001)
+            assert name == "mix" or docs.columns == [c.split()[0] for c in schema.split(", ")]
+        assert {r.text for r in docs.collect()} <= {rows[0][3], "see [SECRET] there"}

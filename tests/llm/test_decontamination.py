@@ -42,7 +42,7 @@ def tables():
     return [(i, t, 1) for i, t in enumerate(texts)], items
 
 
-@pytest.mark.parametrize("automaton_words", [500_000, 45])
+@pytest.mark.parametrize("automaton_words", [500_000, 45, 15])
 def test_same_as_brute_force(spark, tables, automaton_words, monkeypatch):
     rows, items = tables
     monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", automaton_words)
@@ -59,3 +59,17 @@ def test_empty_tables_and_threshold(spark):
     assert benchmark_passages(docs.limit(0), items).count() == 0
     assert sorted(r.n_hit for r in benchmark_passages(docs, items.limit(0)).collect()) == [0, 0]
     assert benchmark_passages(docs, items).filter(is_contaminated()).count() == 1
+
+
+def test_dropping_is_the_same_in_parts(spark, tables, monkeypatch):
+    rows, items = tables
+    docs = spark.createDataFrame(rows + rows[-4:], "doc_id long, text string, item_id int")
+    items = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(decontamination.drop_contaminated(docs, items).collect(), key=repr)
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 30)
+    parts = list(decontamination.benchmark_parts(items))
+    assert len(parts) > 3 and all(sum(len(w) for _, w in part.items) <= 30 for part in parts)
+    assert parts[0].finder is parts[0].finder
+    dropped = decontamination.drop_contaminated(docs, items)
+    assert dropped.schema == docs.schema and sorted(dropped.collect(), key=repr) == whole
+    assert 0 < len(whole) < docs.count()

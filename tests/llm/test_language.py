@@ -19,7 +19,7 @@ def every_cut(word, chances, unknown):
     if not word:
         return 1.0
     total = 0.0
-    for n in range(1, min(len(word), language.PIECE_LETTERS + 1) + 1):
+    for n in range(1, len(word) + 1):
         chance = chances.get(word[:n], unknown if n == 1 else 0.0)
         total += chance * every_cut(word[n:], chances, unknown)
     return total
@@ -30,8 +30,9 @@ def test_sum_over_all_segmentations(vocabulary):
     weights = rng.random((len(vocabulary.pieces) + 2, 2)) / 100
     weights[-1] = 0
     model = language.LanguageModel(vocabulary, ["a", "b"], weights)
-    words = ["the", "straße", "x", "ñandú", "internation", "日本", "q" * 12]
+    words = ["the", "straße", "x", "ñandú", "internation", "日本", "q" * 12, "characteristics", "unterschiedlichen"]
     got = np.exp(model.word_scores(words))
+    assert {"▁characteristics", "▁unterschied"} & set(vocabulary.pieces)
     for k in range(2):
         chances = dict(zip(vocabulary.pieces, weights[:, k], strict=False))
         assert np.allclose(got[:, k], [every_cut("▁" + w, chances, weights[-2, k]) for w in words])
@@ -65,3 +66,28 @@ def test_texts_with_letters_stay_without_labels(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.train_language_model(docs, language.vocabulary_path())
     assert sorted(r.doc_id for r in language.keep_identified(docs, model).collect()) == [1, 4]
+
+
+def test_every_letter_piece_is_found(vocabulary):
+    lengths, found = vocabulary.lattice([p.removeprefix("▁") for p in vocabulary.pieces])
+    whole = {int(found[i, n, k]) for i, n in enumerate(lengths) for k in (n, n - 1) if 0 < k <= vocabulary.longest}
+    assert whole >= set(range(len(vocabulary.pieces))) - {vocabulary.pieces.index(p) for p in vocabulary.pieces if "▁" in p[1:] or p == "▁"}
+
+
+def test_unlikely_words_keep_a_score(vocabulary):
+    counts = {"a": {"the": 10**8}, "b": {"und": 10**12}}
+    model = language.fit(vocabulary, {name: language.Counter(words) for name, words in counts.items()})
+    names, sure = language.predict_languages(["日" * 32, "日" * 100_000, "the"], model)
+    assert np.isfinite(sure).all() and (sure >= 0).all() and (sure <= 1).all()
+    assert names[2] == "a" and set(names) <= {"a", "b"}
+
+
+def test_missing_labels_are_predicted(spark, sf_0_01):
+    documents = parquet_scan(spark, table_path(sf_0_01, "documents"))
+    hidden = documents.withColumn("lang", F.when(F.crc32(F.col("doc_id").cast("string")) % 3 > 0, F.col("lang")))
+    model = language.train_language_model(hidden, language.vocabulary_path())
+    filled = language.keep_identified(hidden, model)
+    given = documents.select("doc_id", F.col("lang").alias("given"))
+    rows = filled.join(hidden.filter("lang is null").select("doc_id"), "doc_id").join(given, "doc_id").filter("given is not null").collect()
+    assert len({r.given for r in rows}) > 2
+    assert sum(r.lang == r.given for r in rows) / len(rows) >= 0.95

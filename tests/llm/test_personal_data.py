@@ -26,17 +26,19 @@ def plain(text):
         (r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and luhn(digits(v))),
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
     ]
-    return sorted((*m.span(), k) for k, (p, keep) in enumerate(rules) for m in re.finditer(p, text) if keep(m[0]))
+    return sorted((m.start(), k, m.end()) for k, (p, keep) in enumerate(rules) for m in re.finditer(p, text) if keep(m[0]))
 
 
 def found(rows):
-    return {r.doc_id: [(s.start, s.end, s.kind) for s in r.spans if s.kind < 4] for r in rows}
+    return {r.doc_id: [(s.start, s.kind, s.end) for s in r.spans if s.kind < 4] for r in rows}
 
 
 def test_rules_equal_the_plain_patterns(spark):
     rng = random.Random(9)
     parts = ["a", "B.c", "@", "x@y.z", ".", "-", "%", "+", "1", "25", "255", "300", "0007", "4242424242424242", " ", "(", ")", "\n", "é", "🏽", "1.2.3.4", "+1 (555) 010-9999", "4000 0566 5566 5556"]
     texts = ["", *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(600))]
+    # Two kinds from the same place on, the longer one first.
+    texts += ["1.2.3.4@x.yy", "4242424242424242@x.yy", "+15550109999@sms.example"]
     texts += ["1 " * 60_000, "a" * 3000 + "@b" + ".c" * 50_000, "9" * 3000, "é x@y.zz 1.2.3.4\n" * 3000, "+1" + " 1" * 50_000]
     rows = [(i, t, None) for i, t in enumerate(texts)] + [(None, None, None)]
     got = personal_data.personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
@@ -68,3 +70,10 @@ def test_context_finds_formats_that_no_pattern_knows(spark):
     got = personal_data.personal_data(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()
     assert {(r.doc_id, s.value) for r in got for s in r.spans if s.kind == 4} == {(30 + i, x) for i, x in enumerate(unknown)}
     assert all(texts[r.doc_id][s.start : s.end] == s.value for r in got for s in r.spans)
+
+
+def test_context_words_count_however_far_away(spark):
+    gap = " .-" * 100
+    texts = [f"contact{gap} u{i}@mail.example" for i in range(30)] + [f"contact{gap} QQ-123456-C"]
+    got = personal_data.personal_data(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert [(r.doc_id, s.value) for r in got for s in r.spans if s.kind == 4] == [(30, "QQ-123456-C")]

@@ -99,10 +99,17 @@ def test_training_on_documents_and_redaction(spark):
     rows = [(i, f"words and thingsareverylong{i} token = {h} end", None) for i, h in enumerate(hexes)] + [(99, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     network = secrets.fit_secret_network(secrets.labelled_findings(docs))
-    assert network is not None
-    assert secrets.fit_secret_network(secrets.labelled_findings(docs.limit(5))) is None
     clean = secrets.redact_secrets(docs, network)
     assert clean.columns == docs.columns
     texts = {r.doc_id: r.text for r in clean.collect()}
     assert texts[99] is None
     assert all(plain(t or "") == [] and (t is None or t.startswith("words and things")) for t in texts.values())
+
+
+def test_small_tables_have_a_network_too(spark):
+    texts = ["see Zq8Kw3Xv9Rt5Hm2Lp7Jd now", "see theother/preparing/mention-2024.html now", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    for known in (docs, docs.limit(0)):
+        network = secrets.fit_secret_network(secrets.labelled_findings(known))
+        spans = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.secret_spans(docs, network).collect()}
+        assert spans == {0: [("learned", 4, 24)], 1: [], 2: []}
