@@ -36,7 +36,7 @@ def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
             runs: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
                 runs.update(_WORDS.findall(text or ""))
-            words = [w.translate(_LOWER) for w in runs]
+            words = [w.lower() if w.isascii() else w.translate(_LOWER) for w in runs]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(runs.values(), pa.int64())], names=["word", "n"])
 
     return map_texts(documents.select(text_column), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
