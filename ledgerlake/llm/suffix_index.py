@@ -30,7 +30,7 @@ class SuffixIndex:
         self.size, self.count = len(letters), len(words)
         self.alphabet, codes = np.unique(letters, return_inverse=True)
         order = self._suffix_order(codes, begins[1:] - 1)
-        before = codes[order - 1]
+        self.before = before = codes[order - 1]
         # Ranks of suffixes grouped by the letter before them: a place in this list is the rank
         # of the suffix one letter longer.
         by_letter = np.argsort(before, kind="stable")
@@ -98,6 +98,21 @@ class SuffixIndex:
             clean = self._match(codes, begins, clean[:, clean[1] > 0])
         return np.concatenate(found_query) + offset, np.concatenate(found_word)
 
+    def _letters_before(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Interval and letter for each letter that stands before one of an interval's suffixes.
+
+        Short intervals are read; for long ones every letter is tried, and may turn out absent.
+        """
+        letters = len(self.alphabet)
+        short = np.flatnonzero(high - low < letters)
+        sizes = (high - low)[short]
+        rows = np.arange(sizes.sum()) + np.repeat(low[short] - np.cumsum(sizes) + sizes, sizes)
+        read = np.unique(np.repeat(short, sizes) * letters + self.before[rows])
+        long = np.flatnonzero(high - low >= letters)
+        tried = (long[:, None] * letters + np.arange(letters)).ravel()
+        owner, letter = np.divmod(np.concatenate([read, tried]), letters)
+        return owner[letter > 0], letter[letter > 0]
+
     def _match(self, codes: np.ndarray, begins: np.ndarray, states: np.ndarray) -> np.ndarray:
         query, left, low, high = states
         return np.stack([query, left - 1, *self._extend(codes[begins[query] + left - 1], low, high)])
@@ -106,12 +121,9 @@ class SuffixIndex:
         """The states after one error at this place: a letter deleted, inserted or replaced."""
         some = states[:, states[1] > 0]
         deleted = np.stack([some[0], some[1] - 1, some[2], some[3]])
-        each = np.repeat(states, len(self.alphabet) - 1, axis=1)
-        letter = np.tile(np.arange(1, len(self.alphabet)), states.shape[1])
-        low, high = self._extend(letter, each[2], each[3])
-        present = low < high
-        query, left, letter = each[0, present], each[1, present], letter[present]
-        inserted = np.stack([query, left, low[present], high[present]])
+        owner, letter = self._letters_before(states[2], states[3])
+        query, left = states[0, owner], states[1, owner]
+        inserted = np.stack([query, left, *self._extend(letter, states[2, owner], states[3, owner])])
         other = (left > 0) & (codes[begins[query] + np.maximum(left, 1) - 1] != letter)
         replaced = inserted[:, other] - np.array([[0], [1], [0], [0]])
         return [deleted, inserted, replaced]
