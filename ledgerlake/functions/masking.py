@@ -6,6 +6,9 @@ transformations applied when building a view or export, not a security boundary
 
 from __future__ import annotations
 
+import hashlib
+import hmac
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +58,15 @@ def mask_email(c: Column | str, role: str, strict: bool = False) -> Column:
 def mask_phone(c: Column | str, role: str) -> Column:
     """The phone number as ``role`` may see it."""
     return _col(c) if sees_pii(role) else masked_phone(c)
+
+
+def pseudonym(c: Column | str, kind: str, secret: bytes) -> Column:
+    """A text that stands for a value of one ``kind``: its keyed hash (HMAC-SHA-256, in hex).
+
+    Equal values get equal texts. Only who knows ``secret`` can tell which value a text stands for
+    or find the text of a known value. NULL stays NULL.
+    """
+    key = hmac.digest(secret, kind.encode(), "sha256").ljust(hashlib.sha256().block_size, b"\0")
+    inner, outer = (F.lit(bytes(k ^ pad for k in key)) for pad in (0x36, 0x5C))
+    hashed = F.unhex(F.sha2(F.concat(inner, _col(c).cast("binary")), 256))
+    return F.sha2(F.concat(outer, hashed), 256)

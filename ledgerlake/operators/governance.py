@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.masking import mask_email, mask_phone, sees_pii
+from ledgerlake.functions.masking import mask_email, mask_phone, pseudonym, sees_pii
 from ledgerlake.functions.payload import mask_members, parse_payload
 
 # Roles that see every customer row.
@@ -17,6 +17,8 @@ ALL_ROWS_ROLES = ("ACCOUNTADMIN", "PAYMENTS_ANALYST")
 # The read-only role sees customers of one country.
 COUNTRY_LIMITED_ROLES = {"PAYMENTS_READONLY": "US"}
 DEFAULT_ROLE = "PAYMENTS_READONLY"
+# Columns that tell who a customer is.
+IDENTIFYING_COLUMNS = ("customer_id", "full_name", "email", "phone")
 
 
 def country_row_filter(df: DataFrame, role: str = DEFAULT_ROLE) -> DataFrame:
@@ -55,3 +57,11 @@ def governed_gateway_events(raw: DataFrame, role: str = DEFAULT_ROLE) -> DataFra
     """
     parsed = raw.select("event_id", "received_at", "gateway_name", parse_payload("payload").alias("payload"))
     return parsed if sees_pii(role) else parsed.withColumn("payload", mask_members("payload", "card"))
+
+
+def pseudonymized(df: DataFrame, secret: bytes) -> DataFrame:
+    """``df`` with every identifying column it has replaced by pseudonyms made with ``secret``.
+
+    Tables treated with the same secret still join with each other.
+    """
+    return df.withColumns({c: pseudonym(c, c, secret) for c in IDENTIFYING_COLUMNS if c in df.columns})

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import ntz_literal
+from ledgerlake.operators.joins import referenced
 from ledgerlake.operators.merges import latest_change
 from ledgerlake.schemas import CUSTOMER_ATTRIBUTES
 
@@ -52,6 +53,34 @@ def changes_as_of(
     )
 
 
+def change_log_audit(payments: DataFrame, changes: DataFrame) -> DataFrame:
+    """Payments that disagree with the last state their change log gives.
+
+    ``problem`` is ``NOT_DELETED`` for a payment the log deleted, ``MISSING`` for one it has and
+    ``payments`` lacks, and ``DIFFERENT`` where values differ; ``different_columns`` then names them.
+    Values are compared exactly, NULL being equal to NULL. Rows sharing a ``payment_id`` are copies.
+    Payments without a change are not judged, and only those with one are de-duplicated.
+    """
+    identified = changes.where(F.col("payment_id").isNotNull())
+    columns = list(PAYMENT_STATE_COLUMNS)
+    held = referenced(payments, identified.select("payment_id"), columns).select("payment_id", F.struct(*columns).alias("held"))
+    compared = latest_change(identified.select("payment_id", "change_id", "op", "changed_at", *columns)).join(held, "payment_id", "left")
+    deleted, missing = F.col("op").eqNullSafe("DELETE"), F.col("held").isNull()
+    differing = F.array_compact(
+        F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"held.{c}")), F.lit(c)) for c in columns))
+    )
+    problem = (
+        F.when(deleted, F.when(~missing, "NOT_DELETED"))
+        .when(missing, "MISSING")
+        .when(F.size(differing) > 0, "DIFFERENT")
+    )
+    judged = compared.select(
+        "payment_id", problem.alias("problem"), differing.alias("differing"), F.col("changed_at").alias("last_changed_at")
+    ).where("problem is not null")
+    named = F.when(F.col("problem") == "DIFFERENT", F.col("differing")).otherwise(F.array().cast("array<string>"))
+    return judged.select("payment_id", "problem", named.alias("different_columns"), "last_changed_at")
+
+
 def initial_versions(
     current: DataFrame,
     key: str = "customer_id",

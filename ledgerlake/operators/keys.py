@@ -40,6 +40,22 @@ def range_layout(
     return stored(laid_out.select("*", F.spark_partition_id().alias(part), position.alias(place)), "key-layout")
 
 
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Join conditions on ``keys``, a NULL being equal to NULL."""
+    return [left[k].eqNullSafe(right[k]) for k in keys]
+
+
+def across_parts(laid_out: DataFrame, group: Sequence[str], within: dict[str, Column], across: dict[str, Column]) -> DataFrame:
+    """``laid_out`` with ``across``, window values over its partitions' ``within`` aggregates per group.
+
+    A group has one row per partition it reaches into, so ordering them is little work.
+    """
+    part = LAYOUT_COLUMNS[0]
+    sums = laid_out.groupBy(*group, part).agg(*(c.alias(n) for n, c in within.items()))
+    carried = sums.select(*group, part, *(c.alias(n) for n, c in across.items()))
+    return laid_out.join(carried, same_keys(laid_out, carried, [*group, part])).select(laid_out["*"], *across)
+
+
 def number_rows(laid_out: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Numbers the rows of a ``range_layout`` result, with or without its last rows, in layout order.
 

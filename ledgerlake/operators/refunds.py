@@ -6,13 +6,11 @@ task: running totals are taken within range partitions and continued from one to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import referenced
-from ledgerlake.operators.keys import LAYOUT_COLUMNS, range_layout
+from ledgerlake.operators.keys import LAYOUT_COLUMNS, across_parts, range_layout, same_keys
 from ledgerlake.sources.sinks import stored
 
 MONEY_TOTAL = "decimal(38,2)"
@@ -63,21 +61,6 @@ def refund_roots(payments: DataFrame) -> DataFrame:
     )
 
 
-def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
-    return [left[k].eqNullSafe(right[k]) for k in keys]
-
-
-def _across_parts(laid_out: DataFrame, group: Sequence[str], within: dict[str, Column], across: dict[str, Column]) -> DataFrame:
-    """``laid_out`` with ``across``, window values over its partitions' ``within`` aggregates per group.
-
-    A group has one row per partition it reaches into, so ordering them is little work.
-    """
-    part = LAYOUT_COLUMNS[0]
-    sums = laid_out.groupBy(*group, part).agg(*(c.alias(n) for n, c in within.items()))
-    carried = sums.select(*group, part, *(c.alias(n) for n, c in across.items()))
-    return laid_out.join(carried, _same(laid_out, carried, [*group, part])).select(laid_out["*"], *across)
-
-
 def refund_funding(payments: DataFrame) -> DataFrame:
     """For each refund the captures that pay for it, first in, first out, per merchant and currency.
 
@@ -96,7 +79,7 @@ def refund_funding(payments: DataFrame) -> DataFrame:
     queue = [*_ACCOUNT, "is_refund"]
     laid_out = range_layout(queued, [*queue, "captured_at", "payment_id"], distinct=True)
     earlier = Window.partitionBy(*queue).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    carried = _across_parts(
+    carried = across_parts(
         laid_out, queue, {"_sum": F.sum("amount_captured")}, {"_before": F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).cast(MONEY_TOTAL)}
     )
     so_far = Window.partitionBy(part, *queue).orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
@@ -105,7 +88,7 @@ def refund_funding(payments: DataFrame) -> DataFrame:
     # Captures that begin behind the last refund pay for nothing.
     refunded = laid_out.where("is_refund").groupBy(*_ACCOUNT).agg(F.sum("amount_captured").alias("refunded"))
     needed = marks["mark"] - marks["amount_captured"] < refunded["refunded"]
-    marks = marks.join(refunded, [*_same(marks, refunded, _ACCOUNT), needed], "left_semi").select(
+    marks = marks.join(refunded, [*same_keys(marks, refunded, _ACCOUNT), needed], "left_semi").select(
         *_ACCOUNT,
         "mark",
         F.when(F.col("is_refund"), F.col("payment_id")).alias("refund"),
@@ -115,7 +98,7 @@ def refund_funding(payments: DataFrame) -> DataFrame:
     parts = Window.partitionBy(*_ACCOUNT).orderBy(part)
     later = parts.rowsBetween(1, Window.unboundedFollowing)
     first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col(place)))
-    carried = _across_parts(
+    carried = across_parts(
         laid_out,
         _ACCOUNT,
         {"_last": F.max("mark"), "_refund": first("refund"), "_capture": first("capture")},

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import ntz_literal, payment_day
 from ledgerlake.operators.filters import status_filter
-from ledgerlake.operators.history import changes_as_of, history_from_snapshots, initial_versions, scd2_merge
+from ledgerlake.operators.history import change_log_audit, changes_as_of, history_from_snapshots, initial_versions, scd2_merge
 from ledgerlake.operators.joins import customer_as_of
 from ledgerlake.sources.sinks import stored
 from ledgerlake.operators.merges import fact_merge
@@ -50,6 +50,11 @@ def restore_payments_as_of_job(
     return spark.read.parquet(path)
 
 
+def change_log_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments that lost a change or got a wrong one, by the state their change log gives."""
+    return change_log_audit(payments(spark, source_dir, once=False), table(spark, source_dir, "payment_changes"))
+
+
 def starting_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """One open version per customer, valid from the start of time."""
     return initial_versions(table(spark, source_dir, "customers"))

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import aggregates, customers, joins, refunds, shifts, windows
+from ledgerlake.operators import aggregates, customers, joins, refunds, shifts, velocity, windows
 from ledgerlake.plans.inputs import AS_OF, payments, table
 
 # The first day of the month whose books AS_OF closes.
@@ -195,6 +195,11 @@ def customer_retention_by_week_job(spark: SparkSession, source_dir: str) -> Data
     return customers.customer_retention_by_week(payments(spark, source_dir, once=False))
 
 
+def payment_velocity_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each payment's customer had done in the hour and day before it, for fraud rules."""
+    return velocity.payment_velocity(payments(spark, source_dir, once=False))
+
+
 def refund_root_payment_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each refund with the first payment behind it, however many refunds of refunds lie between."""
     return refunds.refund_roots(payments(spark, source_dir, once=False))

@@ -31,6 +31,8 @@ JOBS = {
     "merchant_balance_by_day": reports.merchant_balance_by_day_job,
     "orphan_keys": reports.orphan_keys_job,
     "refund_link": reports.refund_link_job,
+    "payment_velocity_features": reports.payment_velocity_features_job,
+    "change_log_audit": history.change_log_audit_job,
     "refund_root_payment": reports.refund_root_payment_job,
     "refund_funding": reports.refund_funding_job,
     "merchant_level_shifts": reports.merchant_level_shifts_job,
