@@ -7,7 +7,8 @@ tokens of a beginning of a word are known from the states passed, and a sequence
 tokenizer's own exactly if every two neighbours are what it makes of the two together.
 
 Long texts are cut after white space, where the machine is back in its first state whatever came
-before, so the counts of the parts add up.
+before, so the counts of the parts add up. Long words are cut anywhere: a chunk maps the state before
+it to the state behind it and the tokens between, and composing these maps gives the word's count.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -30,8 +31,13 @@ from ledgerlake.sources.tables import parquet_scan, table_path
 TOKEN_LIMIT = 2048
 # States kept at once; the transducer starts anew beyond them.
 STATE_LIMIT = 250_000
+# Bytes of a long word read at once, and the chunk maps kept for chunks that come again.
+CHUNK, MAP_LIMIT = 4096, 1000
 NEVER = 1 << 40
 
+# The last token at each of the latest positions, and the tokens up to there less those up to the end.
+State = tuple[tuple[int, int], ...]
+
 
 def _byte_signs() -> dict[str, int]:
     """The printable character by which byte-level vocabularies write each byte."""
@@ -69,7 +75,9 @@ class CountingTransducer:
         for text, ended in self.ids:
             if len(text) > 2:
                 self.sizes[text[-3:], ended] = tuple({*self.sizes.get((text[-3:], ended), ()), len(text)})
+        self.longest = max(3, *(len(text) for text, _ in self.ids))
         self.fits: dict[tuple[int, int], bool] = {}
+        self.maps: dict[tuple[bytes, State], tuple[State, int]] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -106,7 +114,7 @@ class CountingTransducer:
         self.fits[left, right] = apart
         return apart
 
-    def _last_token(self, word: bytes, states: list[int], end: int, ended: bool) -> tuple[int, int]:
+    def _last_token(self, word: bytes, states: Sequence[int], end: int, ended: bool) -> tuple[int, int]:
         """Tokens of the first ``end`` bytes and the last of them; only one token can be it."""
         ids, last, fits = self.ids, self.last, self.fits
         for size in (*self.sizes.get((word[end - 3 : end], ended), ()), 2, 1) if end > 2 else range(end, 0, -1):
@@ -117,7 +125,48 @@ class CountingTransducer:
                     return self.count[before] + 1, token
         raise ValueError(f"the tokenizer has no tokens for {word[:end]!r}")
 
+    def _through_chunk(self, text: bytes, before: State) -> tuple[State, int]:
+        """The state behind a chunk and the tokens it adds; ``text`` begins where ``before`` does."""
+        first = len(self.count)
+        states = range(first, first + len(text) + 1)
+        for token, count in before:
+            self.last.append(token)
+            self.count.append(count)
+        for end in range(len(before), len(text) + 1):
+            count, token = self._last_token(text, states, end, False)
+            self.last.append(token)
+            self.count.append(count)
+        added = self.count[-1]
+        behind = tuple((self.last[s], self.count[s] - added) for s in states[-self.longest - 1 :])
+        del self.last[first:], self.count[first:]
+        return behind, added
+
+    def long_word(self, word: bytes, chunk: int) -> int:
+        """Tokens of a word of any length, in memory for one chunk.
+
+        No token is longer than the positions a state remembers, so nothing else of the text before
+        a chunk can matter to it.
+        """
+        state, tokens = ((-1, 0),), 0
+        for begin in range(0, len(word), chunk):
+            step = word[begin - len(state) + 1 : begin + chunk], state
+            if step not in self.maps:
+                if len(self.maps) >= MAP_LIMIT:
+                    self.maps.clear()
+                self.maps[step] = self._through_chunk(*step)
+            state, added = self.maps[step]
+            tokens += added
+        end = word[len(word) - len(state) + 1 :]
+        first = len(self.count)
+        self.last += [token for token, _ in state]
+        self.count += [count for _, count in state]
+        tokens += self._last_token(end, range(first, first + len(state)), len(end), True)[0]
+        del self.last[first:], self.count[first:]
+        return tokens
+
     def __call__(self, word: bytes) -> int:
+        if len(word) > CHUNK:
+            return self.long_word(word, CHUNK)
         if len(self.count) > STATE_LIMIT:
             self._reset()
         states, state = [0], 0

@@ -42,3 +42,25 @@ def test_starting_anew_changes_nothing(path, monkeypatch):
     monkeypatch.setattr(runs.Memo.__init__, "__defaults__", (20,))
     small = token_counts.TokenCounter(definition)
     assert [small([t])[0] for t in texts] == expected.tolist()
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 64, 1000])
+def test_long_words_cut_anywhere(path, chunk):
+    rng = random.Random(chunk)
+    library = tokenizers.Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        count = token_counts.TokenCounter(file.read()).count_word
+    words = ["a" * 3001, "the" * 900, "".join(rng.choices("etaoinshrdlu", k=3000)), "".join(rng.choices("éßa日本x", k=900)), "b", "to"]
+    kept = len(count.count)
+    for word in words:
+        assert count.long_word(word.encode(), chunk) == len(library.encode(word, add_special_tokens=False))
+    assert len(count.count) == len(count.last) == kept and len(count.maps) <= token_counts.MAP_LIMIT
+
+
+def test_a_run_of_ten_million_letters(path):
+    library = tokenizers.Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        counter = token_counts.TokenCounter(file.read())
+    text = "abcdefgh" * 1_250_000
+    assert counter([text])[0] == len(library.encode(text, add_special_tokens=False))
+    assert len(counter.count_word.count) <= token_counts.CHUNK
