@@ -95,23 +95,25 @@ def refund_funding(payments: DataFrame) -> DataFrame:
         F.when(~F.col("is_refund"), F.col("payment_id")).alias("capture"),
     )
     laid_out = range_layout(marks, [*_ACCOUNT, "mark"])
-    parts = Window.partitionBy(*_ACCOUNT).orderBy(part)
-    later = parts.rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards, the next refund or capture is the last one seen: Spark carries it along, while a
+    # frame that reaches forward to the end is read again for every row.
+    earlier = Window.partitionBy(*_ACCOUNT).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*_ACCOUNT).orderBy(F.desc(part)).rowsBetween(Window.unboundedPreceding, -1)
     first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col(place)))
     carried = across_parts(
         laid_out,
         _ACCOUNT,
         {"_last": F.max("mark"), "_refund": first("refund"), "_capture": first("capture")},
         {
-            "_before": F.max("_last").over(parts.rowsBetween(Window.unboundedPreceding, -1)),
-            "_next_refund": F.first("_refund", ignorenulls=True).over(later),
-            "_next_capture": F.first("_capture", ignorenulls=True).over(later),
+            "_before": F.max("_last").over(earlier),
+            "_next_refund": F.last("_refund", ignorenulls=True).over(later),
+            "_next_capture": F.last("_capture", ignorenulls=True).over(later),
         },
     )
-    here = Window.partitionBy(part, *_ACCOUNT).orderBy(place)
-    onward = here.rowsBetween(0, Window.unboundedFollowing)
-    following = lambda c: F.coalesce(F.first(c, ignorenulls=True).over(onward), F.col(f"_next_{c}"))
-    begin = F.coalesce(F.lag("mark").over(here), F.col("_before"), F.lit(0))
+    backwards = Window.partitionBy(part, *_ACCOUNT).orderBy(F.desc(place))
+    onward = backwards.rowsBetween(Window.unboundedPreceding, 0)
+    following = lambda c: F.coalesce(F.last(c, ignorenulls=True).over(onward), F.col(f"_next_{c}"))
+    begin = F.coalesce(F.lead("mark").over(backwards), F.col("_before"), F.lit(0))
     return carried.select(
         *_ACCOUNT,
         following("refund").alias("refund_payment_id"),

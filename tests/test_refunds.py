@@ -77,3 +77,10 @@ def test_refunds_take_from_captures_in_turn(spark):
     want = plain_queue(rows)
     assert len(found) == len(want) and {tuple(r[:4]): r.amount for r in found} == want
     assert any(k[3] is None for k in want)
+
+
+def test_no_row_reads_all_later_rows(spark, capsys):
+    """Spark reads such a frame again for every row, which takes a large merchant's square."""
+    refund_funding(payments(spark, [payment("p"), refund("r", "p")])).explain()
+    plan = capsys.readouterr().out
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
