@@ -2,8 +2,10 @@
 
 A payment may be corrected, refunded or deleted after it was counted, and changes may arrive in any
 order. The stream remembers what each payment counts for. When a later change decides otherwise, it
-emits what the totals lose and gain, so the work of a trigger grows with its changes, not with the
-payments known.
+emits what the totals lose and gain.
+
+Every group of a stateful stream costs a call to Python, so payments are remembered by slices, not
+each in a group of its own. A trigger reads and writes the slices its changes fall into.
 """
 
 from __future__ import annotations
@@ -22,42 +24,47 @@ from ledgerlake.streaming.sources import payment_change_files
 
 GROUP = ["captured_date", "merchant_id", "currency"]
 _COUNTED = "captured_date date, merchant_id string, currency string, amount decimal(18,2)"
-_DELTA = f"{_COUNTED}, n int"
-_STATE = f"changed_at long, change_id long, counts boolean, {_COUNTED}"
-_FIELDS = ["changed_at", "change_id", "counts", *GROUP, "amount"]
-
-
-def _recount(key: tuple[str], changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a payment takes from the totals and adds to them when a later change arrives."""
-    before = state.get if state.exists else None
-    arrived = (tuple(row) for part in changes for row in part[_FIELDS].itertuples(index=False))
-    latest = max(arrived, key=lambda row: row[:2])
-    if before is None or latest[:2] > before[:2]:
-        state.update(latest)
-        deltas = [(*row[3:], n) for row, n in ((before, -1), (latest, 1)) if row is not None and row[2]]
-        yield pd.DataFrame(deltas, columns=[*GROUP, "amount", "n"])
+# What a payment counts for travels as JSON text, NULL where it doesn't count.
+_DELTA = "counted string, n int"
+_STATE = "payment_id array<string>, changed_at array<bigint>, change_id array<bigint>, counted array<string>"
+# Slices of payments, by a hash of their id. A checkpoint keeps to the number it began with.
+SLICES = 16_384
+
+
+def _recount(key: tuple[int], changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a slice's payments take from the totals and add to them when later changes arrive."""
+    known = {pid: change for pid, *change in zip(*state.get, strict=True)} if state.exists else {}
+    before = {}
+    for part in changes:
+        for pid, *change in zip(*(part[c].tolist() for c in ("payment_id", "changed_at", "change_id", "counted")), strict=True):
+            last = known.get(pid)
+            if last is None or change[:2] > last[:2]:
+                before.setdefault(pid, last)
+                known[pid] = change
+    if before:
+        state.update((list(known), *map(list, zip(*known.values(), strict=True))))
+        deltas = [(row[2], n) for pid, last in before.items() for row, n in ((last, -1), (known[pid], 1)) if row and row[2] is not None]
+        yield pd.DataFrame(deltas, columns=["counted", "n"])
 
 
 def total_changes(changes: DataFrame) -> DataFrame:
     """What each trigger's changes take from the totals (``n`` -1) and add to them (``n`` 1)."""
-    counts = F.coalesce((F.col("op") != "DELETE") & (F.col("status") == CAPTURED), F.lit(False))
+    counts = (F.col("op") != "DELETE") & (F.col("status") == CAPTURED)
+    counted = F.struct(F.to_date("captured_at").alias("captured_date"), "merchant_id", "currency", F.col("amount_captured").alias("amount"))
     read = changes.select(
+        F.pmod(F.xxhash64("payment_id"), F.lit(SLICES)).alias("slice"),
         "payment_id",
         F.unix_micros(F.col("changed_at").cast("timestamp")).alias("changed_at"),
         "change_id",
-        counts.alias("counts"),
-        F.to_date("captured_at").alias("captured_date"),
-        "merchant_id",
-        "currency",
-        F.col("amount_captured").alias("amount"),
+        F.when(counts, F.to_json(counted)).alias("counted"),
     )
-    return read.groupBy("payment_id").applyInPandasWithState(_recount, _DELTA, _STATE, "update", GroupStateTimeout.NoTimeout)
+    return read.groupBy("slice").applyInPandasWithState(_recount, _DELTA, _STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def per_group(deltas: DataFrame) -> DataFrame:
     """One trigger's changes to each group's count, amount and number of known amounts."""
     signed = lambda amount: F.sum(F.col("n") * amount)
-    return deltas.groupBy(*GROUP).agg(
+    return deltas.select(F.from_json("counted", _COUNTED).alias("counted"), "n").select("counted.*", "n").groupBy(*GROUP).agg(
         F.sum("n").alias("txn_count"),
         signed(F.coalesce("amount", F.lit(0))).cast("decimal(28,2)").alias("amount_captured"),
         signed(F.col("amount").isNotNull().cast("int")).alias("amounts"),

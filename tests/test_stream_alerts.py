@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from ledgerlake.schemas import PAYMENT_CHANGES, PAYMENT_STREAM
 from ledgerlake.streaming.sources import EVENT_TIME_FORMAT
 from ledgerlake.streaming.stuck import run_stuck_authorization_stream, stuck_authorizations
+from ledgerlake.streaming import totals
 from ledgerlake.streaming.totals import live_totals, run_live_totals_stream
 
 START = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
@@ -61,3 +63,25 @@ def test_totals_follow_corrections_in_any_order(spark, tmp_path):
         {"m": (5, Decimal("14.00"))},
         {"m": (3, Decimal("6.00")), None: (1, Decimal("2.00"))},
     ]
+
+
+def test_payments_are_remembered_in_few_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(totals, "SLICES", 3)
+    rng = random.Random(5)
+    changes = [
+        change(i, f"p{rng.randrange(60)}", rng.choice(["UPDATE"] * 5 + ["DELETE"]), rng.choice(["CAPTURED", "CAPTURED", "REFUNDED", None]),
+               rng.choice([None, "0.10", "9999999999999999.99"]), rng.choice([None, "m", 'say "m"\n']), rng.choice([None, 1, 2]), rng.randrange(200))
+        for i in range(400)
+    ]
+    want = {}
+    for c in {c[1]: c for c in sorted(changes, key=lambda c: (c[3], c[0]))}.values():
+        if c[2] != "DELETE" and c[9] == "CAPTURED":
+            want.setdefault((c[10] and c[10].date(), c[4]), []).append(c[8])
+    folders = [str(tmp_path / n) for n in ("in", "totals", "checkpoint")]
+    for part in (changes[::2], changes[1::2]):
+        spark.createDataFrame(part, PAYMENT_CHANGES).write.mode("append").parquet(folders[0])
+        run_live_totals_stream(spark, *folders, max_files_per_trigger=3, state_partitions=1)
+    got = {(r.captured_date, r.merchant_id): (r.txn_count, r.amount_captured) for r in live_totals(spark, folders[1]).collect()}
+    known = {k: [a for a in amounts if a is not None] for k, amounts in want.items()}
+    assert got == {k: (len(want[k]), sum(a) if a else None) for k, a in known.items()}
+    assert spark.read.format("statestore").load(folders[2]).count() == 3
