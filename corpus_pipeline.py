@@ -16,9 +16,10 @@ from ledgerlake.sources.tables import parquet_scan, table_path
 
 
 def identify(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents without letters, null texts included, and fills in missing languages.
+    """Drops documents without letters, null texts included, and identifies the others' languages.
 
-    A language already given stays. With no labelled document to learn from, none is filled in.
+    Missing languages are filled in, and given ones corrected where the text clearly is in another.
+    With no labelled document to learn from, they stay as they are.
     """
     return language.keep_identified(docs, language.train_language_model(docs, language.vocabulary_path()))
 

@@ -33,6 +33,8 @@ WORD_LETTERS = 32
 TRAINING_DOCUMENTS, TRAINING_WORDS = 1000, 40_000
 ROUNDS = 4
 WORD_START = 0x2581
+# A label gives way to a prediction at least this probable.
+SURE = 0.99
 
 
 def _piece_numbers(letters: np.ndarray) -> np.ndarray:
@@ -271,10 +273,11 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_column: str
 def keep_identified(
     documents: DataFrame, model: LanguageModel, text_column: str = "text", label_column: str = "lang"
 ) -> DataFrame:
-    """The same columns, without documents that have no letters, and with missing labels predicted.
+    """The same columns, without documents that have no letters, and with labels checked against the texts.
 
-    Every text with a letter stays, however unlikely its language. A label already given stays
-    too; without a known language there is nothing to fill in. Null texts have no letters.
+    Every text's language is predicted. The prediction fills in a missing label, and replaces a
+    given one where the model is sure of another language. Without a known language labels stay as
+    they are. Every text with a letter stays, however unlikely its language; null texts have none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     place, label = documents.columns.index(text_column), documents.columns.index(label_column)
@@ -282,9 +285,9 @@ def keep_identified(
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, labels = batch.column(place).to_pylist(), batch.column(label).to_pylist()
-            missing = [i for i, given in enumerate(labels) if given is None]
-            for i, name in zip(missing, predict_languages([texts[i] for i in missing], shared.value)[0], strict=True):
-                labels[i] = None if name == UNDETERMINED else name
+            for i, (name, score) in enumerate(zip(*predict_languages(texts, shared.value), strict=True)):
+                if name != UNDETERMINED and (labels[i] is None or score >= SURE):
+                    labels[i] = name
             field = batch.schema.field(label)
             filled = batch.set_column(label, field, pa.array(labels, field.type))
             yield filled.filter(pa.array([_has_letter(text or "") for text in texts], pa.bool_()))

@@ -68,6 +68,19 @@ def test_texts_with_letters_stay_without_labels(spark):
     assert sorted(r.doc_id for r in language.keep_identified(docs, model).collect()) == [1, 4]
 
 
+def test_wrong_labels_are_corrected(spark, sf_0_01):
+    """Labels of one English document in ten are made wrong for the test."""
+    documents = parquet_scan(spark, table_path(sf_0_01, "documents"))
+    wrong = F.col("lang").eqNullSafe("en") & (F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+    mislabelled = documents.withColumn("lang", F.when(wrong, "de").otherwise(F.col("lang")))
+    model = language.train_language_model(mislabelled, language.vocabulary_path())
+    found = {r.doc_id: r.lang for r in language.keep_identified(mislabelled, model).collect()}
+    given = documents.select("doc_id", "lang", wrong.alias("wrong")).collect()
+    for part in (True, False):
+        right = [found[r.doc_id] == r.lang for r in given if r.wrong == part and r.doc_id in found]
+        assert len(right) > 20 and sum(right) >= 0.95 * len(right)
+
+
 def test_every_letter_piece_is_found(vocabulary):
     lengths, found = vocabulary.lattice([p.removeprefix("▁") for p in vocabulary.pieces])
     whole = {int(found[i, n, k]) for i, n in enumerate(lengths) for k in (n, n - 1) if 0 < k <= vocabulary.longest}
